@@ -96,7 +96,7 @@ def text_to_int(c: str | Column) -> Column:
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """end - start in seconds as a double; null when either side is null."""
-    return F.timestampdiff("MICROSECOND", col(start), col(end)) / F.lit(1_000_000.0)
+    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(1_000_000.0)
 
 
 # English month names, January first, and weekday names, Monday first.

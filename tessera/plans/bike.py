@@ -18,7 +18,6 @@ Scale notes
 
 from __future__ import annotations
 
-import hashlib
 import time
 from dataclasses import dataclass
 
@@ -32,7 +31,7 @@ from tessera.operators.ids import assign_row_ids, hour_bucket, rank_small
 from tessera.operators.profiling import describe_numeric, duplicate_count, null_profile
 from tessera.operators.quality import (check_foreign_key, check_primary_key, enforce,
                                        union_checks)
-from tessera.session import job_folder, new_run_id
+from tessera.session import folder_key, job_folder, new_run_id
 from tessera.sources.schemas import BIKE_TRIPS, WEATHER_DAILY
 from tessera.sources.tables import read_table
 
@@ -646,8 +645,3 @@ def load_bike_warehouse_job(spark, tables_dir):
     return load_bike_warehouse(spark, tables_dir, job_folder(spark, "bike_warehouse",
                                                              folder_key(tables_dir)))
 
-
-def folder_key(path: str) -> str:
-    """A short stable name for an input folder."""
-
-    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]

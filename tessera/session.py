@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +45,8 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return df.checkpoint(eager=eager)
+
+
+def folder_key(path: str) -> str:
+    """A short stable name for an input folder (targets of repeated runs)."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
