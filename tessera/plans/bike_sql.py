@@ -303,3 +303,11 @@ FROM per"""
 OLDEST_RIDERS = """SELECT CAST(row_number() OVER (ORDER BY age DESC) AS INTEGER) AS rank, age FROM (
   SELECT CAST(2016 - birth_year AS INTEGER) AS age FROM bike_trips WHERE birth_year IS NOT NULL
   ORDER BY age DESC LIMIT 10)"""
+
+STREAM_DAILY_RIDE_COUNTS = f"""SELECT CAST(start_time AS DATE) AS ride_date, CAST(count(*) AS BIGINT) AS rides,
+  CAST(count(*) FILTER (WHERE trip_duration > 86400) AS BIGINT) AS late_rides
+FROM (SELECT DISTINCT {_RAW} FROM bike_trips) GROUP BY CAST(start_time AS DATE)"""
+
+STREAM_STATION_HOURLY_DEPARTURES = f"""SELECT start_station_id, date_trunc('hour', start_time) AS hour_start,
+  CAST(count(*) AS BIGINT) AS departures
+FROM (SELECT DISTINCT {_RAW} FROM bike_trips) GROUP BY start_station_id, date_trunc('hour', start_time)"""

@@ -50,3 +50,10 @@ SELECT visit_date, CAST(count(*) AS BIGINT) AS visitors,
        CAST(count(*) FILTER (WHERE purchased) AS BIGINT) AS purchased,
        (count(*) FILTER (WHERE purchased))::DOUBLE / count(*) AS purchase_rate
 FROM visits LEFT JOIN later USING (user_id) GROUP BY visit_date"""
+
+STREAM_FUNNEL_PROGRESS = """WITH s AS (SELECT DISTINCT user_id, step, step_time FROM funnel_steps)
+SELECT user_id, min(step_time) FILTER (WHERE step = 'visit') AS first_visit,
+  CASE max(CASE step WHEN 'visit' THEN 1 WHEN 'cart' THEN 2 WHEN 'checkout' THEN 3 WHEN 'purchase' THEN 4 END)
+    WHEN 1 THEN 'visit' WHEN 2 THEN 'cart' WHEN 3 THEN 'checkout' WHEN 4 THEN 'purchase' END AS furthest_step,
+  CAST(count(*) FILTER (WHERE step = 'purchase') AS BIGINT) AS purchases
+FROM s GROUP BY user_id HAVING bool_or(step = 'visit')"""
