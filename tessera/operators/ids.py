@@ -24,7 +24,8 @@ def hour_bucket(ts: str | Column) -> Column:
 
 
 def assign_row_ids(df: DataFrame, order_cols: list[str], bucket: Column,
-                   id_col: str = "id", drop_repeats: bool = False) -> DataFrame:
+                   id_col: str = "id", drop_repeats: bool = False,
+                   stage_dir: str | None = None) -> DataFrame:
     """Number rows 0..n-1 ascending by ``order_cols`` (nulls first).
 
     ``bucket`` must be non-decreasing along the order (a function of the first
@@ -32,6 +33,12 @@ def assign_row_ids(df: DataFrame, order_cols: list[str], bucket: Column,
     every ``order_cols`` value count once: repeats are adjacent in the order, so
     they are found by comparing each row with the previous one in the same
     window pass, with no extra shuffle.
+
+    The numbered rows feed both the bucket sizes and the final join. With
+    ``stage_dir`` (a folder in the shared checkpoint location) they are written
+    there once as Parquet, so the sizes come from a two-column read and a lost
+    executor recomputes from the staged copy; without it the window pass runs
+    for each branch.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     keyed = df.withColumn("_bucket", bucket)
@@ -42,6 +49,9 @@ def assign_row_ids(df: DataFrame, order_cols: list[str], bucket: Column,
         keyed = (keyed.withColumn("_repeat", F.coalesce(same_as_previous, F.lit(False)))
                  .filter(~F.col("_repeat")).drop("_repeat"))
     numbered = keyed.withColumn("_pos", F.row_number().over(in_bucket))
+    if stage_dir:
+        numbered.write.mode("overwrite").parquet(stage_dir)
+        numbered = df.sparkSession.read.parquet(stage_dir)
     sizes = numbered.groupBy("_bucket").agg(F.max("_pos").alias("_n"))
     running = Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -73,11 +73,13 @@ def clean_trip_rows(raw: DataFrame, year: int = TRIP_YEAR, max_age: int = MAX_AG
     For reports that never look at ids; it skips the ordered numbering pass.
     """
     rows = _keep_plausible_ages(raw.select(*RAW_COLUMNS), year, max_age).distinct()
-    rows = rows.withColumn("user_type", F.coalesce(F.col("user_type"), F.lit("Unknown")))
+    rows = (rows.withColumn("_raw_user_type", F.col("user_type"))
+            .withColumn("user_type", F.coalesce(F.col("user_type"), F.lit("Unknown"))))
     return _add_ride_measures(rows, year)
 
 
-def clean_trips(raw: DataFrame, year: int = TRIP_YEAR, max_age: int = MAX_AGE) -> DataFrame:
+def clean_trips(raw: DataFrame, year: int = TRIP_YEAR, max_age: int = MAX_AGE,
+                stage_dir: str | None = None) -> DataFrame:
     """Raw trips -> clean trips with gap-free ids.
 
     Exact repeats count once; age = year - birth_year and ages above
@@ -85,9 +87,12 @@ def clean_trips(raw: DataFrame, year: int = TRIP_YEAR, max_age: int = MAX_AGE) -
     'Unknown'; durations in minutes, hours and days are rounded to two places,
     halves to even; ``valid_duration`` is false past one day. ``id`` numbers
     rows by start time, then the other raw columns (raw values, nulls first).
+    With ``stage_dir`` the numbered rows are written there once (see
+    ``assign_row_ids``).
     """
     kept = _keep_plausible_ages(raw.select(*RAW_COLUMNS), year, max_age)
-    ided = assign_row_ids(kept, ID_ORDER, hour_bucket("start_time"), drop_repeats=True)
+    ided = assign_row_ids(kept, ID_ORDER, hour_bucket("start_time"), drop_repeats=True,
+                          stage_dir=stage_dir)
     ided = ided.withColumn("user_type", F.coalesce(F.col("user_type"), F.lit("Unknown")))
     return _add_ride_measures(ided, year).select(*CLEAN_COLUMNS)
 
@@ -125,9 +130,19 @@ def build_weather(raw: DataFrame) -> DataFrame:
 
 def build_trip_demo(clean: DataFrame, year: int = TRIP_YEAR) -> DataFrame:
     """Rider demographics: one row per (user_type, birth_year, gender), numbered in
-    order of first appearance (smallest clean-trip id)."""
-    combos = (clean.groupBy("user_type", "birth_year", "gender")
-              .agg(F.min("id").alias("_first")))
+    order of first appearance (smallest clean-trip id).
+
+    The smallest id of a combination belongs to its smallest row in id order,
+    so the ranking uses ``min(struct(id order))`` per combination: a map-side
+    combinable aggregate that needs no ids, so the dimension can be built
+    without the numbering pass. The result is bounded by the attribute domain.
+    """
+    if "id" in clean.columns:
+        first = F.min("id")
+    else:
+        first = F.min(F.struct(*[F.col("_raw_user_type" if c == "user_type" else c)
+                                 for c in ID_ORDER]))
+    combos = clean.groupBy("user_type", "birth_year", "gender").agg(first.alias("_first"))
     ranked = rank_small(combos, [F.col("_first")])
     return ranked.select("id", "user_type", "gender", "birth_year",
                          age_from_birth_year("birth_year", year).alias("age"))
@@ -161,6 +176,9 @@ def build_stations(clean: DataFrame) -> DataFrame:
 def build_rides(clean: DataFrame, trip_demo: DataFrame) -> DataFrame:
     """Rides fact: each clean trip with its date key and demographic key.
 
+    Clean rows without ids (``clean_trip_rows``) give the fact without its id
+    column, for reports that never read it.
+
     The demographic key is found by a null-safe join on (user_type,
     birth_year, gender), so riders with no birth year keep their key.
     """
@@ -169,7 +187,8 @@ def build_rides(clean: DataFrame, trip_demo: DataFrame) -> DataFrame:
     cond = (clean["user_type"].eqNullSafe(demo["_u"]) & clean["birth_year"].eqNullSafe(demo["_b"])
             & clean["gender"].eqNullSafe(demo["_g"]))
     joined = clean.join(demo, cond, "inner")
-    return joined.select("id", date_key("start_time").alias("date_key"), "trip_duration",
+    cols = ["id"] if "id" in clean.columns else []
+    return joined.select(*cols, date_key("start_time").alias("date_key"), "trip_duration",
                          "trip_minutes", "trip_hours", "trip_days", "start_time", "stop_time",
                          "start_station_id", "end_station_id", "bike_id", "valid_duration",
                          "trip_demo")
@@ -189,11 +208,17 @@ class BikeStar:
                 "trip_demo": self.trip_demo, "rides": self.rides}
 
 
-def build_star(spark: SparkSession, trips_raw: DataFrame, weather_raw: DataFrame) -> BikeStar:
-    """All five tables as lazy plans over the raw inputs."""
-    clean = clean_trips(trips_raw)
-    demo = build_trip_demo(clean)
-    return BikeStar(build_date_dim(spark), build_weather(weather_raw), build_stations(clean),
+def build_star(spark: SparkSession, trips_raw: DataFrame, weather_raw: DataFrame,
+               with_ids: bool = True, stage_dir: str | None = None) -> BikeStar:
+    """All five tables as plans over the raw inputs.
+
+    ``with_ids=False`` builds rides without the id column (and without the
+    ordered numbering pass) for reports that aggregate rides only.
+    """
+    rows = clean_trip_rows(trips_raw)
+    demo = build_trip_demo(rows)
+    clean = clean_trips(trips_raw, stage_dir=stage_dir) if with_ids else rows
+    return BikeStar(build_date_dim(spark), build_weather(weather_raw), build_stations(rows),
                     demo, build_rides(clean, demo))
 
 
@@ -482,7 +507,7 @@ def load_bike_warehouse(spark: SparkSession, tables_dir: str, target: str) -> Da
     root = f"{target.rstrip('/')}/runs/{run}"
     trips_raw = read_table(spark, tables_dir, "bike_trips")
     weather_raw = read_table(spark, tables_dir, "weather_daily")
-    clean = _stage(clean_trips(trips_raw), f"{root}/_clean_trips")
+    clean = _stage(clean_trips(trips_raw, stage_dir=f"{root}/_numbered"), f"{root}/_clean_trips")
     staged: dict[str, DataFrame] = {}
     staged["date_dim"] = _stage(build_date_dim(spark), f"{root}/date_dim")
     staged["weather"] = _stage(build_weather(weather_raw), f"{root}/weather")
@@ -521,9 +546,15 @@ def read_bike_warehouse(spark: SparkSession, target: str) -> BikeStar:
 
 # ---------------------------------------------------------------- jobs over a tables folder
 
-def star_from_tables(spark: SparkSession, tables_dir: str) -> BikeStar:
+def star_from_tables(spark: SparkSession, tables_dir: str, with_ids: bool = False) -> BikeStar:
+    """The star over a tables folder; with ids, numbered rows are staged in the shared folder."""
+    stage = _stage_dir(spark, tables_dir) if with_ids else None
     return build_star(spark, read_table(spark, tables_dir, "bike_trips"),
-                      read_table(spark, tables_dir, "weather_daily"))
+                      read_table(spark, tables_dir, "weather_daily"), with_ids, stage)
+
+
+def _stage_dir(spark: SparkSession, tables_dir: str) -> str:
+    return job_folder(spark, "bike_stage", folder_key(tables_dir), new_run_id())
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -531,7 +562,7 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_trips_job(spark, tables_dir):
-    return clean_trips(_trips(spark, tables_dir))
+    return clean_trips(_trips(spark, tables_dir), stage_dir=_stage_dir(spark, tables_dir))
 
 
 def build_weather_job(spark, tables_dir):
@@ -539,7 +570,7 @@ def build_weather_job(spark, tables_dir):
 
 
 def build_trip_demo_job(spark, tables_dir):
-    return build_trip_demo(clean_trips(_trips(spark, tables_dir)))
+    return build_trip_demo(clean_trip_rows(_trips(spark, tables_dir)))
 
 
 def build_stations_job(spark, tables_dir):
@@ -547,8 +578,7 @@ def build_stations_job(spark, tables_dir):
 
 
 def build_rides_job(spark, tables_dir):
-    clean = clean_trips(_trips(spark, tables_dir))
-    return build_rides(clean, build_trip_demo(clean))
+    return star_from_tables(spark, tables_dir, with_ids=True).rides
 
 
 def daily_counts_job(spark, tables_dir):
@@ -564,7 +594,7 @@ def monthly_data_job(spark, tables_dir):
 
 
 def late_returns_job(spark, tables_dir):
-    return late_returns(star_from_tables(spark, tables_dir))
+    return late_returns(star_from_tables(spark, tables_dir, with_ids=True))
 
 
 def week_summary_job(spark, tables_dir):
@@ -597,7 +627,7 @@ def station_name_conflicts_job(spark, tables_dir):
 
 
 def warehouse_key_checks_job(spark, tables_dir):
-    return warehouse_key_checks(star_from_tables(spark, tables_dir))
+    return warehouse_key_checks(star_from_tables(spark, tables_dir, with_ids=True))
 
 
 def trip_null_profile_job(spark, tables_dir):
