@@ -122,8 +122,8 @@ def build_weather(raw: DataFrame) -> DataFrame:
         F.col("tavg").alias("avg_temp"), F.col("tmax").alias("max_temp"),
         F.col("tmin").alias("min_temp"), date_key("date").alias("date_key"),
         threshold_flag("prcp", 0).alias("rain"), threshold_flag("snow", 0).alias("snow"))
-    month = F.year("rec_date") * 100 + F.month("rec_date")
-    w = assign_row_ids(w, ["rec_date", "station"], month)
+    # One row per station and day: bounded by the calendar, so one window ranks it.
+    w = rank_small(w, [F.col("rec_date").asc_nulls_first(), F.col("station").asc_nulls_first()])
     return w.select("id", "rec_date", "avg_wind", "precipitation", "snow_amt", "snow_depth",
                     "avg_temp", "max_temp", "min_temp", "date_key", "rain", "snow")
 

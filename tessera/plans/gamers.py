@@ -2,14 +2,15 @@
 
 Round 1 picks the weekday most gamers can attend (earliest weekday on ties);
 round 2 picks the best weekday for the gamers who cannot come on the first.
-Both rounds come from one aggregate pass: for every weekday d and every
-possible first pick f, count the gamers free on d and not on f. The 7 x 7
-result is tiny, so both picks are read off it without another scan.
+Each gamer's availability is folded into a 7-bit weekday mask, and one
+aggregate counts gamers per mask (map-side combined, at most 128 rows). Every
+count both rounds need is read off that small table, so the gamer table is
+scanned once whatever its size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import WEEKDAYS
@@ -22,28 +23,47 @@ def _free_on(day: str):
     return F.coalesce(F.array_contains(F.col("availability"), F.lit(day)), F.lit(False))
 
 
+def availability_masks(gamers: DataFrame) -> DataFrame:
+    """(mask, gamers): bit i of mask is set when the gamer is free on weekday i (Monday 0)."""
+    mask = sum((F.when(_free_on(d), F.lit(1 << i)).otherwise(F.lit(0))
+                for i, d in enumerate(WEEKDAYS)), F.lit(0))
+    return gamers.groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("gamers"))
+
+
+def _days() -> Column:
+    return F.array(*[F.struct(F.lit(d).alias("day"), F.lit(i).alias("bit"))
+                     for i, d in enumerate(WEEKDAYS)])
+
+
+def _free(mask: str, bit: str) -> Column:
+    """True when bit ``bit`` of ``mask`` is set (both are column names)."""
+    return F.expr(f"(shiftright({mask}, {bit}) & 1) = 1")
+
+
 def day_availability(gamers: DataFrame) -> DataFrame:
     """Gamers free on each weekday, Monday first, zeros included; a repeated day counts once."""
-    one = gamers.agg(*[F.count_if(_free_on(d)).alias(d) for d in WEEKDAYS])
-    rows = F.array(*[F.struct(F.lit(d).alias("day"), F.lit(i + 1).alias("day_order"),
-                              F.col(d).cast("long").alias("gamers"))
-                     for i, d in enumerate(WEEKDAYS)])
-    return one.select(F.inline(rows))
+    masks = availability_masks(gamers)
+    per = masks.select("mask", "gamers", F.inline(_days()))
+    counts = per.groupBy("day", "bit").agg(
+        F.sum(F.when(_free("mask", "bit"), F.col("gamers")).otherwise(0)).alias("gamers"))
+    return counts.select("day", (F.col("bit") + 1).cast("int").alias("day_order"),
+                         F.col("gamers").cast("long").alias("gamers")).orderBy("day_order")
 
 
 def _pair_counts(gamers: DataFrame) -> DataFrame:
-    """(first, day, n): gamers free on ``day``; with ``first`` set, only those not free on it."""
-    aggs = [F.count_if(_free_on(d)).alias(f"all|{d}") for d in WEEKDAYS]
-    aggs += [F.count_if(_free_on(d) & ~_free_on(f)).alias(f"{f}|{d}")
-             for f in WEEKDAYS for d in WEEKDAYS]
-    one = gamers.agg(*aggs)
-    rows = [F.struct(F.lit(None).cast("string").alias("first"), F.lit(d).alias("day"),
-                     F.lit(i + 1).alias("day_order"), F.col(f"`all|{d}`").cast("long").alias("n"))
-            for i, d in enumerate(WEEKDAYS)]
-    rows += [F.struct(F.lit(f).alias("first"), F.lit(d).alias("day"),
-                      F.lit(i + 1).alias("day_order"), F.col(f"`{f}|{d}`").cast("long").alias("n"))
-             for f in WEEKDAYS for i, d in enumerate(WEEKDAYS)]
-    return one.select(F.inline(F.array(*rows)))
+    """(first, day, day_order, n): gamers free on ``day``; with ``first`` set, only those
+    not free on it. Built from the mask table, at most 128 x 8 x 7 rows."""
+    masks = availability_masks(gamers)
+    firsts = F.array(F.struct(F.lit(None).cast("string").alias("first"), F.lit(None).cast("int").alias("fbit")),
+                     *[F.struct(F.lit(d).alias("first"), F.lit(i).alias("fbit"))
+                       for i, d in enumerate(WEEKDAYS)])
+    grid = masks.select("mask", "gamers", F.inline(firsts)).select(
+        "mask", "gamers", "first", "fbit", F.inline(_days()))
+    counted = F.when(_free("mask", "bit")
+                     & (F.col("fbit").isNull() | ~_free("mask", "fbit")),
+                     F.col("gamers")).otherwise(0)
+    return grid.groupBy("first", "day", "bit").agg(F.sum(counted).cast("long").alias("n")) \
+        .select("first", "day", (F.col("bit") + 1).alias("day_order"), "n")
 
 
 def plan_game_nights(gamers: DataFrame) -> DataFrame:
