@@ -153,3 +153,35 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 def share_of_total(count: Column, total: Column) -> Column:
     """count / total as a double, null when total is 0."""
     return F.try_divide(count.cast("double"), total)
+
+
+def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
+                     names: list[str], accuracy: int = 10000, grid: int = 2000) -> DataFrame:
+    """Per group: exact count and approximate quantiles with linear interpolation.
+
+    ``percentile_approx`` keeps a bounded, mergeable sketch per group, but it
+    answers with observed values, which for small groups can sit far from the
+    interpolated quantile. Here the sketch is read on a fixed grid of ``grid``
+    + 1 ranks; the values at sorted positions k and k+1 around (n - 1) * q are
+    taken from the grid and interpolated. While the sketch is exact (small
+    groups) this is the exact quantile; for large groups the grid spacing and
+    the sketch's rank error (1 / ``accuracy``) bound the rank error.
+    """
+    points = [i / grid for i in range(grid + 1)]
+    agg = df.groupBy(*keys).agg(
+        F.count(F.col(value)).alias("n"),
+        F.percentile_approx(F.col(value).cast("double"), points, accuracy).alias("_g"))
+    n = F.col("n")
+
+    def at(k):
+        j = F.round((k + F.lit(0.5)) / n * F.lit(float(grid))).cast("int")
+        return F.get(F.col("_g"), j)
+
+    cols = []
+    for q, name in zip(probs, names):
+        pos = (n - 1) * F.lit(q)
+        k = F.floor(pos)
+        frac = pos - k
+        lo, hi = at(k), at(F.least(k + 1, n - 1))
+        cols.append(F.when(n > 0, lo + frac * (hi - lo)).alias(name))
+    return agg.select(*keys, "n", *cols)

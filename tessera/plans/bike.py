@@ -28,7 +28,8 @@ from tessera.functions.columns import (age_from_birth_year, date_key, day_name,
                                        month_name, round_half_even, round_half_up,
                                        threshold_flag)
 from tessera.operators.ids import assign_row_ids, hour_bucket, rank_small
-from tessera.operators.profiling import describe_numeric, duplicate_count, null_profile
+from tessera.operators.profiling import (approx_quantiles, describe_numeric, duplicate_count,
+                                         null_profile)
 from tessera.operators.quality import (check_foreign_key, check_primary_key, enforce,
                                        union_checks)
 from tessera.session import folder_key, job_folder, new_run_id
@@ -472,15 +473,11 @@ def oldest_riders(raw: DataFrame, k: int = 10, year: int = TRIP_YEAR) -> DataFra
 def approx_trip_duration_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of trip duration per start station.
 
-    ``percentile_approx`` keeps a bounded sketch per group and merges sketches
-    map-side, so a hub station does not need its trips in one task.
+    A bounded quantile sketch per station is merged map-side (see
+    ``approx_quantiles``), so a hub station does not need its trips in one task.
     """
-    out = clean.groupBy("start_station_id").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.percentile_approx(F.col("trip_duration").cast("double"),
-                            [0.5, 0.9], accuracy).alias("_q"))
-    return out.select("start_station_id", "rides", F.get("_q", 0).alias("p50"),
-                      F.get("_q", 1).alias("p90"))
+    return approx_quantiles(clean, ["start_station_id"], "trip_duration", [0.5, 0.9],
+                            ["p50", "p90"], accuracy).withColumnRenamed("n", "rides")
 
 
 # ---------------------------------------------------------------- load job

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.impute import impute_alternating
-from tessera.operators.profiling import box_stats, null_profile
+from tessera.operators.profiling import approx_quantiles, box_stats, null_profile
 from tessera.sources.tables import read_table
 
 # Developer roles and the case-sensitive text that marks them in dev_type.
@@ -141,15 +141,13 @@ def survey_train_split(survey: DataFrame, seed: int = 0, train_share: float = 0.
 def approx_pay_quantiles(survey: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate pay quartiles and 90th percentile per year and country.
 
-    ``percentile_approx`` keeps a bounded sketch per group and merges sketches
-    map-side, so a country holding most respondents is not one task's memory.
+    Built on a bounded, mergeable quantile sketch per group (see
+    ``approx_quantiles``), combined map-side, so a country holding most
+    respondents never needs its rows in one task's memory.
     """
     rows = survey.filter(F.col("converted_comp").isNotNull() & F.col("country").isNotNull())
-    out = rows.groupBy("year", "country").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("converted_comp", [0.25, 0.5, 0.75, 0.9], accuracy).alias("_q"))
-    return out.select("year", "country", "n", *[F.get("_q", i).cast("double").alias(name)
-                                                for i, name in enumerate(["p25", "p50", "p75", "p90"])])
+    return approx_quantiles(rows, ["year", "country"], "converted_comp",
+                            [0.25, 0.5, 0.75, 0.9], ["p25", "p50", "p75", "p90"], accuracy)
 
 
 def _survey(spark, tables_dir):
