@@ -396,6 +396,11 @@ def trip_null_profile(raw: DataFrame) -> DataFrame:
     return null_profile(raw.select(*RAW_COLUMNS)).drop("position")
 
 
+def weather_null_profile(raw: DataFrame) -> DataFrame:
+    """Per column of the raw weather record: present, missing and percent missing."""
+    return null_profile(raw.select(*[f.name for f in WEATHER_DAILY.fields])).drop("position")
+
+
 def trip_numeric_summary(raw: DataFrame) -> DataFrame:
     return describe_numeric(raw, NUMERIC_TRIP_COLUMNS)
 
@@ -631,6 +636,10 @@ def trip_null_profile_job(spark, tables_dir):
     return trip_null_profile(_trips(spark, tables_dir))
 
 
+def weather_null_profile_job(spark, tables_dir):
+    return weather_null_profile(read_table(spark, tables_dir, "weather_daily"))
+
+
 def trip_numeric_summary_job(spark, tables_dir):
     return trip_numeric_summary(_trips(spark, tables_dir))
 

@@ -311,3 +311,7 @@ FROM (SELECT DISTINCT {_RAW} FROM bike_trips) GROUP BY CAST(start_time AS DATE)"
 STREAM_STATION_HOURLY_DEPARTURES = f"""SELECT start_station_id, date_trunc('hour', start_time) AS hour_start,
   CAST(count(*) AS BIGINT) AS departures
 FROM (SELECT DISTINCT {_RAW} FROM bike_trips) GROUP BY start_station_id, date_trunc('hour', start_time)"""
+
+WEATHER_NULL_PROFILE = _profile_rows("weather_daily", [
+    "station", "name", "date", "awnd", "pgtm", "prcp", "snow", "snwd", "tavg", "tmax", "tmin",
+    "tsun", "wdf2", "wdf5", "wsf2", "wsf5"])

@@ -7,6 +7,7 @@ pieces AS (
 ),
 records AS (
   SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY pos) - 1 AS INTEGER) AS record_no,
+         replace(rec, chr(1), ';,;') AS record_text,
          list_transform(string_split(rec, chr(1)), lambda f: trim(f, ' \t\r\n')) AS fields
   FROM pieces WHERE trim(rec, ' \t\r\n') <> ''
 ),
@@ -35,3 +36,7 @@ LEDGER_DAILY_REVENUE = f"""WITH {SALES_CTE}
 SELECT sale_date, CAST(count(*) AS BIGINT) AS sales, CAST(sum(price) AS DECIMAL(18,2)) AS revenue,
        CAST(count(DISTINCT customer) AS BIGINT) AS customers
 FROM sales GROUP BY sale_date"""
+
+LEDGER_REJECTS = f"""WITH {SALES_CTE}
+SELECT file_name, record_no, record_text, CAST(len(fields) AS INTEGER) AS field_count
+FROM records WHERE len(fields) <> 4"""

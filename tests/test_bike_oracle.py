@@ -11,6 +11,7 @@ from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 CASES = {
+    "weather_null_profile": (bike.weather_null_profile_job, bike_sql.WEATHER_NULL_PROFILE),
     "clean_trips": (bike.clean_trips_job, bike_sql.CLEAN_TRIPS),
     "build_weather": (bike.build_weather_job, bike_sql.BUILD_WEATHER),
     "build_trip_demo": (bike.build_trip_demo_job, bike_sql.BUILD_TRIP_DEMO),

@@ -12,6 +12,7 @@ from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 CASES = {
+    "domain_line_rejects": (crawl.domain_line_rejects_job, crawl_sql.DOMAIN_LINE_REJECTS),
     "survey_null_profile": (survey.survey_null_profile_job, survey_sql.SURVEY_NULL_PROFILE),
     "survey_missingness": (survey.survey_missingness_job, survey_sql.SURVEY_MISSINGNESS),
     "survey_employment_by_country": (survey.survey_employment_by_country_job,

@@ -12,6 +12,7 @@ from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 CASES = {
+    "ledger_rejects": (ledger.ledger_rejects_job, ledger_sql.LEDGER_REJECTS),
     "funnel_table": (funnel.funnel_table_job, funnel_sql.FUNNEL_TABLE),
     "funnel_dropoff": (funnel.funnel_dropoff_job, funnel_sql.FUNNEL_DROPOFF),
     "time_to_purchase": (funnel.time_to_purchase_job, funnel_sql.TIME_TO_PURCHASE),
