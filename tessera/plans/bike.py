@@ -21,7 +21,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (age_from_birth_year, date_key, day_name, is_weekend,
@@ -30,8 +30,8 @@ from tessera.functions.columns import (age_from_birth_year, date_key, day_name,
 from tessera.operators.ids import assign_row_ids, hour_bucket, rank_small
 from tessera.operators.profiling import (approx_quantiles, describe_numeric, duplicate_count,
                                          null_profile)
-from tessera.operators.quality import (check_foreign_key, check_primary_key, enforce,
-                                       union_checks)
+from tessera.operators.quality import (check_foreign_key, check_foreign_keys, check_primary_key,
+                                       enforce, union_checks)
 from tessera.session import folder_key, job_folder, new_run_id
 from tessera.sources.schemas import BIKE_TRIPS, WEATHER_DAILY
 from tessera.sources.tables import read_table
@@ -382,10 +382,11 @@ def warehouse_key_checks(star: BikeStar) -> DataFrame:
         check_primary_key(s.stations, "id", "pk_stations"),
         check_primary_key(s.trip_demo, "id", "pk_trip_demo"),
         check_primary_key(s.rides, "id", "pk_rides"),
-        check_foreign_key(s.rides, s.date_dim, "date_key", "date_key", "fk_rides_date"),
-        check_foreign_key(s.rides, s.stations, "start_station_id", "id", "fk_rides_start_station"),
-        check_foreign_key(s.rides, s.stations, "end_station_id", "id", "fk_rides_end_station"),
-        check_foreign_key(s.rides, s.trip_demo, "trip_demo", "id", "fk_rides_trip_demo"),
+        check_foreign_keys(s.rides, [
+            ("date_key", s.date_dim, "date_key", "fk_rides_date"),
+            ("start_station_id", s.stations, "id", "fk_rides_start_station"),
+            ("end_station_id", s.stations, "id", "fk_rides_end_station"),
+            ("trip_demo", s.trip_demo, "id", "fk_rides_trip_demo")]),
         check_foreign_key(s.weather, s.date_dim, "date_key", "date_key", "fk_weather_date"),
     ])
 
@@ -490,36 +491,42 @@ def approx_trip_duration_quantiles(clean: DataFrame, accuracy: int = 10000) -> D
 LOAD_ORDER = ["date_dim", "weather", "stations", "trip_demo", "rides"]
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _stage(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` to ``path``; return the stored table and the rows written (observed
+    during the write, so no second pass counts them)."""
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), written.get["rows"]
 
 
 def load_bike_warehouse(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
     """Load the star from raw trips and weather into ``target``; report rows per table.
 
-    Each run writes its tables below ``target/runs/<run>``: clean trips are
-    staged once (cutting lineage, so a lost executor reruns from there), then
-    the dimensions, then rides. Key checks run on the staged tables; only when
-    all pass is a commit record appended below ``target/commits``. Readers see
-    the newest committed run (``read_bike_warehouse``), so a rerun, or a rerun
-    after a stop part-way, never exposes doubled or partial tables.
+    Each run writes its tables below ``target/runs/<run>``: numbered clean
+    trips are staged once (cutting lineage, so a lost executor reruns from
+    there), then the dimensions, then rides. Key checks run on the staged
+    tables; only when all pass is a commit record appended below
+    ``target/commits``. Readers see the newest committed run
+    (``read_bike_warehouse``), so a rerun, or a rerun after a stop part-way,
+    never exposes doubled or partial tables.
     """
     run = time.strftime("%Y%m%d%H%M%S") + "_" + new_run_id()[:8]
     root = f"{target.rstrip('/')}/runs/{run}"
     trips_raw = read_table(spark, tables_dir, "bike_trips")
     weather_raw = read_table(spark, tables_dir, "weather_daily")
-    clean = _stage(clean_trips(trips_raw, stage_dir=f"{root}/_numbered"), f"{root}/_clean_trips")
+    clean = clean_trips(trips_raw, stage_dir=f"{root}/_numbered")
     staged: dict[str, DataFrame] = {}
-    staged["date_dim"] = _stage(build_date_dim(spark), f"{root}/date_dim")
-    staged["weather"] = _stage(build_weather(weather_raw), f"{root}/weather")
-    staged["stations"] = _stage(build_stations(clean), f"{root}/stations")
-    staged["trip_demo"] = _stage(build_trip_demo(clean), f"{root}/trip_demo")
-    staged["rides"] = _stage(build_rides(clean, staged["trip_demo"]), f"{root}/rides")
+    counts: dict[str, int] = {}
+    staged["date_dim"], counts["date_dim"] = _stage(build_date_dim(spark), f"{root}/date_dim")
+    staged["weather"], counts["weather"] = _stage(build_weather(weather_raw), f"{root}/weather")
+    staged["stations"], counts["stations"] = _stage(build_stations(clean), f"{root}/stations")
+    staged["trip_demo"], counts["trip_demo"] = _stage(build_trip_demo(clean), f"{root}/trip_demo")
+    staged["rides"], counts["rides"] = _stage(build_rides(clean, staged["trip_demo"]),
+                                              f"{root}/rides")
     star = BikeStar(**staged)
     enforce(warehouse_key_checks(star))
-    counts = [(name, staged[name].count()) for name in LOAD_ORDER]
-    commit = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    commit = spark.createDataFrame([(name, counts[name]) for name in LOAD_ORDER],
+                                   "table_name string, row_count bigint")
     commit.coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/commits/run={run}")
     return read_load_report(spark, target)
 

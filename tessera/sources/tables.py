@@ -25,13 +25,24 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str,
-               schema: T.StructType | None = None) -> DataFrame:
-    """Read raw table ``name`` from ``base`` with its declared schema."""
+               schema: T.StructType | None = None, spread: bool = True) -> DataFrame:
+    """Read raw table ``name`` from ``base`` with its declared schema.
+
+    With ``spread``, an input that yields fewer splits than the cluster has
+    cores (a small table in one file or row group) is spread round-robin over
+    the default parallelism, so the first aggregate does not run in a single
+    task. Large inputs already have more splits than cores and are left as read.
+    """
     schema = schema or RAW_TABLES.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
