@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import parse_currency, parse_percent, split_suffixed_counts
@@ -11,6 +11,21 @@ from tessera.sources.tables import read_table
 
 RACES = ["hispanic", "white", "black", "native", "asian", "pacific"]
 
+# Layout of one census CSV shard: a row-index column with a blank header, then the
+# county fields as text. Columns are bound by position, so header spelling (and a
+# byte-order mark before it) does not matter.
+SHARD_SCHEMA = ("shard_index int, area string, total_pop bigint, hispanic string, white string, "
+                "black string, native string, asian string, pacific string, income string, "
+                "gender_pop string")
+
+
+def read_census_shards(spark: SparkSession, path: str) -> DataFrame:
+    """Read every CSV shard under ``path`` (a folder or glob) as one table with a
+    declared schema, adding each row's file name as ``source_file``."""
+    shards = (spark.read.schema(SHARD_SCHEMA).option("header", True).option("escape", '"')
+              .csv(path))
+    return shards.select("*", F.col("_metadata.file_name").alias("source_file"))
+
 
 def clean_census(raw: DataFrame) -> DataFrame:
     """Parse shares, income and the men/women counts; fill residuals; drop the shard

@@ -77,6 +77,17 @@ def subdomains_per_tld(domains: DataFrame, k: int = 10) -> DataFrame:
     return _ranked(per, "subdomains", k)
 
 
+def domains_per_tld_sql(spark: SparkSession, domains: DataFrame, k: int = 10) -> DataFrame:
+    """The same ranking as ``domains_per_tld``, written in Spark SQL over a temp view."""
+    domains.createOrReplaceTempView("crawl_domains")
+    return spark.sql(f"""
+        SELECT CAST(row_number() OVER (ORDER BY domains DESC, top_level_domain) AS INT) AS rank,
+               top_level_domain, domains
+        FROM (SELECT top_level_domain, count(DISTINCT site_id) AS domains
+              FROM crawl_domains GROUP BY top_level_domain)
+        ORDER BY domains DESC, top_level_domain LIMIT {int(k)}""")
+
+
 def _lines(spark, tables_dir):
     return read_table(spark, tables_dir, "domain_lines")
 
