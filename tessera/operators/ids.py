@@ -1,13 +1,21 @@
 """Gap-free row ids in a total order, without a single-partition window.
 
 A global ``row_number()`` moves every row to one task, and
-``monotonically_increasing_id`` leaves gaps that depend on the layout. Here the
-caller names a *bucket* key that is a prefix of the sort order (for example the
-hour of a timestamp). Rows are numbered inside each bucket by a partitioned
-window, and each bucket is shifted by the number of rows in the buckets before
-it. Bucket sizes form a table with one row per bucket, whose size is bounded by
-the bucket domain (hours in the covered time span), not by the row count, so it
-is broadcast.
+``monotonically_increasing_id`` alone leaves gaps that depend on the layout.
+
+Two strategies, both shifting locally numbered pieces by the sizes of the
+pieces before them (a small table, broadcast):
+
+* staged (a ``stage_dir`` in the shared folder is given): rows are range
+  partitioned on the full sort key, so Spark samples partition boundaries over
+  the whole key and even a single hot timestamp is split across tasks; each
+  partition is sorted and numbered in place, and the numbered rows are written
+  once so the sizes and the final join read the same copy. The piece table has
+  one row per partition.
+* lazy (no ``stage_dir``): rows are numbered inside *buckets* (a prefix of the
+  sort order such as the start hour) by a partitioned window. The piece table
+  has one row per bucket, bounded by the bucket domain. A bucket holding a large
+  share of rows runs in one task, so large jobs should stage.
 """
 
 from __future__ import annotations
@@ -34,12 +42,13 @@ def assign_row_ids(df: DataFrame, order_cols: list[str], bucket: Column,
     they are found by comparing each row with the previous one in the same
     window pass, with no extra shuffle.
 
-    The numbered rows feed both the bucket sizes and the final join. With
-    ``stage_dir`` (a folder in the shared checkpoint location) they are written
-    there once as Parquet, so the sizes come from a two-column read and a lost
-    executor recomputes from the staged copy; without it the window pass runs
-    for each branch.
+    With ``stage_dir`` (a folder in the shared checkpoint location) the
+    range-partitioned strategy is used and ``bucket`` is ignored; the staged
+    copy also lets a lost executor recompute from there. Without it the window
+    pass runs for each of the two branches (sizes and rows).
     """
+    if stage_dir:
+        return _ids_by_range(df, order_cols, id_col, drop_repeats, stage_dir)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     keyed = df.withColumn("_bucket", bucket)
     in_bucket = Window.partitionBy("_bucket").orderBy(*order)
@@ -49,9 +58,6 @@ def assign_row_ids(df: DataFrame, order_cols: list[str], bucket: Column,
         keyed = (keyed.withColumn("_repeat", F.coalesce(same_as_previous, F.lit(False)))
                  .filter(~F.col("_repeat")).drop("_repeat"))
     numbered = keyed.withColumn("_pos", F.row_number().over(in_bucket))
-    if stage_dir:
-        numbered.write.mode("overwrite").parquet(stage_dir)
-        numbered = df.sparkSession.read.parquet(stage_dir)
     sizes = numbered.groupBy("_bucket").agg(F.max("_pos").alias("_n"))
     running = Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -70,3 +76,27 @@ def rank_small(df: DataFrame, order_cols: list[Column], id_col: str = "id") -> D
     """
     w = Window.orderBy(*order_cols)
     return df.withColumn(id_col, (F.row_number().over(w) - 1).cast("long"))
+
+
+# monotonically_increasing_id packs the partition index above bit 33.
+_ROW_BITS = 33
+
+
+def _ids_by_range(df: DataFrame, order_cols: list[str], id_col: str, drop_repeats: bool,
+                  stage_dir: str) -> DataFrame:
+    spark = df.sparkSession
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    rows = df.dropDuplicates(order_cols) if drop_repeats else df
+    pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (rows.repartitionByRange(pieces, *order).sortWithinPartitions(*order)
+              .withColumn("_m", F.monotonically_increasing_id()))
+    ranged.write.mode("overwrite").parquet(stage_dir)
+    staged = spark.read.parquet(stage_dir)
+    piece = F.shiftright(F.col("_m"), _ROW_BITS)
+    sizes = staged.groupBy(piece.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("_p", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    out = staged.join(F.broadcast(offsets), piece == F.col("_p"))
+    position = F.col("_m").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (out.withColumn(id_col, (F.col("_offset") + position).cast("long"))
+            .drop("_m", "_p", "_offset"))
