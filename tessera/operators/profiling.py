@@ -6,7 +6,7 @@ map side, a single small row at the end) reshaped into one row per column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,8 +47,10 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, min, quartiles and max.
 
     Quartiles interpolate linearly at position (n - 1) * q of the sorted
-    non-null values (``percentile``), as pandas' ``describe`` does; Spark's own
-    ``summary`` picks an observed value instead.
+    non-null values, as pandas' ``describe`` does (Spark's own ``summary`` picks
+    an observed value instead). Moments come from one aggregate; quartiles from
+    ``exact_quantiles`` over the unpivoted values, so no column's values are
+    gathered in one task.
     """
     cols = cols or numeric_columns(df)
     aggs = []
@@ -56,17 +58,21 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_m{i}"),
                  F.stddev_samp(x).alias(f"_s{i}"), F.min(x).alias(f"_lo{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}"),
                  F.max(x).alias(f"_hi{i}")]
     one = df.agg(*aggs)
     entries = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").cast("long").alias("count"),
+        F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("_pos"),
+                 F.col(f"_n{i}").cast("long").alias("count"),
                  F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("std"),
-                 F.col(f"_lo{i}").alias("min"),
-                 F.get(F.col(f"_q{i}"), 0).alias("p25"), F.get(F.col(f"_q{i}"), 1).alias("p50"),
-                 F.get(F.col(f"_q{i}"), 2).alias("p75"), F.col(f"_hi{i}").alias("max"))
+                 F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"))
         for i, c in enumerate(cols)])
-    return one.select(F.inline(entries))
+    moments = one.select(F.inline(entries))
+    longer = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in cols])))
+    quarts = exact_quantiles(longer, ["column_name"], "_v", [0.25, 0.5, 0.75],
+                             ["p25", "p50", "p75"]).drop("n")
+    return (moments.join(quarts, "column_name", "left").orderBy("_pos")
+            .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
@@ -125,16 +131,12 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: n, quartiles (linear interpolation), whiskers at the last values
     within 1.5 IQR, and the number of values outside the whiskers.
 
-    One aggregate for the quartiles, then a join of the (small) per-group stats
-    back to the rows for the whisker pass.
+    Quartiles come from ``exact_quantiles``; the (small) per-group stats are
+    then joined back to the rows for the whisker pass.
     """
     v = F.col(value)
     vals = df.select(*keys, v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    quart = (vals.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-             .select(*keys, "n", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"),
-                     F.get("_q", 2).alias("q3"))
+    quart = (exact_quantiles(vals, keys, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
              .withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
              .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
     joined = vals.join(quart.select(*keys, "_lo", "_hi"), keys)
@@ -185,3 +187,61 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[flo
         lo, hi = at(k), at(F.least(k + 1, n - 1))
         cols.append(F.when(n > 0, lo + frac * (hi - lo)).alias(name))
     return agg.select(*keys, "n", *cols)
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
+                    names: list[str]) -> DataFrame:
+    """Per group: count of non-null values and exact quantiles, interpolating linearly
+    at position (n - 1) * q of the sorted values.
+
+    No group is held in one task: values are first counted per (group, value)
+    with map-side combining, the distinct pairs are range partitioned (a large
+    group spans many partitions) and numbered by cumulative counts within each
+    piece plus the counts of the pieces before it. The values at the two sorted
+    positions around each quantile are then picked by joining the small table of
+    wanted positions (one row per group and position).
+    """
+    spark = df.sparkSession
+    k_cols = [F.col(k) for k in keys]
+    v = F.col(value).cast("double")
+    vc = (df.select(*k_cols, v.alias("_v")).filter(F.col("_v").isNotNull())
+          .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (vc.repartitionByRange(pieces, *k_cols, F.col("_v"))
+              .withColumn("_piece", F.spark_partition_id()))
+    in_piece = (Window.partitionBy("_piece", *keys).orderBy("_v")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_cum", F.sum("_c").over(in_piece))
+    piece_totals = local.groupBy("_piece", *keys).agg(F.max("_cum").alias("_t"))
+    before = (Window.partitionBy(*keys).orderBy("_piece")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offsets = piece_totals.select("_piece", *keys,
+                                  (F.sum("_t").over(before) - F.col("_t")).alias("_off"))
+    numbered = (local.join(offsets, ["_piece", *keys])
+                .select(*keys, "_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo"),
+                        (F.col("_off") + F.col("_cum")).alias("_hi")))
+    counts = vc.groupBy(*keys).agg(F.sum("_c").alias("n"))
+    wanted_rows = []
+    for i, q in enumerate(probs):
+        pos = (F.col("n") - 1) * F.lit(q)
+        k = F.floor(pos)
+        wanted_rows += [F.struct(F.lit(i).alias("_q"), F.lit(0).alias("_side"), k.alias("_r"),
+                                 (pos - k).alias("_frac")),
+                        F.struct(F.lit(i).alias("_q"), F.lit(1).alias("_side"),
+                                 F.least(k + 1, F.col("n") - 1).alias("_r"),
+                                 (pos - k).alias("_frac"))]
+    wanted = counts.select(*[F.col(k).alias(f"_w{i}") for i, k in enumerate(keys)],
+                           F.inline(F.array(*wanted_rows)))
+    cond = [F.col(k).eqNullSafe(F.col(f"_w{i}")) for i, k in enumerate(keys)]
+    cond += [F.col("_lo") <= F.col("_r"), F.col("_r") < F.col("_hi")]
+    picked = (numbered.join(F.broadcast(wanted), cond)
+              .select(*keys, "_q", "_side", "_frac", "_v"))
+    per_q = picked.groupBy(*keys, "_q").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_b"),
+        F.max("_frac").alias("_frac"))
+    per_q = per_q.select(*keys, "_q", (F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a")))
+                         .alias("_val"))
+    wide = per_q.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == i, F.col("_val"))).alias(name)
+                                      for i, name in enumerate(names)])
+    return counts.join(wide, keys, "left").select(*keys, F.col("n").cast("long").alias("n"), *names)

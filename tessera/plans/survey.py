@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.impute import impute_alternating
-from tessera.operators.profiling import approx_quantiles, box_stats, null_profile
+from tessera.operators.profiling import (approx_quantiles, box_stats, exact_quantiles,
+                                         null_profile)
 from tessera.sources.tables import read_table
 
 # Developer roles and the case-sensitive text that marks them in dev_type.
@@ -110,10 +111,12 @@ def survey_pay_by_experience(imputed: DataFrame, bins: int = 5) -> DataFrame:
     """
     rows = imputed.filter(F.col("converted_comp") <= F.lit(PAY_CAP))
     probs = [i / bins for i in range(bins + 1)]
-    edges = rows.agg(F.percentile(F.col("years_code_pro").cast("double"),
-                                  F.array(*[F.lit(p) for p in probs])).alias("e")).first()["e"]
-    if edges is None:
+    names = [f"e{i}" for i in range(len(probs))]
+    found = exact_quantiles(rows.withColumn("_all", F.lit(0)), ["_all"], "years_code_pro",
+                            probs, names).first()
+    if found is None:
         raise RepeatedEdgeError("no rows to bin")
+    edges = [found[n] for n in names]
     if len(set(edges)) != len(edges):
         raise RepeatedEdgeError(f"repeated experience bin edges: {edges}")
     x = F.col("years_code_pro")
