@@ -25,9 +25,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# Version of the on-disk layout of job folders (stream checkpoints, staged and
+# committed tables); a change of layout gets fresh folders instead of resuming
+# from incompatible ones.
+LAYOUT_VERSION = "v1"
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A stable folder for one job's tables below the shared folder."""
-    return "/".join([shared_folder(spark), "tessera", *parts])
+    return "/".join([shared_folder(spark), "tessera", LAYOUT_VERSION, *parts])
 
 
 def new_run_id() -> str:
