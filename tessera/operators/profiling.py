@@ -215,10 +215,11 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     piece_totals = local.groupBy("_piece", *keys).agg(F.max("_cum").alias("_t"))
     before = (Window.partitionBy(*keys).orderBy("_piece")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    offsets = piece_totals.select("_piece", *keys,
+    offsets = piece_totals.select("_piece", *keys, "_t",
                                   (F.sum("_t").over(before) - F.col("_t")).alias("_off"))
-    numbered = (local.join(offsets, ["_piece", *keys])
-                .select(*keys, "_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo"),
+    numbered = (local.join(offsets.drop("_t"), ["_piece", *keys])
+                .select("_piece", *keys, "_v",
+                        (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo"),
                         (F.col("_off") + F.col("_cum")).alias("_hi")))
     counts = vc.groupBy(*keys).agg(F.sum("_c").alias("n"))
     wanted_rows = []
@@ -230,12 +231,17 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
                         F.struct(F.lit(i).alias("_q"), F.lit(1).alias("_side"),
                                  F.least(k + 1, F.col("n") - 1).alias("_r"),
                                  (pos - k).alias("_frac"))]
-    wanted = counts.select(*[F.col(k).alias(f"_w{i}") for i, k in enumerate(keys)],
-                           F.inline(F.array(*wanted_rows)))
+    wanted = counts.select(*keys, F.inline(F.array(*wanted_rows)))
+    # Route each wanted position to the piece holding it (both tables are small:
+    # groups x positions and pieces x groups), so the pick below is an equi-join on
+    # (group, piece) that spreads a large group over its pieces.
+    routed = (wanted.join(offsets, keys)
+              .filter((F.col("_off") <= F.col("_r")) & (F.col("_r") < F.col("_off") + F.col("_t")))
+              .select(*[F.col(k).alias(f"_w{i}") for i, k in enumerate(keys)],
+                      F.col("_piece").alias("_wp"), "_q", "_side", "_r", "_frac"))
     cond = [F.col(k).eqNullSafe(F.col(f"_w{i}")) for i, k in enumerate(keys)]
-    cond += [F.col("_lo") <= F.col("_r"), F.col("_r") < F.col("_hi")]
-    picked = (numbered.join(F.broadcast(wanted), cond)
-              .select(*keys, "_q", "_side", "_frac", "_v"))
+    cond += [F.col("_piece") == F.col("_wp"), F.col("_lo") <= F.col("_r"), F.col("_r") < F.col("_hi")]
+    picked = numbered.join(routed, cond).select(*keys, "_q", "_side", "_frac", "_v")
     per_q = picked.groupBy(*keys, "_q").agg(
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_a"),
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_b"),

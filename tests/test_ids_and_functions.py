@@ -56,3 +56,21 @@ def test_half_even_rounding_of_durations(spark):
     df = spark.createDataFrame([(90,), (30,), (150,), (7,)], "s int")
     got = [r[0] for r in df.select(round_half_even(F.col("s") / 3600.0)).collect()]
     assert got == [0.02, 0.01, 0.04, 0.0]
+
+
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
+    import numpy as np
+
+    from tessera.operators.profiling import exact_quantiles
+    rng = np.random.default_rng(3)
+    groups = np.where(rng.random(6000) < 0.6, 0, rng.integers(1, 5, 6000))  # group 0 is hot
+    rows = [(int(g), float(v)) for g, v in zip(groups, rng.integers(0, 500, 6000))]
+    rows += [(9, 5.0), (8, 1.0), (8, 2.0), (7, None)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9],
+                                              ["a", "b", "c"]).collect()}
+    assert 7 not in got
+    for g, r in got.items():
+        vals = np.array([v for gg, v in rows if gg == g and v is not None])
+        assert r["n"] == len(vals)
+        assert np.allclose([r["a"], r["b"], r["c"]], np.quantile(vals, [0.1, 0.5, 0.9]))
