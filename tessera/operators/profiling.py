@@ -131,25 +131,25 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: n, quartiles (linear interpolation), whiskers at the last values
     within 1.5 IQR, and the number of values outside the whiskers.
 
-    Quartiles come from ``exact_quantiles``; the (small) per-group stats are
-    then joined back to the rows for the whisker pass.
+    Quartiles come from one ``exact_quantiles`` pass; the per-group fences are
+    then joined back to the values and one aggregate finds both whiskers and the
+    outliers. No value lies between a fence and its whisker, so a value is
+    outside the whiskers exactly when it is outside the fences.
     """
-    v = F.col(value)
-    vals = df.select(*keys, v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    quart = (exact_quantiles(vals, keys, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-             .withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
-             .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
-    joined = vals.join(quart.select(*keys, "_lo", "_hi"), keys)
-    whiskers = joined.groupBy(*keys).agg(
+    vals = (df.select(*keys, F.col(value).cast("double").alias("_v"))
+            .filter(F.col("_v").isNotNull()))
+    quart = exact_quantiles(vals, keys, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    fenced = (quart.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
+              .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
+    joined = vals.join(fenced, keys)
+    out = joined.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("upper_whisker"))
-    out = quart.join(whiskers, keys)
-    outside = joined.join(whiskers, keys).groupBy(*keys).agg(
-        F.count_if((F.col("_v") < F.col("lower_whisker")) | (F.col("_v") > F.col("upper_whisker")))
-        .alias("outliers"))
-    return (out.join(outside, keys)
-            .select(*keys, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
-                    "lower_whisker", "upper_whisker", F.col("outliers").cast("long").alias("outliers")))
+        F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("upper_whisker"),
+        F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).alias("outliers"))
+    return out.select(*keys, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
+                      "lower_whisker", "upper_whisker", F.col("outliers").cast("long").alias("outliers"))
 
 
 def share_of_total(count: Column, total: Column) -> Column:
@@ -197,7 +197,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     No group is held in one task: values are first counted per (group, value)
     with map-side combining, the distinct pairs are range partitioned (a large
     group spans many partitions) and numbered by cumulative counts within each
-    piece plus the counts of the pieces before it. The values at the two sorted
+    piece plus the counts of the pieces before it. The numbered pairs are
+    checkpointed once, as three steps read them. The values at the two sorted
     positions around each quantile are then picked by joining the small table of
     wanted positions (one row per group and position).
     """
@@ -215,9 +216,9 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     piece_totals = local.groupBy("_piece", *keys).agg(F.max("_cum").alias("_t"))
     before = (Window.partitionBy(*keys).orderBy("_piece")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    offsets = piece_totals.select("_piece", *keys, "_t",
+    offsets = piece_totals.select("_piece", *keys,
                                   (F.sum("_t").over(before) - F.col("_t")).alias("_off"))
-    numbered = (local.join(offsets.drop("_t"), ["_piece", *keys])
+    numbered = (local.join(offsets, ["_piece", *keys])
                 .select("_piece", *keys, "_v",
                         (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo"),
                         (F.col("_off") + F.col("_cum")).alias("_hi")))
@@ -231,17 +232,13 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
                         F.struct(F.lit(i).alias("_q"), F.lit(1).alias("_side"),
                                  F.least(k + 1, F.col("n") - 1).alias("_r"),
                                  (pos - k).alias("_frac"))]
-    wanted = counts.select(*keys, F.inline(F.array(*wanted_rows)))
-    # Route each wanted position to the piece holding it (both tables are small:
-    # groups x positions and pieces x groups), so the pick below is an equi-join on
-    # (group, piece) that spreads a large group over its pieces.
-    routed = (wanted.join(offsets, keys)
-              .filter((F.col("_off") <= F.col("_r")) & (F.col("_r") < F.col("_off") + F.col("_t")))
-              .select(*[F.col(k).alias(f"_w{i}") for i, k in enumerate(keys)],
-                      F.col("_piece").alias("_wp"), "_q", "_side", "_r", "_frac"))
+    wanted = counts.select(*[F.col(k).alias(f"_w{i}") for i, k in enumerate(keys)],
+                           F.inline(F.array(*wanted_rows)))
+    # One row per group and wanted position: adaptive execution broadcasts it when it
+    # measures small, and splits a hot group's side of the join when it does not.
     cond = [F.col(k).eqNullSafe(F.col(f"_w{i}")) for i, k in enumerate(keys)]
-    cond += [F.col("_piece") == F.col("_wp"), F.col("_lo") <= F.col("_r"), F.col("_r") < F.col("_hi")]
-    picked = numbered.join(routed, cond).select(*keys, "_q", "_side", "_frac", "_v")
+    cond += [F.col("_lo") <= F.col("_r"), F.col("_r") < F.col("_hi")]
+    picked = numbered.join(wanted, cond).select(*keys, "_q", "_side", "_frac", "_v")
     per_q = picked.groupBy(*keys, "_q").agg(
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_a"),
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_b"),

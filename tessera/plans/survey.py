@@ -124,12 +124,12 @@ def survey_pay_by_experience(imputed: DataFrame, bins: int = 5) -> DataFrame:
     for e in edges[1:-1]:
         bin_no = bin_no + F.when(x > F.lit(e), 1).otherwise(0)
     binned = rows.withColumn("bin", bin_no.cast("int"))
-    stats = box_stats(binned, ["bin"], "converted_comp")
+    # Imputed pay is never null, so the box statistics' n is the bin's row count.
+    stats = box_stats(binned, ["bin"], "converted_comp").withColumnRenamed("n", "rows")
     bounds = binned.sparkSession.createDataFrame(
         [(k, float(edges[k - 1]), float(edges[k])) for k in range(1, bins + 1)],
         "bin int, lower double, upper double")
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
-    return (F.broadcast(bounds).join(counts, "bin").join(stats, "bin", "left")
+    return (stats.join(F.broadcast(bounds), "bin")
             .select("bin", "lower", "upper", "rows", "q1", "median", "q3", "lower_whisker",
                     "upper_whisker", "outliers").orderBy("bin"))
 
