@@ -189,8 +189,31 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[flo
     return agg.select(*keys, "n", *cols)
 
 
+# Distinct (group, value) pairs up to which one window per group numbers them; a
+# group then holds at most this many rows in one task.
+SMALL_VALUE_TABLE = 100_000
+
+
+def _number_by_pieces(vc: DataFrame, keys: list[str]) -> DataFrame:
+    """Cumulative value counts per group over range-partitioned pieces."""
+    pieces = int(vc.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (vc.repartitionByRange(pieces, *[F.col(k) for k in keys], F.col("_v"))
+              .withColumn("_piece", F.spark_partition_id()))
+    in_piece = (Window.partitionBy("_piece", *keys).orderBy("_v")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_cum", F.sum("_c").over(in_piece))
+    piece_totals = local.groupBy("_piece", *keys).agg(F.max("_cum").alias("_t"))
+    before = (Window.partitionBy(*keys).orderBy("_piece")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offsets = piece_totals.select("_piece", *keys,
+                                  (F.sum("_t").over(before) - F.col("_t")).alias("_off"))
+    return (local.join(offsets, ["_piece", *keys])
+            .select(*keys, "_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo"),
+                    (F.col("_off") + F.col("_cum")).alias("_hi")))
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    names: list[str]) -> DataFrame:
+                    names: list[str], small_value_table: int = SMALL_VALUE_TABLE) -> DataFrame:
     """Per group: count of non-null values and exact quantiles, interpolating linearly
     at position (n - 1) * q of the sorted values.
 
@@ -202,26 +225,17 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     positions around each quantile are then picked by joining the small table of
     wanted positions (one row per group and position).
     """
-    spark = df.sparkSession
     k_cols = [F.col(k) for k in keys]
     v = F.col(value).cast("double")
     vc = (df.select(*k_cols, v.alias("_v")).filter(F.col("_v").isNotNull())
           .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (vc.repartitionByRange(pieces, *k_cols, F.col("_v"))
-              .withColumn("_piece", F.spark_partition_id()))
-    in_piece = (Window.partitionBy("_piece", *keys).orderBy("_v")
+    if vc.limit(small_value_table + 1).count() <= small_value_table:
+        upto = (Window.partitionBy(*keys).orderBy("_v")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_cum", F.sum("_c").over(in_piece))
-    piece_totals = local.groupBy("_piece", *keys).agg(F.max("_cum").alias("_t"))
-    before = (Window.partitionBy(*keys).orderBy("_piece")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    offsets = piece_totals.select("_piece", *keys,
-                                  (F.sum("_t").over(before) - F.col("_t")).alias("_off"))
-    numbered = (local.join(offsets, ["_piece", *keys])
-                .select("_piece", *keys, "_v",
-                        (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo"),
-                        (F.col("_off") + F.col("_cum")).alias("_hi")))
+        numbered = vc.select(*keys, "_v", (F.sum("_c").over(upto) - F.col("_c")).alias("_lo"),
+                             F.sum("_c").over(upto).alias("_hi"))
+    else:
+        numbered = _number_by_pieces(vc, keys)
     counts = vc.groupBy(*keys).agg(F.sum("_c").alias("n"))
     wanted_rows = []
     for i, q in enumerate(probs):

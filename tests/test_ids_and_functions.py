@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -58,7 +59,8 @@ def test_half_even_rounding_of_durations(spark):
     assert got == [0.02, 0.01, 0.04, 0.0]
 
 
-def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
+@pytest.mark.parametrize("small_table", [0, 100_000])
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark, small_table):
     import numpy as np
 
     from tessera.operators.profiling import exact_quantiles
@@ -67,8 +69,8 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
     rows = [(int(g), float(v)) for g, v in zip(groups, rng.integers(0, 500, 6000))]
     rows += [(9, 5.0), (8, 1.0), (8, 2.0), (7, None)]
     df = spark.createDataFrame(rows, "g int, v double")
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9],
-                                              ["a", "b", "c"]).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], ["a", "b", "c"],
+                                              small_value_table=small_table).collect()}
     assert 7 not in got
     for g, r in got.items():
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
