@@ -1,8 +1,9 @@
 """Trip streams: daily ride counts and hourly station departures, late rows included.
 
 Each micro-batch contributes partial counts for the distinct rows it brought;
-the result sums the partials. A trip can arrive up to five weeks after trips
-that start later, so the dedupe watermark allows six.
+the result sums them (with periodic snapshots, see ``FoldedOutput``). A trip
+can arrive up to five weeks after trips that start later, so the dedupe
+watermark allows six.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import folder_key, job_folder
-from tessera.streaming.common import (batch_writer, drop_repeats, read_batches,
-                                      read_table_stream, run_available)
+from tessera.streaming.common import (FoldedOutput, drop_repeats, read_table_stream,
+                                      run_available)
 
 LATENESS = "6 weeks"
 LATE_SECONDS = 86400
@@ -38,30 +39,33 @@ def hourly_partials(batch: DataFrame, batch_id: int) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("departures"))
 
 
-def run_trip_stream(spark: SparkSession, tables_dir: str, target: str, partials,
-                    files_per_batch: int | None = None, lateness: str = LATENESS) -> None:
+def run_trip_stream(spark: SparkSession, tables_dir: str, target: str, output: FoldedOutput,
+                    partials, files_per_batch: int | None = None,
+                    lateness: str = LATENESS) -> DataFrame:
     trips = drop_repeats(read_table_stream(spark, tables_dir, "bike_trips", files_per_batch),
                          "start_time", lateness)
-    run_available(trips.writeStream.foreachBatch(batch_writer(f"{target}/partials", partials)),
-                  f"{target}/checkpoint")
+    run_available(trips.writeStream.foreachBatch(output.writer(partials)), f"{target}/checkpoint")
+    return output.rows()
 
 
 def stream_daily_ride_counts(spark: SparkSession, tables_dir: str, target: str,
-                             files_per_batch: int | None = None) -> DataFrame:
+                             files_per_batch: int | None = None,
+                             snapshot_every: int = 50) -> DataFrame:
     """Run the trip stream to the end of the available files; return daily totals."""
-    run_trip_stream(spark, tables_dir, target, daily_partials, files_per_batch)
-    parts = read_batches(spark, f"{target}/partials", DAILY_SCHEMA)
-    return parts.groupBy("ride_date").agg(F.sum("rides").alias("rides"),
-                                          F.sum("late_rides").alias("late_rides"))
+    out = FoldedOutput(spark, f"{target}/output", DAILY_SCHEMA, ["ride_date"],
+                       {"rides": F.sum, "late_rides": F.sum}, snapshot_every)
+    rows = run_trip_stream(spark, tables_dir, target, out, daily_partials, files_per_batch)
+    return rows.select("ride_date", F.col("rides").cast("long"), F.col("late_rides").cast("long"))
 
 
 def stream_station_hourly_departures(spark: SparkSession, tables_dir: str, target: str,
-                                     files_per_batch: int | None = None) -> DataFrame:
+                                     files_per_batch: int | None = None,
+                                     snapshot_every: int = 50) -> DataFrame:
     """Run the trip stream to the end of the available files; return hourly departures."""
-    run_trip_stream(spark, tables_dir, target, hourly_partials, files_per_batch)
-    parts = read_batches(spark, f"{target}/partials", HOURLY_SCHEMA)
-    return parts.groupBy("start_station_id", "hour_start").agg(
-        F.sum("departures").alias("departures"))
+    out = FoldedOutput(spark, f"{target}/output", HOURLY_SCHEMA, ["start_station_id", "hour_start"],
+                       {"departures": F.sum}, snapshot_every)
+    rows = run_trip_stream(spark, tables_dir, target, out, hourly_partials, files_per_batch)
+    return rows.select("start_station_id", "hour_start", F.col("departures").cast("long"))
 
 
 def stream_daily_ride_counts_job(spark, tables_dir):

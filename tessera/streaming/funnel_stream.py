@@ -2,7 +2,8 @@
 
 Each micro-batch writes per-user partials (earliest visit, furthest step
 order, distinct purchase rows, whether a visit was seen) for the distinct rows
-it brought; the result folds the partials per user.
+it brought; the result folds the partials per user (with periodic snapshots,
+see ``FoldedOutput``).
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.plans.funnel import STEPS
 from tessera.session import folder_key, job_folder
-from tessera.streaming.common import (batch_writer, drop_repeats, read_batches,
-                                      read_table_stream, run_available)
+from tessera.streaming.common import (FoldedOutput, drop_repeats, read_table_stream,
+                                      run_available)
 
 LATENESS = "30 days"
 PARTIAL_SCHEMA = ("user_id string, first_visit timestamp_ntz, furthest bigint, "
@@ -36,19 +37,18 @@ def progress_partials(batch: DataFrame, batch_id: int) -> DataFrame:
 
 
 def stream_funnel_progress(spark: SparkSession, tables_dir: str, target: str,
-                           files_per_batch: int | None = None,
-                           lateness: str = LATENESS) -> DataFrame:
+                           files_per_batch: int | None = None, lateness: str = LATENESS,
+                           snapshot_every: int = 50) -> DataFrame:
     steps = read_table_stream(spark, tables_dir, "funnel_steps", files_per_batch)
     steps = drop_repeats(steps.select("user_id", "step", "step_time"), "step_time", lateness)
-    run_available(steps.writeStream.foreachBatch(batch_writer(f"{target}/partials",
-                                                              progress_partials)),
+    out = FoldedOutput(spark, f"{target}/output", PARTIAL_SCHEMA, ["user_id"],
+                       {"first_visit": F.min, "furthest": F.max, "purchases": F.sum,
+                        "visited": F.bool_or}, snapshot_every)
+    run_available(steps.writeStream.foreachBatch(out.writer(progress_partials)),
                   f"{target}/checkpoint")
-    parts = read_batches(spark, f"{target}/partials", PARTIAL_SCHEMA)
-    per_user = parts.groupBy("user_id").agg(
-        F.min("first_visit").alias("first_visit"), F.max("furthest").alias("_furthest"),
-        F.sum("purchases").alias("purchases"), F.bool_or("visited").alias("_visited"))
-    names = F.element_at(F.array(*[F.lit(s) for s in STEPS]), F.col("_furthest").cast("int"))
-    return (per_user.filter("_visited")
+    per_user = out.rows()
+    names = F.element_at(F.array(*[F.lit(s) for s in STEPS]), F.col("furthest").cast("int"))
+    return (per_user.filter("visited")
             .select("user_id", "first_visit", names.alias("furthest_step"),
                     F.col("purchases").cast("long").alias("purchases")))
 

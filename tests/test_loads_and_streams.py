@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.quality import QualityGateError, enforce
-from tessera.plans import bike, bike_sql, clicks, students, students_sql
-from tessera.streaming import bike_stream, students_stream
+from tessera.plans import bike, bike_sql, clicks, funnel_sql, students, students_sql
+from tessera.streaming import bike_stream, funnel_stream, students_stream
 from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
@@ -87,11 +87,24 @@ def test_trip_stream_restarts_without_loss_or_repeats(spark, scratch_dir):
     files = sorted(glob.glob(os.path.join(stage, "bike_trips_*.parquet")))
     for f in files[:3]:
         os.rename(f, os.path.join(landing, "bike_trips", os.path.basename(f)))
-    bike_stream.stream_daily_ride_counts(spark, landing, target, files_per_batch=1)
+    bike_stream.stream_daily_ride_counts(spark, landing, target, files_per_batch=1,
+                                         snapshot_every=2)
     for f in files[3:]:
         os.rename(f, os.path.join(landing, "bike_trips", os.path.basename(f)))
-    result = bike_stream.stream_daily_ride_counts(spark, landing, target, files_per_batch=1)
+    result = bike_stream.stream_daily_ride_counts(spark, landing, target, files_per_batch=1,
+                                                  snapshot_every=2)
     compare(result, duck_connection(tables), bike_sql.STREAM_DAILY_RIDE_COUNTS)
+    assert os.path.isdir(os.path.join(target, "output", "snapshots", "upto=4"))
+
+
+def test_funnel_stream_with_snapshots(spark, scratch_dir):
+    # Landed in file order, where steps arrive at most a few days late.
+    tables = os.path.join(data_root(), "sf0.01")
+    landing = os.path.join(scratch_dir, "landing")
+    _land_in_files(spark, tables, "funnel_steps", os.path.join(landing, "funnel_steps"), 5)
+    result = funnel_stream.stream_funnel_progress(spark, landing, os.path.join(scratch_dir, "fp"),
+                                                  files_per_batch=1, snapshot_every=2)
+    compare(result, duck_connection(tables), funnel_sql.STREAM_FUNNEL_PROGRESS)
 
 
 def test_student_stream_restarts(spark, scratch_dir):
