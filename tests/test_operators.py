@@ -93,3 +93,31 @@ def test_sql_and_dataframe_rankings_agree(spark):
         spark.read.parquet(os.path.join(tables, "domain_lines.parquet")))[0]
     assert crawl.domains_per_tld_sql(spark, domains).collect() == \
         crawl.domains_per_tld(domains).collect()
+
+
+def test_ledger_text_files_parse_like_the_table(spark, scratch_dir):
+    from tessera.plans import ledger
+    tables = os.path.join(data_root(), "sf0.01")
+    files = spark.read.parquet(os.path.join(tables, "ledger_files.parquet"))
+    folder = os.path.join(scratch_dir, "ledgers")
+    os.makedirs(folder)
+    for r in files.collect():
+        with open(os.path.join(folder, r["file_name"]), "w", encoding="utf-8", newline="") as fh:
+            fh.write(r["content"])
+    from_text = ledger.parse_ledger(ledger.read_ledger_files(spark, folder))[0]
+    from_table = ledger.parse_ledger(files)[0]
+    assert sorted(from_text.collect(), key=repr) == sorted(from_table.collect(), key=repr)
+
+
+def test_schema_checks_flag_drift(spark):
+    from tessera.operators.quality import check_column_count, check_schema
+    target = spark.createDataFrame([(1, "a")], "id long, name string")
+    same = spark.createDataFrame([(2, "b")], "id long, name string")
+    drifted = spark.createDataFrame([(2, "b", 1.0)], "id int, name string, extra double")
+    assert check_column_count(spark, same, target).first()["passed"]
+    assert check_schema(spark, same, target).first()["passed"]
+    assert not check_column_count(spark, drifted, target).first()["passed"]
+    bad = check_schema(spark, drifted, target).first()
+    assert (bad["violations"], bad["passed"]) == (1, False)
+    missing = spark.createDataFrame([(2,)], "id long")
+    assert check_schema(spark, missing, target).first()["violations"] == 1
