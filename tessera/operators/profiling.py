@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import stage_table
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
 
@@ -194,6 +196,15 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[flo
 SMALL_VALUE_TABLE = 100_000
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Stage ``df`` in the shared folder when one is set, so the size check and the
+    numbering read one copy instead of each recomputing it."""
+    try:
+        return stage_table(df, "quantile_values")
+    except RuntimeError:
+        return df
+
+
 def _number_by_pieces(vc: DataFrame, keys: list[str]) -> DataFrame:
     """Cumulative value counts per group over range-partitioned pieces."""
     pieces = int(vc.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -229,6 +240,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     v = F.col(value).cast("double")
     vc = (df.select(*k_cols, v.alias("_v")).filter(F.col("_v").isNotNull())
           .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    vc = _materialise(vc)
     if vc.limit(small_value_table + 1).count() <= small_value_table:
         upto = (Window.partitionBy(*keys).orderBy("_v")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and lineage cuts."""
+"""Session-level helpers: the shared work folder, job folders and staged tables."""
 
 from __future__ import annotations
 
@@ -41,16 +41,18 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a plan that reads it.
+def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder below the shared folder and return
+    a plan that reads it back.
 
-    Used between rounds of iterative jobs so plans stay flat and a lost
-    executor recomputes from the checkpoint, not from the start.
+    Used where several steps read the same intermediate result: it is computed
+    once, later steps read columns from the staged copy, and a lost executor
+    recomputes from there rather than from the start.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return df.checkpoint(eager=eager)
+    path = job_folder(spark, name, new_run_id())
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def folder_key(path: str) -> str:
