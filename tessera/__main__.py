@@ -32,6 +32,15 @@ def available_jobs() -> dict:
     return jobs
 
 
+def describe(name: str, job) -> str:
+    """First docstring line of the function the job runs (or of the job itself)."""
+    module = inspect.getmodule(job)
+    target = getattr(module, name, None) or job
+    doc = inspect.getdoc(target) or inspect.getdoc(job) or ""
+    first = " ".join(doc.split("\n\n")[0].split())
+    return first.split(". ")[0].rstrip(".") if first else ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tessera", description=__doc__)
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
     if args.command == "list":
         for name in sorted(jobs):
-            print(name)
+            print(f"{name:34} {describe(name, jobs[name])}")
         return 0
     if args.name not in jobs:
         print(f"unknown job {args.name!r}; see 'python -m tessera list'", file=sys.stderr)

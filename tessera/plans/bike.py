@@ -394,6 +394,7 @@ def warehouse_key_checks(star: BikeStar) -> DataFrame:
 # ---------------------------------------------------------------- raw-trip profiles
 
 def trip_null_profile(raw: DataFrame) -> DataFrame:
+    """Per raw trip column: values present, missing and percent missing."""
     return null_profile(raw.select(*RAW_COLUMNS)).drop("position")
 
 
@@ -403,14 +404,17 @@ def weather_null_profile(raw: DataFrame) -> DataFrame:
 
 
 def trip_numeric_summary(raw: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of each numeric trip column."""
     return describe_numeric(raw, NUMERIC_TRIP_COLUMNS)
 
 
 def weather_numeric_summary(raw: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of each numeric weather column."""
     return describe_numeric(raw, NUMERIC_WEATHER_COLUMNS)
 
 
 def trip_duplicate_count(raw: DataFrame) -> DataFrame:
+    """Raw trip rows, distinct rows and exact repeats, in one shuffle."""
     return duplicate_count(raw.select(*RAW_COLUMNS))
 
 

@@ -35,6 +35,7 @@ def top_referrers(clicks: DataFrame, k: int = 10) -> DataFrame:
 
 
 def clicks_by_category(clicks: DataFrame) -> DataFrame:
+    """Total clicks per link category."""
     return clicks.groupBy("link_category").agg(F.sum("click_count").alias("clicks"))
 
 

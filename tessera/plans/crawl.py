@@ -98,6 +98,7 @@ def ingest_domain_lines_job(spark, tables_dir):
 
 
 def domain_line_rejects_job(spark, tables_dir):
+    """Raw crawl lines that fail validation, kept verbatim."""
     return split_domain_lines(_lines(spark, tables_dir))[1]
 
 

@@ -94,10 +94,12 @@ def _files(spark, tables_dir):
 
 
 def parse_ledger_job(spark, tables_dir):
+    """Typed sale records from the ledger files."""
     return parse_ledger(_files(spark, tables_dir))[0]
 
 
 def ledger_rejects_job(spark, tables_dir):
+    """Ledger records without exactly four fields, with file, position and raw text."""
     return parse_ledger(_files(spark, tables_dir))[1]
 
 

@@ -43,6 +43,7 @@ def survey_missingness(survey: DataFrame) -> DataFrame:
 
 
 def survey_employment_by_country(survey: DataFrame) -> DataFrame:
+    """Answered survey rows per country and employment status."""
     return (answered(survey).filter(F.col("country").isNotNull())
             .groupBy("country", "employment").agg(F.count(F.lit(1)).alias("respondents")))
 
@@ -78,6 +79,7 @@ def survey_majors(survey: DataFrame) -> DataFrame:
 
 
 def missing_major_by_year(survey: DataFrame) -> DataFrame:
+    """Answered rows per year and how many lack an undergraduate major."""
     return (answered(survey).groupBy("year")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("undergrad_major").isNull()).alias("missing_major")))

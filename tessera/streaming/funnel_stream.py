@@ -39,6 +39,7 @@ def progress_partials(batch: DataFrame, batch_id: int) -> DataFrame:
 def stream_funnel_progress(spark: SparkSession, tables_dir: str, target: str,
                            files_per_batch: int | None = None, lateness: str = LATENESS,
                            snapshot_every: int = 50) -> DataFrame:
+    """Run the step stream over the available files; return each visitor's progress."""
     steps = read_table_stream(spark, tables_dir, "funnel_steps", files_per_batch)
     steps = drop_repeats(steps.select("user_id", "step", "step_time"), "step_time", lateness)
     out = FoldedOutput(spark, f"{target}/output", PARTIAL_SCHEMA, ["user_id"],

@@ -28,6 +28,7 @@ def _sink(target: str):
 
 def stream_ledger_ingest(spark: SparkSession, tables_dir: str, target: str,
                          files_per_batch: int | None = None) -> DataFrame:
+    """Run the ledger stream over the available files; return all parsed sales."""
     files = read_table_stream(spark, tables_dir, "ledger_files", files_per_batch)
     once = files.dropDuplicates(["file_name"])
     run_available(once.writeStream.foreachBatch(_sink(target)), f"{target}/checkpoint")
