@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import shuffle_pieces
+
 
 def hour_bucket(ts: str | Column) -> Column:
     """Hours since 1970-01-01 of a timestamp (with or without time zone): a sortable bucket."""
@@ -87,7 +89,7 @@ def _ids_by_range(df: DataFrame, order_cols: list[str], id_col: str, drop_repeat
     spark = df.sparkSession
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     rows = df.dropDuplicates(order_cols) if drop_repeats else df
-    pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = shuffle_pieces(spark)
     ranged = (rows.repartitionByRange(pieces, *order).sortWithinPartitions(*order)
               .withColumn("_m", F.monotonically_increasing_id()))
     ranged.write.mode("overwrite").parquet(stage_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.session import stage_table
+from tessera.session import shuffle_pieces, stage_table
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -207,7 +207,7 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 def _number_by_pieces(vc: DataFrame, keys: list[str]) -> DataFrame:
     """Cumulative value counts per group over range-partitioned pieces."""
-    pieces = int(vc.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = shuffle_pieces(vc.sparkSession)
     ranged = (vc.repartitionByRange(pieces, *[F.col(k) for k in keys], F.col("_v"))
               .withColumn("_piece", F.spark_partition_id()))
     in_piece = (Window.partitionBy("_piece", *keys).orderBy("_v")

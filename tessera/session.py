@@ -58,3 +58,12 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
 def folder_key(path: str) -> str:
     """A short stable name for an input folder (targets of repeated runs)."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def shuffle_pieces(spark: SparkSession) -> int:
+    """Number of pieces for explicit range partitioning: the shuffle partition count,
+    or the default parallelism when that setting is not a number."""
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
