@@ -76,3 +76,18 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark, small_table):
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         assert r["n"] == len(vals)
         assert np.allclose([r["a"], r["b"], r["c"]], np.quantile(vals, [0.1, 0.5, 0.9]))
+
+
+def test_hot_timestamp_is_spread_over_pieces(spark, scratch_dir):
+    hot = F.lit("2016-05-01 08:00:00").cast("timestamp_ntz")
+    other = F.make_timestamp_ntz(F.lit(2016), F.lit(6), (F.col("id") % 28) + 1,
+                                 F.col("id") % 24, F.lit(0), F.lit(0))
+    df = spark.range(24000).select(
+        F.when(F.col("id") % 3 == 0, hot).otherwise(other).alias("t"), F.col("id").alias("k"))
+    stage = scratch_dir + "/stage"
+    ids = assign_row_ids(df, ["t", "k"], hour_bucket("t"), stage_dir=stage)
+    assert sorted(r["id"] for r in ids.select("id").collect()) == list(range(24000))
+    pieces = (spark.read.parquet(stage).groupBy(F.shiftright("_m", 33).alias("p")).count()
+              .collect())
+    largest = max(r["count"] for r in pieces)
+    assert len(pieces) >= 4 and largest < 24000 / 3  # the hot third is split up
