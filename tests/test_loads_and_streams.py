@@ -140,3 +140,39 @@ def test_link_export_round_trips_awkward_titles(spark, scratch_dir):
     assert sorted(out.collect()) == want
     back = clicks.read_internal_links_csv(spark, os.path.join(scratch_dir, "links", "csv"))
     assert sorted(back.collect()) == want
+
+
+def test_student_load_writes_nothing_when_a_key_check_fails(spark, scratch_dir):
+    tables = os.path.join(scratch_dir, "tables")
+    src = os.path.join(data_root(), "sf0.001")
+    for name in ["career_paths", "student_jobs"]:
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(
+            os.path.join(tables, f"{name}.parquet"))
+    # Made-up learner whose job id has no row in student_jobs.
+    bad = spark.createDataFrame(
+        [(1, "Test Person", "2000-01-01", "F",
+          "{'mailing_address': '1 Main St, Town, ST, 00001', 'email': 't@example.com'}",
+          "99", "3", "1", "2.0")],
+        "uuid long, name string, dob string, sex string, contact_info string, job_id string, "
+        "num_course_taken string, current_career_path_id string, time_spent_hrs string")
+    bad.write.parquet(os.path.join(tables, "students.parquet"))
+    target = os.path.join(scratch_dir, "students")
+    with pytest.raises(QualityGateError):
+        students.load_students_incremental(spark, tables, target)
+    assert not os.path.exists(os.path.join(target, "clean"))
+    assert not os.path.exists(os.path.join(target, "quarantine"))
+
+
+def test_warehouse_load_commits_nothing_when_a_key_check_fails(spark, scratch_dir):
+    tables = os.path.join(scratch_dir, "tables")
+    src = os.path.join(data_root(), "sf0.001")
+    spark.read.parquet(os.path.join(src, "bike_trips.parquet")).write.parquet(
+        os.path.join(tables, "bike_trips.parquet"))
+    weather = spark.read.parquet(os.path.join(src, "weather_daily.parquet"))
+    # A made-up reading dated outside the calendar: its date key has no date_dim row.
+    stray = weather.limit(1).withColumn("date", F.lit("2017-01-05").cast("date"))
+    weather.unionByName(stray).write.parquet(os.path.join(tables, "weather_daily.parquet"))
+    target = os.path.join(scratch_dir, "warehouse")
+    with pytest.raises(QualityGateError):
+        bike.load_bike_warehouse(spark, tables, target)
+    assert not os.path.exists(os.path.join(target, "commits"))
