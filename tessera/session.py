@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 # Version of the on-disk layout of job folders (stream checkpoints, staged and
 # committed tables); a change of layout gets fresh folders instead of resuming
 # from incompatible ones. Raise it whenever a job changes what it keeps there.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
