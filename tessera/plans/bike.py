@@ -353,6 +353,23 @@ def station_daily_flows(clean: DataFrame) -> DataFrame:
     return out.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
 
 
+def station_rebalancing_need(flows: DataFrame) -> DataFrame:
+    """Per station: the running balance of daily net flow, its lowest and highest
+    points, and the bikes a dock needs at the start so it never runs empty.
+
+    The window runs over one station's flow days (at most one row per day), so
+    even the busiest station is a small partition.
+    """
+    upto = (Window.partitionBy("station_id").orderBy("flow_date")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = flows.withColumn("_balance", F.sum("net_flow").over(upto))
+    out = running.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("departures").alias("departures"),
+        F.sum("arrivals").alias("arrivals"), F.sum("net_flow").alias("net_flow"),
+        F.min("_balance").alias("lowest_balance"), F.max("_balance").alias("highest_balance"))
+    return out.withColumn("bikes_needed", F.greatest(-F.col("lowest_balance"), F.lit(0)).cast("long"))
+
+
 def late_returns_by_station(clean: DataFrame, stations: DataFrame) -> DataFrame:
     """Late-return counts and shares per start station."""
     per = clean.groupBy(F.col("start_station_id").alias("station_id")).agg(
@@ -630,6 +647,10 @@ def station_daily_flows_job(spark, tables_dir):
     return station_daily_flows(clean_trip_rows(_trips(spark, tables_dir)))
 
 
+def station_rebalancing_need_job(spark, tables_dir):
+    return station_rebalancing_need(station_daily_flows(clean_trip_rows(_trips(spark, tables_dir))))
+
+
 def late_returns_by_station_job(spark, tables_dir):
     clean = clean_trip_rows(_trips(spark, tables_dir))
     return late_returns_by_station(clean, build_stations(clean))

@@ -41,6 +41,26 @@ def clean_census(raw: DataFrame) -> DataFrame:
     return typed.distinct()
 
 
+def census_state_rollup(clean: DataFrame) -> DataFrame:
+    """Per state (the code after the last comma of ``area``): counties, population,
+    population-weighted race shares and mean income, and men and women totals.
+
+    A weighted mean skips counties where the measure is missing, in both the
+    weighted sum and the population it is divided by.
+    """
+    state = F.btrim(F.element_at(F.split(F.col("area"), ","), -1))
+    pop = F.col("total_pop").cast("double")
+
+    def weighted(c):
+        x = F.col(c).cast("double")
+        return F.try_divide(F.sum(x * pop), F.sum(F.when(x.isNotNull(), pop)))
+
+    return (clean.withColumn("state", state).groupBy("state")
+            .agg(F.count(F.lit(1)).alias("counties"), F.sum("total_pop").alias("total_pop"),
+                 *[weighted(r).alias(r) for r in RACES], weighted("income").alias("mean_income"),
+                 F.sum("men").alias("men"), F.sum("women").alias("women")))
+
+
 def census_race_histograms(clean: DataFrame, bins: int = 10) -> DataFrame:
     """Ten equal-width bins per race share, empty bins included."""
     return histogram(clean, RACES, bins=bins, label="race")
@@ -50,5 +70,9 @@ def clean_census_job(spark, tables_dir):
     return clean_census(read_table(spark, tables_dir, "census_rows"))
 
 
+def census_state_rollup_job(spark, tables_dir):
+    return census_state_rollup(clean_census_job(spark, tables_dir))
+
+
 def census_race_histograms_job(spark, tables_dir):
     return census_race_histograms(clean_census_job(spark, tables_dir))

@@ -38,3 +38,17 @@ spine AS (SELECT race, lo, w, unnest(range(1, 11)) AS bin FROM r3)
 SELECT spine.race, CAST(spine.bin AS INTEGER) AS bin, lo + (spine.bin - 1) * w AS lower,
        lo + spine.bin * w AS upper, CAST(coalesce(b.n, 0) AS BIGINT) AS count
 FROM spine LEFT JOIN b ON b.race = spine.race AND b.bin = spine.bin"""
+
+
+def _weighted(c: str) -> str:
+    return (f"sum({c}::DOUBLE * total_pop::DOUBLE) / "
+            f"sum(CASE WHEN {c} IS NOT NULL THEN total_pop::DOUBLE END) AS {c}")
+
+
+CENSUS_STATE_ROLLUP = f"""WITH {CLEAN_CENSUS_CTE}
+SELECT trim(string_split(area, ',')[-1]) AS state, CAST(count(*) AS BIGINT) AS counties,
+       CAST(sum(total_pop) AS BIGINT) AS total_pop,
+       {", ".join(_weighted(r) for r in _RACES)},
+       sum(income::DOUBLE * total_pop::DOUBLE) / sum(CASE WHEN income IS NOT NULL THEN total_pop::DOUBLE END) AS mean_income,
+       CAST(sum(men) AS BIGINT) AS men, CAST(sum(women) AS BIGINT) AS women
+FROM clean GROUP BY trim(string_split(area, ',')[-1])"""
