@@ -116,6 +116,19 @@ def daily_funnel_conversion(steps: DataFrame) -> DataFrame:
     return out.withColumn("purchase_rate", F.col("purchased") / F.col("visitors"))
 
 
+def repeat_buyer_share(steps: DataFrame) -> DataFrame:
+    """Per purchase day: distinct buyers, how many of them had bought on an earlier day,
+    and that share. Repeated rows count once."""
+    buys = (distinct_steps(steps).filter(F.col("step") == "purchase")
+            .select("user_id", F.to_date("step_time").alias("purchase_date")).distinct())
+    first = buys.groupBy("user_id").agg(F.min("purchase_date").alias("_first"))
+    per = buys.join(first, "user_id")
+    out = per.groupBy("purchase_date").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("_first") < F.col("purchase_date")).alias("repeat_buyers"))
+    return out.withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
+
+
 def _steps(spark, tables_dir):
     return read_table(spark, tables_dir, "funnel_steps")
 
@@ -134,3 +147,7 @@ def time_to_purchase_job(spark, tables_dir):
 
 def daily_funnel_conversion_job(spark, tables_dir):
     return daily_funnel_conversion(_steps(spark, tables_dir))
+
+
+def repeat_buyer_share_job(spark, tables_dir):
+    return repeat_buyer_share(_steps(spark, tables_dir))

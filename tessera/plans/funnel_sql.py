@@ -57,3 +57,13 @@ SELECT user_id, min(step_time) FILTER (WHERE step = 'visit') AS first_visit,
     WHEN 1 THEN 'visit' WHEN 2 THEN 'cart' WHEN 3 THEN 'checkout' WHEN 4 THEN 'purchase' END AS furthest_step,
   CAST(count(*) FILTER (WHERE step = 'purchase') AS BIGINT) AS purchases
 FROM s GROUP BY user_id HAVING bool_or(step = 'visit')"""
+
+REPEAT_BUYER_SHARE = """WITH buys AS (
+  SELECT DISTINCT user_id, CAST(step_time AS DATE) AS purchase_date
+  FROM (SELECT DISTINCT user_id, step, step_time FROM funnel_steps) WHERE step = 'purchase'
+),
+firsts AS (SELECT user_id, min(purchase_date) AS first_date FROM buys GROUP BY user_id)
+SELECT purchase_date, CAST(count(*) AS BIGINT) AS buyers,
+       CAST(count(*) FILTER (WHERE first_date < purchase_date) AS BIGINT) AS repeat_buyers,
+       (count(*) FILTER (WHERE first_date < purchase_date))::DOUBLE / count(*) AS repeat_share
+FROM buys JOIN firsts USING (user_id) GROUP BY purchase_date"""

@@ -108,3 +108,8 @@ FROM enriched GROUP BY career_path_id, career_path_name"""
 
 STUDENTS_BY_AGE_GROUP = f"""WITH {CLEAN_STUDENTS_CTE}
 SELECT age_group, sex, CAST(count(*) AS BIGINT) AS students FROM clean GROUP BY age_group, sex"""
+
+CAREER_PATH_COMPLETION_BY_AGE_GROUP = f"""WITH {ENRICHED_CTE}
+SELECT career_path_id, age_group, CAST(count(*) AS BIGINT) AS students,
+       avg(time_spent_hrs / nullif(hours_to_complete, 0)::DOUBLE) AS mean_progress
+FROM enriched GROUP BY career_path_id, age_group"""

@@ -12,6 +12,7 @@ from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 CASES = {
+    "repeat_buyer_share": (funnel.repeat_buyer_share_job, funnel_sql.REPEAT_BUYER_SHARE),
     "census_state_rollup": (census.census_state_rollup_job, census_sql.CENSUS_STATE_ROLLUP),
     "ledger_rejects": (ledger.ledger_rejects_job, ledger_sql.LEDGER_REJECTS),
     "funnel_table": (funnel.funnel_table_job, funnel_sql.FUNNEL_TABLE),
