@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import percent_of
+from tessera.operators.profiling import exact_quantiles
 from tessera.sources.tables import read_table
 
 STEPS = ["visit", "cart", "checkout", "purchase"]
@@ -129,6 +130,21 @@ def repeat_buyer_share(steps: DataFrame) -> DataFrame:
     return out.withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
 
 
+def funnel_step_timing(steps: DataFrame) -> DataFrame:
+    """Per pair of adjacent steps: users with both, and the exact median and 90th
+    percentile of seconds from their first row of one step to their first row of the
+    next (negative when the later step came first)."""
+    firsts = (distinct_steps(steps).groupBy("user_id")
+              .agg(*[F.min(F.when(F.col("step") == s, F.col("step_time"))).alias(s) for s in STEPS]))
+    pairs = firsts.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("from_step"), F.lit(b).alias("to_step"),
+                 F.timestamp_diff("SECOND", F.col(a), F.col(b)).cast("double").alias("seconds"))
+        for a, b in zip(STEPS[:-1], STEPS[1:])])))
+    timed = exact_quantiles(pairs, ["from_step", "to_step"], "seconds", [0.5, 0.9],
+                            ["median_seconds", "p90_seconds"])
+    return timed.withColumnRenamed("n", "users")
+
+
 def _steps(spark, tables_dir):
     return read_table(spark, tables_dir, "funnel_steps")
 
@@ -151,3 +167,7 @@ def daily_funnel_conversion_job(spark, tables_dir):
 
 def repeat_buyer_share_job(spark, tables_dir):
     return repeat_buyer_share(_steps(spark, tables_dir))
+
+
+def funnel_step_timing_job(spark, tables_dir):
+    return funnel_step_timing(_steps(spark, tables_dir))

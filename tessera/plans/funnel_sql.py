@@ -67,3 +67,20 @@ SELECT purchase_date, CAST(count(*) AS BIGINT) AS buyers,
        CAST(count(*) FILTER (WHERE first_date < purchase_date) AS BIGINT) AS repeat_buyers,
        (count(*) FILTER (WHERE first_date < purchase_date))::DOUBLE / count(*) AS repeat_share
 FROM buys JOIN firsts USING (user_id) GROUP BY purchase_date"""
+
+FUNNEL_STEP_TIMING = """WITH s AS (SELECT DISTINCT user_id, step, step_time FROM funnel_steps),
+firsts AS (
+  SELECT user_id, min(step_time) FILTER (WHERE step = 'visit') AS visit,
+         min(step_time) FILTER (WHERE step = 'cart') AS cart,
+         min(step_time) FILTER (WHERE step = 'checkout') AS checkout,
+         min(step_time) FILTER (WHERE step = 'purchase') AS purchase
+  FROM s GROUP BY user_id
+),
+pairs AS (
+  SELECT 'visit' AS from_step, 'cart' AS to_step, date_diff('second', visit, cart)::DOUBLE AS seconds FROM firsts
+  UNION ALL SELECT 'cart', 'checkout', date_diff('second', cart, checkout)::DOUBLE FROM firsts
+  UNION ALL SELECT 'checkout', 'purchase', date_diff('second', checkout, purchase)::DOUBLE FROM firsts
+)
+SELECT from_step, to_step, CAST(count(seconds) AS BIGINT) AS users,
+       quantile_cont(seconds, 0.5) AS median_seconds, quantile_cont(seconds, 0.9) AS p90_seconds
+FROM pairs WHERE seconds IS NOT NULL GROUP BY from_step, to_step"""
