@@ -29,7 +29,7 @@ from tessera.functions.columns import (age_from_birth_year, date_key, day_name,
                                        threshold_flag)
 from tessera.operators.ids import assign_row_ids, hour_bucket, rank_small
 from tessera.operators.profiling import (approx_quantiles, describe_numeric, duplicate_count,
-                                         null_profile)
+                                         exact_quantiles, null_profile)
 from tessera.operators.quality import (check_foreign_key, check_foreign_keys, check_primary_key,
                                        enforce, union_checks)
 from tessera.session import folder_key, job_folder, new_run_id
@@ -339,6 +339,19 @@ def rides_by_weather(star: BikeStar) -> DataFrame:
                       (F.col("_late") / F.col("days")).alias("mean_late_returns"))
 
 
+def trip_duration_by_weather(star: BikeStar) -> DataFrame:
+    """Per rain/snow day type (days with weather): rides, mean trip minutes and exact
+    median and 90th percentile of trip minutes."""
+    flags = star.weather.select("date_key", "rain", "snow")
+    rides = star.rides.select("date_key", "trip_minutes").join(flags, "date_key")
+    means = rides.groupBy("rain", "snow").agg(F.avg("trip_minutes").alias("mean_minutes"))
+    spread = exact_quantiles(rides, ["rain", "snow"], "trip_minutes", [0.5, 0.9],
+                             ["median_minutes", "p90_minutes"])
+    return (spread.join(means, ["rain", "snow"])
+            .select("rain", "snow", F.col("n").alias("rides"), "mean_minutes", "median_minutes",
+                    "p90_minutes"))
+
+
 def station_daily_flows(clean: DataFrame) -> DataFrame:
     """Departures, arrivals and net flow per station and day (arrivals by stop date)."""
     moves = clean.select(F.inline(F.array(
@@ -643,6 +656,10 @@ def rides_by_weather_job(spark, tables_dir):
     return rides_by_weather(star_from_tables(spark, tables_dir))
 
 
+def trip_duration_by_weather_job(spark, tables_dir):
+    return trip_duration_by_weather(star_from_tables(spark, tables_dir))
+
+
 def station_daily_flows_job(spark, tables_dir):
     return station_daily_flows(clean_trip_rows(_trips(spark, tables_dir)))
 

@@ -337,3 +337,10 @@ SELECT station_id, CAST(count(*) AS BIGINT) AS days, CAST(sum(departures) AS BIG
        CAST(min(balance) AS BIGINT) AS lowest_balance, CAST(max(balance) AS BIGINT) AS highest_balance,
        CAST(greatest(-min(balance), 0) AS BIGINT) AS bikes_needed
 FROM running GROUP BY station_id"""
+
+TRIP_DURATION_BY_WEATHER = f"""WITH {STAR_CTES}
+SELECT w.rain, w.snow, CAST(count(r.trip_minutes) AS BIGINT) AS rides, avg(r.trip_minutes) AS mean_minutes,
+       quantile_cont(r.trip_minutes, 0.5) AS median_minutes, quantile_cont(r.trip_minutes, 0.9) AS p90_minutes
+FROM rides r JOIN weather w ON w.date_key = r.date_key
+WHERE r.trip_minutes IS NOT NULL
+GROUP BY w.rain, w.snow"""

@@ -11,6 +11,7 @@ from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 CASES = {
+    "trip_duration_by_weather": (bike.trip_duration_by_weather_job, bike_sql.TRIP_DURATION_BY_WEATHER),
     "station_rebalancing_need": (bike.station_rebalancing_need_job, bike_sql.STATION_REBALANCING_NEED),
     "weather_null_profile": (bike.weather_null_profile_job, bike_sql.WEATHER_NULL_PROFILE),
     "clean_trips": (bike.clean_trips_job, bike_sql.CLEAN_TRIPS),
