@@ -383,6 +383,24 @@ def station_rebalancing_need(flows: DataFrame) -> DataFrame:
     return out.withColumn("bikes_needed", F.greatest(-F.col("lowest_balance"), F.lit(0)).cast("long"))
 
 
+def station_hourly_utilisation(clean: DataFrame) -> DataFrame:
+    """Per start station and hour of day: departures, the days with a departure in that
+    hour, and mean departures per such day, to size docks by time of day.
+
+    Departures are first counted per station, day and hour (map-side combined), so
+    a hub station reaches the second aggregate as one row per day and hour.
+    """
+    per_day = (clean.groupBy(F.col("start_station_id").alias("station_id"),
+                             F.to_date("start_time").alias("_day"),
+                             F.hour("start_time").alias("hour"))
+               .agg(F.count(F.lit(1)).alias("_n")))
+    out = per_day.groupBy("station_id", "hour").agg(
+        F.sum("_n").alias("departures"), F.count(F.lit(1)).alias("days"))
+    return out.select("station_id", "hour", F.col("departures").cast("long"),
+                      F.col("days").cast("long"),
+                      (F.col("departures") / F.col("days")).alias("mean_departures"))
+
+
 def late_returns_by_station(clean: DataFrame, stations: DataFrame) -> DataFrame:
     """Late-return counts and shares per start station."""
     per = clean.groupBy(F.col("start_station_id").alias("station_id")).agg(
@@ -668,6 +686,10 @@ def station_rebalancing_need_job(spark, tables_dir):
     return station_rebalancing_need(station_daily_flows(clean_trip_rows(_trips(spark, tables_dir))))
 
 
+def station_hourly_utilisation_job(spark, tables_dir):
+    return station_hourly_utilisation(clean_trip_rows(_trips(spark, tables_dir)))
+
+
 def late_returns_by_station_job(spark, tables_dir):
     clean = clean_trip_rows(_trips(spark, tables_dir))
     return late_returns_by_station(clean, build_stations(clean))

@@ -344,3 +344,13 @@ SELECT w.rain, w.snow, CAST(count(r.trip_minutes) AS BIGINT) AS rides, avg(r.tri
 FROM rides r JOIN weather w ON w.date_key = r.date_key
 WHERE r.trip_minutes IS NOT NULL
 GROUP BY w.rain, w.snow"""
+
+STATION_HOURLY_UTILISATION = f"""WITH {CLEAN_TRIPS_CTE},
+per_day AS (
+  SELECT start_station_id AS station_id, CAST(start_time AS DATE) AS day,
+         CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS n
+  FROM clean_trips GROUP BY 1, 2, 3
+)
+SELECT station_id, hour, CAST(sum(n) AS BIGINT) AS departures, CAST(count(*) AS BIGINT) AS days,
+       sum(n)::DOUBLE / count(*) AS mean_departures
+FROM per_day GROUP BY station_id, hour"""

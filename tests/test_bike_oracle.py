@@ -11,6 +11,8 @@ from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 CASES = {
+    "station_hourly_utilisation": (bike.station_hourly_utilisation_job,
+                                   bike_sql.STATION_HOURLY_UTILISATION),
     "trip_duration_by_weather": (bike.trip_duration_by_weather_job, bike_sql.TRIP_DURATION_BY_WEATHER),
     "station_rebalancing_need": (bike.station_rebalancing_need_job, bike_sql.STATION_REBALANCING_NEED),
     "weather_null_profile": (bike.weather_null_profile_job, bike_sql.WEATHER_NULL_PROFILE),
