@@ -8,7 +8,6 @@ its rejected records into its own batch partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.plans.ledger import parse_ledger
 from tessera.session import folder_key, job_folder
