@@ -82,6 +82,20 @@ def ledger_daily_revenue(sales: DataFrame) -> DataFrame:
         F.count_distinct("customer").alias("customers"))
 
 
+def ledger_customer_history(sales: DataFrame) -> DataFrame:
+    """Per customer text: sales, revenue, the distinct colours bought (sorted) and the
+    first and last sale dates."""
+    colours = (sales.select("customer", F.explode("colours").alias("colour")).distinct()
+               .groupBy("customer").agg(F.array_sort(F.collect_list("colour")).alias("colours")))
+    totals = sales.groupBy("customer").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("price").cast("decimal(18,2)").alias("revenue"),
+        F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"))
+    return (totals.join(colours, "customer", "left")
+            .select("customer", "sales", "revenue",
+                    F.coalesce("colours", F.array().cast("array<string>")).alias("colours"),
+                    "first_sale", "last_sale"))
+
+
 def read_ledger_files(spark: SparkSession, path: str) -> DataFrame:
     """Ledger text files from a folder, one row per file (file_name, content)."""
     df = spark.read.text(path, wholetext=True)
@@ -109,3 +123,7 @@ def ledger_report_job(spark, tables_dir):
 
 def ledger_daily_revenue_job(spark, tables_dir):
     return ledger_daily_revenue(parse_ledger_job(spark, tables_dir))
+
+
+def ledger_customer_history_job(spark, tables_dir):
+    return ledger_customer_history(parse_ledger_job(spark, tables_dir))

@@ -40,3 +40,14 @@ FROM sales GROUP BY sale_date"""
 LEDGER_REJECTS = f"""WITH {SALES_CTE}
 SELECT file_name, record_no, record_text, CAST(len(fields) AS INTEGER) AS field_count
 FROM records WHERE len(fields) <> 4"""
+
+LEDGER_CUSTOMER_HISTORY = f"""WITH {SALES_CTE},
+colours AS (
+  SELECT customer, list_sort(list(colour)) AS colours
+  FROM (SELECT DISTINCT customer, unnest(colours) AS colour FROM sales) GROUP BY customer
+)
+SELECT s.customer, CAST(count(*) AS BIGINT) AS sales, CAST(sum(price) AS DECIMAL(18,2)) AS revenue,
+       coalesce(any_value(c.colours), []::VARCHAR[]) AS colours, min(sale_date) AS first_sale,
+       max(sale_date) AS last_sale
+FROM sales s LEFT JOIN colours c ON c.customer IS NOT DISTINCT FROM s.customer
+GROUP BY s.customer"""

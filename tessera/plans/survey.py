@@ -62,6 +62,16 @@ def survey_roles(survey: DataFrame) -> DataFrame:
     return roles.groupBy("country", "role").agg(F.count(F.lit(1)).alias("respondents"))
 
 
+def survey_pay_by_role_and_country(survey: DataFrame) -> DataFrame:
+    """Per country and developer role (as in ``survey_roles``): answered rows with pay,
+    and the exact median pay."""
+    rows = answered(survey).filter(F.col("country").isNotNull())
+    roles = rows.select("country", "converted_comp",
+                        F.explode(_labels(F.col("dev_type"), ROLES, True)).alias("role"))
+    return exact_quantiles(roles, ["country", "role"], "converted_comp", [0.5],
+                           ["median_pay"]).withColumnRenamed("n", "respondents")
+
+
 def backfill_majors(rows: DataFrame) -> DataFrame:
     """A missing major takes the respondent's next answer from a later year."""
     later = (Window.partitionBy("respondent_id").orderBy("year")
@@ -201,3 +211,7 @@ def survey_train_split_job(spark, tables_dir):
 
 def approx_pay_quantiles_job(spark, tables_dir):
     return approx_pay_quantiles(_survey(spark, tables_dir))
+
+
+def survey_pay_by_role_and_country_job(spark, tables_dir):
+    return survey_pay_by_role_and_country(_survey(spark, tables_dir))

@@ -76,3 +76,15 @@ SELECT q.year, q.measure, CAST(q.n AS BIGINT) AS n, q.q1, q.median, q.q3, w.lowe
        CAST((SELECT count(*) FROM vals WHERE vals.year = q.year AND vals.measure = q.measure
               AND (v < w.lower_whisker OR v > w.upper_whisker)) AS BIGINT) AS outliers
 FROM q JOIN w ON w.year = q.year AND w.measure = q.measure"""
+
+SURVEY_PAY_BY_ROLE_AND_COUNTRY = f"""WITH a AS ({_ANSWERED}),
+roles AS (
+  SELECT country, converted_comp, 'BackEnd' AS role FROM a WHERE contains(dev_type, 'back-end')
+  UNION ALL SELECT country, converted_comp, 'FrontEnd' FROM a WHERE contains(dev_type, 'front-end')
+  UNION ALL SELECT country, converted_comp, 'FullStack' FROM a WHERE contains(dev_type, 'full-stack')
+  UNION ALL SELECT country, converted_comp, 'Mobile' FROM a WHERE contains(dev_type, 'mobile')
+  UNION ALL SELECT country, converted_comp, 'Admin' FROM a WHERE contains(dev_type, 'administrator')
+)
+SELECT country, role, CAST(count(converted_comp) AS BIGINT) AS respondents,
+       quantile_cont(converted_comp::DOUBLE, 0.5) AS median_pay
+FROM roles WHERE country IS NOT NULL AND converted_comp IS NOT NULL GROUP BY country, role"""

@@ -12,6 +12,8 @@ from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 CASES = {
+    "survey_pay_by_role_and_country": (survey.survey_pay_by_role_and_country_job,
+                                       survey_sql.SURVEY_PAY_BY_ROLE_AND_COUNTRY),
     "domain_line_rejects": (crawl.domain_line_rejects_job, crawl_sql.DOMAIN_LINE_REJECTS),
     "survey_null_profile": (survey.survey_null_profile_job, survey_sql.SURVEY_NULL_PROFILE),
     "survey_missingness": (survey.survey_missingness_job, survey_sql.SURVEY_MISSINGNESS),

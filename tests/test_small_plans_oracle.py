@@ -12,6 +12,7 @@ from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 CASES = {
+    "ledger_customer_history": (ledger.ledger_customer_history_job, ledger_sql.LEDGER_CUSTOMER_HISTORY),
     "funnel_step_timing": (funnel.funnel_step_timing_job, funnel_sql.FUNNEL_STEP_TIMING),
     "repeat_buyer_share": (funnel.repeat_buyer_share_job, funnel_sql.REPEAT_BUYER_SHARE),
     "census_state_rollup": (census.census_state_rollup_job, census_sql.CENSUS_STATE_ROLLUP),
