@@ -51,8 +51,19 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = job_folder(spark, name, new_run_id())
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    try:
+        df.write.parquet(path)
+    finally:
+        delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the folder ``path``, which this run has made, deleted when the application ends:
+    results are lazy, so their staged parts are needed until then."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    file_system.deleteOnExit(hadoop_path)
 
 
 def folder_key(path: str) -> str:
