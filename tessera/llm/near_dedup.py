@@ -79,6 +79,39 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
             .filter(both * 100 >= (F.size("_a") + F.size("_b") - both) * percent).select("a", "b"))
 
 
+def _pairs_between(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different components whose sets (id, component, shingles) may be similar.
+
+    Each set is posted under its rarest shingles, as many as two similar sets can't both miss.
+    A pair meets at the first shingle that the two have in common there, and only if enough
+    shingles follow it. In each posting list the members outside the list's largest component
+    are compared with the others; members of one component never are.
+    """
+    each = sets.select("id", F.explode("shingles").alias("token"))
+    counts = each.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    size = F.size("shingles")
+    posted = (each.join(counts, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("shared"))
+              .join(sets.select("id", "component", size.alias("size")), "id")
+              .withColumn("alone", F.col("size") - F.size("shared"))
+              .withColumn("posts", F.col("size") - F.ceil(F.col("size") * F.lit(similarity) - 1e-9) + 1 - F.col("alone"))
+              .filter("posts > 0")
+              .withColumn("prefix", F.slice("shared.token", F.lit(1), F.greatest(F.col("posts"), F.lit(0)).cast("int")))
+              .select("id", "component", "size", "alone", "prefix", F.posexplode("prefix").alias("k", "token"))
+              .select("id", "component", "size", "token", F.slice("prefix", F.lit(1), F.col("k")).alias("before"),
+                      (F.col("size") - F.col("alone") - F.col("k")).alias("left")))
+    posted = staged(posted, "rare_shingles")
+    parts = posted.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = (parts.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                          F.count(F.lit(1)).alias("parts")).filter("parts > 1").drop("parts"))
+    lists = posted.join(largest, "token")
+    minor = lists.filter("component <> largest").select("token", *[F.col(c).alias(f"_{c}") for c in posted.columns if c != "token"])
+    enough = F.least("left", "_left") >= (F.col("size") + F.col("_size")) * F.lit(similarity / (1 + similarity)) - 1e-9
+    return (minor.join(lists, "token")
+            .filter((F.col("component") != F.col("_component")) & ((F.col("component") == F.col("largest")) | (F.col("_id") > F.col("id"))))
+            .filter(enough & ~F.arrays_overlap("before", "_before"))
+            .select(F.col("_id").alias("a"), F.col("id").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     similarity: float = 0.8, coordinates: int = 32) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``similarity``.
@@ -91,8 +124,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
       ones: with m shared pairs and t asked for, two similar texts must meet in the first
       m - t + 1. The longer posting lists are skipped and only counted for candidates.
     * Each member of a posting list is first compared with the list's smallest id, which
-      joins up a group of copies in linear work. What is then left in different components
-      is compared member by member, so no link between them is lost.
+      joins up a group of copies in linear work. Documents that met others of a different
+      component are then compared by an exact prefix join on their full sets, so no link
+      between components is lost.
 
     A text with fewer words has one shingle; one that is null or has no words has none and
     is linked with nothing. Rows with the same id count as one document; rows with a null id
@@ -133,17 +167,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = staged(_confirmed(agreeing(stars), sets, similarity), "star_links")
     joined = components(links)
 
-    labelled = staged(postings.join(joined, F.col("id") == F.col("node"), "left")
-                      .select("token", "id", F.coalesce("component", "id").alias("component")), "labelled")
-    parts = labelled.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = (parts.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                          F.count(F.lit(1)).alias("parts")).filter("parts > 1").drop("parts"))
-    open_lists = staged(labelled.join(largest, "token"), "open_lists")
-    rest = open_lists.filter("component <> largest").select(
-        "token", F.col("id").alias("a"), F.col("component").alias("ca"))
-    pairs = rest.join(open_lists, "token").filter(
-        "ca <> component and (component = largest or a > id)").select("a", F.col("id").alias("b"))
-    more = staged(_confirmed(agreeing(pairs), sets, similarity), "rest_links")
+    component = F.coalesce("component", "id")
+    labelled = postings.join(joined, F.col("id") == F.col("node"), "left").select("token", "id", component.alias("c"))
+    undecided = labelled.groupBy("token").agg(F.min("c").alias("m"), F.max("c").alias("n")).filter("m <> n")
+    rest = staged(postings.join(undecided, "token").select("id").distinct(), "undecided")
+    rest = rest.join(joined, F.col("id") == F.col("node"), "left").select("id", component.alias("component"))
+    more = staged(_confirmed(_pairs_between(rest.join(sets, "id"), similarity), sets, similarity), "rest_links")
     if more.isEmpty():
         final = joined
     else:
