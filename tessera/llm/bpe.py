@@ -28,9 +28,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A space between two other characters always begins a word, so a text may be cut before it.
 CUT = regex.compile(r"(?<=\S)(?= \S)")
 PIECE_CHARS = 1 << 20
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PAIRS = 1_000_000
-BATCH_BYTES = 4 << 20
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 250_000
+BATCH_BYTES = 2 << 20
 NEVER = 1 << 60
 
 
@@ -42,17 +42,30 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-class ByteBpe:
-    """Encoder and decoder for a vocabulary file of the tokenizers library."""
+class Decoder:
+    """The bytes of every token of a vocabulary file of the tokenizers library."""
 
     def __init__(self, content: str):
         data = json.loads(content)
         as_byte = _printable_bytes()
-        vocabulary = data["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.token_bytes = {i: bytes(as_byte[c] for c in token) for token, i in vocabulary.items()
+        self.token_bytes = {i: bytes(as_byte[c] for c in token) for token, i in data["model"]["vocab"].items()
                             if token not in self.special}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
+
+    def decode(self, packed: list[bytes]) -> list[str]:
+        """The text of each list of packed ids; bytes that are no UTF-8 become replacement marks."""
+        piece = self.token_bytes.__getitem__
+        return [b"".join(map(piece, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace") for ids in packed]
+
+
+class Encoder(Decoder):
+    """Encodes with the same file; what it learns about words is kept for later texts."""
+
+    def __init__(self, content: str):
+        super().__init__(content)
+        data = json.loads(content)
+        vocabulary = data["model"]["vocab"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"]]
         self.rank = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
         made = {}
@@ -176,21 +189,16 @@ class ByteBpe:
             out[row].append(b"".join(map(known.__getitem__, words)))
         return [b"".join(x) for x in out]
 
-    def decode(self, packed: list[bytes]) -> list[str]:
-        """The text of each list of packed ids; bytes that are no UTF-8 become replacement marks."""
-        piece = self.token_bytes.__getitem__
-        return [b"".join(map(piece, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace") for ids in packed]
-
 
 @functools.lru_cache(maxsize=2)
-def _vocabulary(content: str) -> ByteBpe:
-    return ByteBpe(content)
+def _coder(kind: type[Decoder], content: str) -> Decoder:
+    return kind(content)
 
 
-def _apply(content: str, source: str, target: str, method: str, kind: pa.DataType):
+def _apply(coder: type[Decoder], content: str, source: str, target: str, method: str, kind: pa.DataType):
     """Add to each batch the column ``target``, made from ``source``, some megabytes at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        change = getattr(_vocabulary(content), method)
+        change = getattr(_coder(coder, content), method)
         for batch in batches:
             sizes = np.cumsum(pc.binary_length(batch.column(source)).to_numpy(zero_copy_only=False))
             begin = 0
@@ -219,7 +227,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    out = rows.mapInArrow(_apply(vocabulary, "text", "tokens", "encode", pa.binary()),
+    out = rows.mapInArrow(_apply(Encoder, vocabulary, "text", "tokens", "encode", pa.binary()),
                           f"id {kind}, text string, tokens binary")
     return out.select(F.col("id").alias(id_col), "tokens")
 
@@ -229,7 +237,7 @@ def decode(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataF
     tokens; an id outside the vocabulary is an error."""
     rows = encoded.select(F.col(id_col).alias("id"), F.coalesce("tokens", F.lit(b"")).alias("tokens"))
     kind = rows.schema["id"].dataType.simpleString()
-    out = rows.mapInArrow(_apply(vocabulary, "tokens", "text", "decode", pa.string()),
+    out = rows.mapInArrow(_apply(Decoder, vocabulary, "tokens", "text", "decode", pa.string()),
                           f"id {kind}, tokens binary, text string")
     return out.withColumnRenamed("id", id_col)
 
