@@ -9,12 +9,13 @@ sequence of languages over the words of a text, where each change of language co
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.tables import read_text_table
 from tessera.llm.words import word_spans
@@ -23,6 +24,9 @@ TRIGRAM_BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
 SAMPLE_PER_LANGUAGE = 2000
 UNKNOWN = "und"
+_SPAN = T.StructType().add("start", "long").add("end", "long").add("lang", "string")
+RESULT_SCHEMA = T.StructType().add("lang_pred", "string").add("score", "double").add("spans", T.ArrayType(_SPAN))
+RESULT_COLUMNS = RESULT_SCHEMA.fieldNames()
 # Words whose scores are held at once, times the number of languages.
 MAX_SCORES = 8_000_000
 BLOCK_CHARS = 1 << 20
@@ -184,10 +188,14 @@ def best_languages(scores: np.ndarray, bounds: np.ndarray, prior: np.ndarray, pe
 
 
 def _label(model: dict, penalty: float):
+    """Replace the column ``_text`` of each batch by the language columns."""
     languages = model["languages"]
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
 
-    def label_run(ids, parts) -> pa.RecordBatch:
+    def labelled(rest: pa.RecordBatch, *columns) -> pa.RecordBatch:
+        return pa.record_batch([*rest.columns, *columns], names=[*rest.schema.names, *RESULT_COLUMNS])
+
+    def label_run(rest: pa.RecordBatch, parts) -> pa.RecordBatch:
         """Label texts whose words were scored in several blocks: (scores, starts, ends, words by text)."""
         scores, starts, ends, words = (np.concatenate(x) for x in zip(*parts))
         bounds = np.concatenate([[0], np.cumsum(words)])
@@ -206,17 +214,15 @@ def _label(model: dict, penalty: float):
             [pa.array(starts[opens]), pa.array(ends[closes]), pa.array(np.array(languages, object)[labels[opens]], pa.string())],
             fields=list(spans_type.value_type))
         offsets = np.searchsorted(opens, bounds).astype(np.int32)
-        return pa.record_batch([ids, pa.array(lang), pa.array(letters.max(axis=1) / np.maximum(total, 1)),
-                                pa.ListArray.from_arrays(pa.array(offsets), spans)],
-                               names=["id", "lang_pred", "score", "spans"])
+        return labelled(rest, pa.array(lang, pa.string()), pa.array(letters.max(axis=1) / np.maximum(total, 1)),
+                        pa.ListArray.from_arrays(pa.array(offsets), spans))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column("id"), batch.column("text").to_pylist()
+            texts, rest = batch.column("_text").to_pylist(), batch.drop_columns(["_text"])
             if not languages:
-                n = len(ids)
-                yield pa.record_batch([ids, pa.array([UNKNOWN] * n), pa.array([0.0] * n), pa.array([[]] * n, spans_type)],
-                                      names=["id", "lang_pred", "score", "spans"])
+                n = len(texts)
+                yield labelled(rest, pa.array([UNKNOWN] * n, pa.string()), pa.array([0.0] * n, pa.float64()), pa.array([[]] * n, spans_type))
                 continue
             parts, done, held = [], 0, 0
             for first, points, bounds in _blocks(texts):
@@ -228,26 +234,26 @@ def _label(model: dict, penalty: float):
                 held += len(starts) * len(languages)
                 upto = first + len(words)
                 if held >= MAX_SCORES or upto == len(texts):
-                    yield label_run(ids.slice(done, upto - done), parts)
+                    yield label_run(rest.slice(done, upto - done), parts)
                     parts, done, held = [], upto, 0
     return run
 
 
-def identify(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text",
+def identify(docs: DataFrame, model: dict, text_col: str = "text", keep: Sequence[str] = ("doc_id",),
              switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Label the language spans of every whole text.
 
-    Returns one row per input row: the id column, ``lang_pred`` (the language with the most
-    letters), ``score`` (its share of the letters) and ``spans`` (start, end and language of
-    each run of words, in characters). A null text, or one without letters, is ``und`` with a
-    score of 0 and no spans; so is every text if the model knows no language. Letters of a
-    script that no learned language uses join the span around them. Other columns are ignored.
+    Returns one row per input row: the columns ``keep``, ``lang_pred`` (the language with the
+    most letters), ``score`` (its share of the letters) and ``spans`` (start, end and language
+    of each run of words, in characters). A null text, or one without letters, is ``und`` with
+    a score of 0 and no spans; so is every text if the model knows no language. Letters of a
+    script that no learned language uses join the span around them. An input column named like
+    a result is not kept.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    out = rows.mapInArrow(_label(model, switch_penalty), f"id {kind}, lang_pred string, score double, "
-                          "spans array<struct<start: long, end: long, lang: string>>")
-    return out.withColumnRenamed("id", id_col)
+    kept = [c for c in keep if c not in RESULT_COLUMNS]
+    rows = docs.select(*kept, F.col(text_col).alias("_text"))
+    schema = T.StructType([f for f in rows.schema if f.name != "_text"] + RESULT_SCHEMA.fields)
+    return rows.mapInArrow(_label(model, switch_penalty), schema)
 
 
 def held_out(id_col: str) -> Column:

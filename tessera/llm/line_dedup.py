@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import bind, gram_starts
 from tessera.llm.tables import broadcast_if_small, read_text_table, staged
 
 RARITY_BUCKETS = 1 << 16
@@ -20,15 +21,9 @@ MAX_BROADCAST_LINES = 2_000_000
 LINES_PER_DOCUMENT = 1 << 32
 
 
-def bind(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once, however often and in whatever loop it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def shingles(words: Column, size: int) -> Column:
     """Distinct hashes of the shingles of ``size`` words; of the whole sequence if it is shorter."""
-    each = F.transform(F.sequence(F.lit(0), F.size(words) - size),
-                       lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
+    each = F.transform(gram_starts(words, size), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
     return F.when(F.size(words) >= size, F.array_distinct(each)).otherwise(F.array(F.xxhash64(words)))
 
 
