@@ -27,28 +27,33 @@ def shingles(words: Column, size: int) -> Column:
     return F.when(F.size(words) >= size, F.array_distinct(each)).otherwise(F.array(F.xxhash64(words)))
 
 
-def _lines(docs: DataFrame, size: int) -> DataFrame:
-    """One row per line that has words: id, pos, its distinct shingles ``tokens``, and the
-    hashes ``h1`` and ``h2`` of its lower-case words."""
+def _line_parts(size: int):
+    """Of a line: ``tokens`` (its distinct shingles), two hashes of its lower-case words, and
+    whether it has any."""
     def parts(words: Column) -> Column:
         return F.struct((F.size(words) > 0).alias("has_words"), shingles(words, size).alias("tokens"),
                         F.xxhash64(words).alias("h1"), F.xxhash64(F.lit(1), words).alias("h2"))
+    return lambda line: bind(F.array_remove(F.split(F.lower(line), r"[\x20\x09-\x0D]+"), ""), parts)
 
-    def line(text: Column) -> Column:
-        return bind(F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != ""), parts)
 
-    return (docs.filter("id is not null").select("id", F.posexplode(F.transform(F.split("text", "\n"), line)).alias("pos", "line"))
+def _lines(docs: DataFrame, size: int) -> DataFrame:
+    """One row per line that has words: id, pos, tokens, h1 and h2."""
+    lines = F.transform(F.split("text", "\n"), _line_parts(size))
+    return (docs.filter("id is not null").select("id", F.posexplode(lines).alias("pos", "line"))
             .filter("line.has_words").select("id", "pos", "line.tokens", "line.h1", "line.h2"))
 
 
+def _bucket(token: Column) -> Column:
+    return F.pmod(token, F.lit(RARITY_BUCKETS)).cast("int")
+
+
 def _rarity(lines: DataFrame) -> Column:
-    """A one-byte rarity class for the hash ``t``: the logarithm of how often the hashes of its
-    bucket occur in all lines. The table of classes has a fixed size."""
-    bucket = F.pmod(F.col("t"), F.lit(RARITY_BUCKETS)).cast("int")
-    counts = lines.select(F.explode("tokens").alias("t")).groupBy(bucket.alias("b")).count().collect()
+    """A table of fixed size with one byte for each bucket of hashes: the logarithm of how
+    often they occur in all lines, so rare shingles come before frequent ones."""
+    counts = lines.select(F.explode("tokens").alias("t")).groupBy(_bucket(F.col("t")).alias("b")).count().collect()
     table = np.zeros(RARITY_BUCKETS, np.uint8)
     for row in counts:
-        table[row["b"]] = min(255, int(8 * np.log2(1 + row["count"])))
+        table[row["b"]] = min(127, int(3 * np.log2(1 + row["count"])))
     return F.lit(table.tobytes())
 
 
@@ -56,14 +61,15 @@ def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     """Find the lines (id, pos) that are similar to an earlier line, in the order of ids and
     lines. ``docs`` has a whole number ``id`` and a ``text``."""
     classes = _rarity(_lines(docs, words))
-    ordered = F.sort_array(F.transform("tokens", lambda t: F.struct(
-        F.substring(classes, F.pmod(t, F.lit(RARITY_BUCKETS)).cast("int") + 1, 1).alias("rarity"), t.alias("t"))))
+    # The rarity class takes the place of a hash's first byte, so that plain numbers sort by it.
+    ordered = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(
+        F.ascii(F.substring(classes, _bucket(t) + 1, 1).cast("string")).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(t, 8))))
     size = F.size("tokens")
     needed = F.ceil(size * F.lit(similarity) - 1e-9).cast("int")
     place = F.col("id").cast("decimal(38,0)") * F.lit(LINES_PER_DOCUMENT) + F.col("pos")
     lines = staged(_lines(docs, words).select(
         "id", "pos", "h1", "h2",
-        size.alias("n"), F.slice(ordered, F.lit(1), size - needed + 1)["t"].alias("prefix")), "lines")
+        size.alias("n"), F.slice(ordered, F.lit(1), size - needed + 1).alias("prefix")), "lines")
 
     # Equal lines: all but the first go.
     firsts = lines.groupBy("h1", "h2").agg(F.min(place).cast("decimal(38,0)").alias("first"))
@@ -71,13 +77,15 @@ def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
     # Similar lines: only tokens that different lines post can join any.
     posts = lines.select("id", "pos", "h1", "h2", "n", F.posexplode("prefix").alias("k", "t"))
-    shared = staged(posts.groupBy("t").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).filter("a <> b").select("t"), "shared_tokens")
+    half = F.shiftright("h1", 32).cast("int")
+    shared = staged(posts.groupBy("t").agg(F.min(half).alias("a"), F.max(half).alias("b")).filter("a <> b").select("t"), "shared_tokens")
     posts = (posts.join(broadcast_if_small(shared, MAX_BROADCAST_LINES), "t").groupBy("t", "h1", "h2", "n", "k")
              .agg(F.min(place).cast("decimal(38,0)").alias("at")))
     posts = staged(posts, "posts")
     places = posts.select("at").distinct()
-    full = (_lines(docs, words).withColumn("at", place.cast("decimal(38,0)"))
-            .join(broadcast_if_small(staged(places, "places"), MAX_BROADCAST_LINES), "at", "left_semi").select("at", "tokens"))
+    every = docs.select("id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).select(place.cast("decimal(38,0)").alias("at"), "line")
+    full = (every.join(broadcast_if_small(staged(places, "places"), MAX_BROADCAST_LINES), "at", "left_semi")
+            .select("at", _line_parts(words)(F.col("line"))["tokens"].alias("tokens")))
     full = staged(full, "line_sets")
 
     def similar(pairs: DataFrame) -> DataFrame:
