@@ -2,20 +2,11 @@
 
 A global ``row_number()`` moves every row to one task, and
 ``monotonically_increasing_id`` alone leaves gaps that depend on the layout.
-
-Two strategies, both shifting locally numbered pieces by the sizes of the
-pieces before them (a small table, broadcast):
-
-* staged (a ``stage_dir`` in the shared folder is given): rows are range
-  partitioned on the full sort key, so Spark samples partition boundaries over
-  the whole key and even a single hot timestamp is split across tasks; each
-  partition is sorted and numbered in place, and the numbered rows are written
-  once so the sizes and the final join read the same copy. The piece table has
-  one row per partition.
-* lazy (no ``stage_dir``): rows are numbered inside *buckets* (a prefix of the
-  sort order such as the start hour) by a partitioned window. The piece table
-  has one row per bucket, bounded by the bucket domain. A bucket holding a large
-  share of rows runs in one task, so large jobs should stage.
+Here rows are range partitioned on the full sort key, so Spark samples the
+borders over the whole key and even a single hot timestamp is split across
+tasks. Each partition is sorted and numbered in place, the numbered rows are
+written once to the shared folder, and every piece is shifted by the sizes of
+the pieces before it: a table with one row per partition, which is broadcast.
 """
 
 from __future__ import annotations
@@ -23,51 +14,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shuffle_pieces
+from tessera.session import shuffle_pieces, stage_table
 
-
-def hour_bucket(ts: str | Column) -> Column:
-    """Hours since 1970-01-01 of a timestamp (with or without time zone): a sortable bucket."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
-    return days * F.lit(24) + F.hour(c)
+# monotonically_increasing_id packs the partition index above bit 33.
+_ROW_BITS = 33
 
 
-def assign_row_ids(df: DataFrame, order_cols: list[str], bucket: Column,
-                   id_col: str = "id", drop_repeats: bool = False,
-                   stage_dir: str | None = None) -> DataFrame:
+def assign_row_ids(df: DataFrame, order_cols: list[str], id_col: str = "id",
+                   drop_repeats: bool = False) -> DataFrame:
     """Number rows 0..n-1 ascending by ``order_cols`` (nulls first).
 
-    ``bucket`` must be non-decreasing along the order (a function of the first
-    sort column) and have a small domain. With ``drop_repeats`` rows equal in
-    every ``order_cols`` value count once: repeats are adjacent in the order, so
-    they are found by comparing each row with the previous one in the same
-    window pass, with no extra shuffle.
-
-    With ``stage_dir`` (a folder in the shared checkpoint location) the
-    range-partitioned strategy is used and ``bucket`` is ignored; the staged
-    copy also lets a lost executor recompute from there. Without it the window
-    pass runs for each of the two branches (sizes and rows).
+    With ``drop_repeats`` rows equal in every ``order_cols`` value count once.
+    They share a range, so the shuffle that orders the rows also brings them
+    together.
     """
-    if stage_dir:
-        return _ids_by_range(df, order_cols, id_col, drop_repeats, stage_dir)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    keyed = df.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy("_bucket").orderBy(*order)
+    rows = df.repartitionByRange(shuffle_pieces(df.sparkSession), *order)
     if drop_repeats:
-        row = F.struct(*[F.col(c) for c in order_cols])
-        same_as_previous = F.lag(row).over(in_bucket).eqNullSafe(row)
-        keyed = (keyed.withColumn("_repeat", F.coalesce(same_as_previous, F.lit(False)))
-                 .filter(~F.col("_repeat")).drop("_repeat"))
-    numbered = keyed.withColumn("_pos", F.row_number().over(in_bucket))
-    sizes = numbered.groupBy("_bucket").agg(F.max("_pos").alias("_n"))
-    running = Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select(F.col("_bucket").alias("_b"),
-                           (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
-    out = numbered.join(F.broadcast(offsets), numbered["_bucket"].eqNullSafe(offsets["_b"]))
-    return (out.withColumn(id_col, (F.col("_offset") + F.col("_pos") - 1).cast("long"))
-            .drop("_bucket", "_b", "_pos", "_offset"))
+        rows = rows.dropDuplicates(order_cols)
+    staged = stage_table(rows.sortWithinPartitions(*order)
+                         .withColumn("_m", F.monotonically_increasing_id()), "numbered_rows")
+    piece = F.shiftright(F.col("_m"), _ROW_BITS)
+    sizes = staged.groupBy(piece.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("_p", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    out = staged.join(F.broadcast(offsets), piece == F.col("_p"))
+    position = F.col("_m").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (out.withColumn(id_col, (F.col("_offset") + position).cast("long"))
+            .drop("_m", "_p", "_offset"))
 
 
 def rank_small(df: DataFrame, order_cols: list[Column], id_col: str = "id") -> DataFrame:
@@ -78,27 +52,3 @@ def rank_small(df: DataFrame, order_cols: list[Column], id_col: str = "id") -> D
     """
     w = Window.orderBy(*order_cols)
     return df.withColumn(id_col, (F.row_number().over(w) - 1).cast("long"))
-
-
-# monotonically_increasing_id packs the partition index above bit 33.
-_ROW_BITS = 33
-
-
-def _ids_by_range(df: DataFrame, order_cols: list[str], id_col: str, drop_repeats: bool,
-                  stage_dir: str) -> DataFrame:
-    spark = df.sparkSession
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    rows = df.dropDuplicates(order_cols) if drop_repeats else df
-    pieces = shuffle_pieces(spark)
-    ranged = (rows.repartitionByRange(pieces, *order).sortWithinPartitions(*order)
-              .withColumn("_m", F.monotonically_increasing_id()))
-    ranged.write.mode("overwrite").parquet(stage_dir)
-    staged = spark.read.parquet(stage_dir)
-    piece = F.shiftright(F.col("_m"), _ROW_BITS)
-    sizes = staged.groupBy(piece.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select("_p", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
-    out = staged.join(F.broadcast(offsets), piece == F.col("_p"))
-    position = F.col("_m").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (out.withColumn(id_col, (F.col("_offset") + position).cast("long"))
-            .drop("_m", "_p", "_offset"))

@@ -6,7 +6,7 @@ Flow: raw trips -> ``clean_trips`` (repeats removed, ages, durations, ids)
 
 Scale notes
 * Exact repeats are removed in the same window pass that assigns ids
-  (``assign_row_ids``), bucketed by start hour, so there is no global sort.
+  (``assign_row_ids``) in ranges of the sort key, so there is no global sort.
 * Reports aggregate the fact first and join the small aggregate to
   dimensions afterwards ("aggregate before join").
 * Station observations are reduced with ``max_by`` which combines map-side,
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import (age_from_birth_year, date_key, day_name, is_weekend,
                                        month_name, round_half_even, round_half_up,
                                        threshold_flag)
-from tessera.operators.ids import assign_row_ids, hour_bucket, rank_small
+from tessera.operators.ids import assign_row_ids, rank_small
 from tessera.operators.profiling import (approx_quantiles, describe_numeric, duplicate_count,
                                          exact_quantiles, null_profile)
 from tessera.operators.quality import (check_foreign_key, check_foreign_keys, check_primary_key,
@@ -79,8 +79,7 @@ def clean_trip_rows(raw: DataFrame, year: int = TRIP_YEAR, max_age: int = MAX_AG
     return _add_ride_measures(rows, year)
 
 
-def clean_trips(raw: DataFrame, year: int = TRIP_YEAR, max_age: int = MAX_AGE,
-                stage_dir: str | None = None) -> DataFrame:
+def clean_trips(raw: DataFrame, year: int = TRIP_YEAR, max_age: int = MAX_AGE) -> DataFrame:
     """Raw trips -> clean trips with gap-free ids.
 
     Exact repeats count once; age = year - birth_year and ages above
@@ -88,12 +87,10 @@ def clean_trips(raw: DataFrame, year: int = TRIP_YEAR, max_age: int = MAX_AGE,
     'Unknown'; durations in minutes, hours and days are rounded to two places,
     halves to even; ``valid_duration`` is false past one day. ``id`` numbers
     rows by start time, then the other raw columns (raw values, nulls first).
-    With ``stage_dir`` the numbered rows are written there once (see
-    ``assign_row_ids``).
+    The numbered rows are staged in the shared folder (see ``assign_row_ids``).
     """
     kept = _keep_plausible_ages(raw.select(*RAW_COLUMNS), year, max_age)
-    ided = assign_row_ids(kept, ID_ORDER, hour_bucket("start_time"), drop_repeats=True,
-                          stage_dir=stage_dir)
+    ided = assign_row_ids(kept, ID_ORDER, drop_repeats=True)
     ided = ided.withColumn("user_type", F.coalesce(F.col("user_type"), F.lit("Unknown")))
     return _add_ride_measures(ided, year).select(*CLEAN_COLUMNS)
 
@@ -187,7 +184,8 @@ def build_rides(clean: DataFrame, trip_demo: DataFrame) -> DataFrame:
                             F.col("birth_year").alias("_b"), F.col("gender").alias("_g"))
     cond = (clean["user_type"].eqNullSafe(demo["_u"]) & clean["birth_year"].eqNullSafe(demo["_b"])
             & clean["gender"].eqNullSafe(demo["_g"]))
-    joined = clean.join(demo, cond, "inner")
+    # One row per rider type, birth year and gender, however many trips there are: trips stay put.
+    joined = clean.join(F.broadcast(demo), cond, "inner")
     cols = ["id"] if "id" in clean.columns else []
     return joined.select(*cols, date_key("start_time").alias("date_key"), "trip_duration",
                          "trip_minutes", "trip_hours", "trip_days", "start_time", "stop_time",
@@ -210,16 +208,15 @@ class BikeStar:
 
 
 def build_star(spark: SparkSession, trips_raw: DataFrame, weather_raw: DataFrame,
-               with_ids: bool = True, stage_dir: str | None = None) -> BikeStar:
+               with_ids: bool = True) -> BikeStar:
     """All five tables as plans over the raw inputs.
 
     ``with_ids=False`` builds rides without the id column (and without the
     ordered numbering pass) for reports that aggregate rides only.
     """
-    rows = clean_trip_rows(trips_raw)
-    demo = build_trip_demo(rows)
-    clean = clean_trips(trips_raw, stage_dir=stage_dir) if with_ids else rows
-    return BikeStar(build_date_dim(spark), build_weather(weather_raw), build_stations(rows),
+    clean = clean_trips(trips_raw) if with_ids else clean_trip_rows(trips_raw)
+    demo = build_trip_demo(clean)
+    return BikeStar(build_date_dim(spark), build_weather(weather_raw), build_stations(clean),
                     demo, build_rides(clean, demo))
 
 
@@ -566,7 +563,7 @@ def load_bike_warehouse(spark: SparkSession, tables_dir: str, target: str) -> Da
     root = f"{target.rstrip('/')}/runs/{run}"
     trips_raw = read_table(spark, tables_dir, "bike_trips")
     weather_raw = read_table(spark, tables_dir, "weather_daily")
-    clean = clean_trips(trips_raw, stage_dir=f"{root}/_numbered")
+    clean = clean_trips(trips_raw)
     staged: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
     staged["date_dim"], counts["date_dim"] = _stage(build_date_dim(spark), f"{root}/date_dim")
@@ -609,13 +606,8 @@ def read_bike_warehouse(spark: SparkSession, target: str) -> BikeStar:
 
 def star_from_tables(spark: SparkSession, tables_dir: str, with_ids: bool = False) -> BikeStar:
     """The star over a tables folder; with ids, numbered rows are staged in the shared folder."""
-    stage = _stage_dir(spark, tables_dir) if with_ids else None
     return build_star(spark, read_table(spark, tables_dir, "bike_trips"),
-                      read_table(spark, tables_dir, "weather_daily"), with_ids, stage)
-
-
-def _stage_dir(spark: SparkSession, tables_dir: str) -> str:
-    return job_folder(spark, "bike_stage", folder_key(tables_dir), new_run_id())
+                      read_table(spark, tables_dir, "weather_daily"), with_ids)
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -623,7 +615,7 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_trips_job(spark, tables_dir):
-    return clean_trips(_trips(spark, tables_dir), stage_dir=_stage_dir(spark, tables_dir))
+    return clean_trips(_trips(spark, tables_dir))
 
 
 def build_weather_job(spark, tables_dir):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import (parse_currency, parse_percent, round_half_even,
                                        split_suffixed_counts, strip_whitespace, text_to_int)
-from tessera.operators.ids import assign_row_ids, hour_bucket
+from tessera.operators.ids import assign_row_ids
 
 
 def test_ids_match_global_row_number_with_repeats_and_nulls(spark):
@@ -18,7 +18,7 @@ def test_ids_match_global_row_number_with_repeats_and_nulls(spark):
     df = spark.createDataFrame(rows, "a int, t string, b int").withColumn(
         "t", F.col("t").cast("timestamp_ntz")).repartition(5)
     order = ["t", "a", "b"]
-    got = assign_row_ids(df, order, hour_bucket("t"), drop_repeats=True)
+    got = assign_row_ids(df, order, drop_repeats=True)
     want = df.distinct().withColumn(
         "id", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])) - 1)
     key = repr
@@ -27,12 +27,11 @@ def test_ids_match_global_row_number_with_repeats_and_nulls(spark):
     assert sorted(ids) == list(range(len(ids)))
 
 
-def test_ids_do_not_depend_on_partitioning(spark, scratch_dir):
+def test_ids_do_not_depend_on_partitioning(spark):
     df = spark.range(2000).select((F.col("id") * 7919 % 2000).alias("k"),
                                   F.lit("2016-03-01 10:00:00").cast("timestamp_ntz").alias("t"))
-    one = assign_row_ids(df.coalesce(1), ["t", "k"], hour_bucket("t")).collect()
-    many = assign_row_ids(df.repartition(17), ["t", "k"], hour_bucket("t"),
-                          stage_dir=scratch_dir + "/stage").collect()
+    one = assign_row_ids(df.coalesce(1), ["t", "k"]).collect()
+    many = assign_row_ids(df.repartition(17), ["t", "k"]).collect()
     assert sorted(one) == sorted(many)
 
 
@@ -78,16 +77,14 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark, small_table):
         assert np.allclose([r["a"], r["b"], r["c"]], np.quantile(vals, [0.1, 0.5, 0.9]))
 
 
-def test_hot_timestamp_is_spread_over_pieces(spark, scratch_dir):
+def test_hot_timestamp_is_spread_over_pieces(spark):
     hot = F.lit("2016-05-01 08:00:00").cast("timestamp_ntz")
     other = F.make_timestamp_ntz(F.lit(2016), F.lit(6), (F.col("id") % 28) + 1,
                                  F.col("id") % 24, F.lit(0), F.lit(0))
     df = spark.range(24000).select(
         F.when(F.col("id") % 3 == 0, hot).otherwise(other).alias("t"), F.col("id").alias("k"))
-    stage = scratch_dir + "/stage"
-    ids = assign_row_ids(df, ["t", "k"], hour_bucket("t"), stage_dir=stage)
+    ids = assign_row_ids(df, ["t", "k"])
     assert sorted(r["id"] for r in ids.select("id").collect()) == list(range(24000))
-    pieces = (spark.read.parquet(stage).groupBy(F.shiftright("_m", 33).alias("p")).count()
-              .collect())
+    pieces = ids.groupBy(F.input_file_name().alias("p")).count().collect()
     largest = max(r["count"] for r in pieces)
     assert len(pieces) >= 4 and largest < 24000 / 3  # the hot third is split up
