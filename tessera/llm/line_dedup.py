@@ -82,18 +82,18 @@ def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     posts = (posts.join(broadcast_if_small(shared, MAX_BROADCAST_LINES), "t").groupBy("t", "h1", "h2", "n", "k")
              .agg(F.min(place).cast("decimal(38,0)").alias("at")))
     posts = staged(posts, "posts")
-    places = posts.select("at").distinct()
     every = docs.select("id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).select(place.cast("decimal(38,0)").alias("at"), "line")
-    full = (every.join(broadcast_if_small(staged(places, "places"), MAX_BROADCAST_LINES), "at", "left_semi")
-            .select("at", _line_parts(words)(F.col("line"))["tokens"].alias("tokens")))
-    full = staged(full, "line_sets")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Of pairs (at, earlier), the places whose sets are similar."""
-        own = full.select("at", F.col("tokens").alias("_a"))
-        other = full.select(F.col("at").alias("earlier"), F.col("tokens").alias("_b"))
+        """Of pairs (at, earlier), the places whose full sets are similar."""
+        pairs = staged(pairs.distinct(), "line_pairs")
+        places = staged(pairs.select("at").union(pairs.select("earlier")).distinct(), "places")
+        sets = staged(every.join(broadcast_if_small(places, MAX_BROADCAST_LINES), "at", "left_semi")
+                      .select("at", _line_parts(words)(F.col("line"))["tokens"].alias("tokens")), "line_sets")
+        own = sets.select("at", F.col("tokens").alias("_a"))
+        other = sets.select(F.col("at").alias("earlier"), F.col("tokens").alias("_b"))
         both = F.size(F.array_intersect("_a", "_b"))
-        return (pairs.distinct().join(own, "at").join(other, "earlier")
+        return (pairs.join(own, "at").join(other, "earlier")
                 .filter(both >= (F.size("_a") + F.size("_b") - both) * F.lit(similarity) - 1e-9).select("at").distinct())
 
     # The first line of each posting list settles most of a large group of similar lines.
