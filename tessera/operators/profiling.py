@@ -6,6 +6,9 @@ map side, a single small row at the end) reshaped into one row per column.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,11 +157,6 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
                       "lower_whisker", "upper_whisker", F.col("outliers").cast("long").alias("outliers"))
 
 
-def share_of_total(count: Column, total: Column) -> Column:
-    """count / total as a double, null when total is 0."""
-    return F.try_divide(count.cast("double"), total)
-
-
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
                      names: list[str], accuracy: int = 10000, grid: int = 2000) -> DataFrame:
     """Per group: exact count and approximate quantiles with linear interpolation.
@@ -191,48 +189,46 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[flo
     return agg.select(*keys, "n", *cols)
 
 
-# Distinct (group, value) pairs up to which one window per group numbers them; a
-# group then holds at most this many rows in one task.
-SMALL_VALUE_TABLE = 100_000
+def _same(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> Column:
+    """Condition that the keys agree, a null with a null; ``right`` has them with ``prefix``."""
+    return reduce(and_, [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys])
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Stage ``df`` in the shared folder when one is set, so the size check and the
-    numbering read one copy instead of each recomputing it."""
-    try:
-        return stage_table(df, "quantile_values")
-    except RuntimeError:
-        return df
+def _prefixed(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    return df.withColumnsRenamed({k: f"{prefix}{k}" for k in keys})
 
 
-def _number_by_pieces(vc: DataFrame, keys: list[str]) -> DataFrame:
-    """Cumulative value counts per group over range-partitioned pieces."""
-    pieces = shuffle_pieces(vc.sparkSession)
-    ranged = (vc.repartitionByRange(pieces, *[F.col(k) for k in keys], F.col("_v"))
-              .withColumn("_piece", F.spark_partition_id()))
+def _number_values(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Give each counted value its range of sorted positions [_lo, _hi) in its group.
+
+    The values are range partitioned, so a large group spans many pieces, and written once
+    with their piece number: piece sizes and values are then read from the same copy.
+    """
+    pieces = shuffle_pieces(counts.sparkSession)
+    staged = stage_table(counts.repartitionByRange(pieces, *[F.col(k) for k in keys], F.col("_v"))
+                         .withColumn("_piece", F.spark_partition_id()), "quantile_values")
     in_piece = (Window.partitionBy("_piece", *keys).orderBy("_v")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_cum", F.sum("_c").over(in_piece))
-    piece_totals = local.groupBy("_piece", *keys).agg(F.max("_cum").alias("_t"))
     before = (Window.partitionBy(*keys).orderBy("_piece")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    offsets = piece_totals.select("_piece", *keys,
-                                  (F.sum("_t").over(before) - F.col("_t")).alias("_off"))
-    return (local.join(offsets, ["_piece", *keys])
+    offsets = staged.groupBy("_piece", *keys).agg(F.sum("_c").alias("_t"))
+    offsets = offsets.select("_piece", *keys, (F.sum("_t").over(before) - F.col("_t")).alias("_off"))
+    local = staged.withColumn("_cum", F.sum("_c").over(in_piece))
+    offsets = _prefixed(offsets, ["_piece", *keys], "_o_")
+    return (local.join(offsets, _same(local, offsets, ["_piece", *keys], "_o_"))
             .select(*keys, "_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo"),
                     (F.col("_off") + F.col("_cum")).alias("_hi")))
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    names: list[str], small_value_table: int = SMALL_VALUE_TABLE) -> DataFrame:
+                    names: list[str]) -> DataFrame:
     """Per group: count of non-null values and exact quantiles, interpolating linearly
     at position (n - 1) * q of the sorted values.
 
     No group is held in one task: values are first counted per (group, value)
     with map-side combining, the distinct pairs are range partitioned (a large
     group spans many partitions) and numbered by cumulative counts within each
-    piece plus the counts of the pieces before it. The numbered pairs are
-    checkpointed once, as three steps read them. The values at the two sorted
+    piece plus the counts of the pieces before it. The values at the two sorted
     positions around each quantile are then picked by joining the small table of
     wanted positions (one row per group and position).
     """
@@ -240,14 +236,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     v = F.col(value).cast("double")
     vc = (df.select(*k_cols, v.alias("_v")).filter(F.col("_v").isNotNull())
           .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    vc = _materialise(vc)
-    if vc.limit(small_value_table + 1).count() <= small_value_table:
-        upto = (Window.partitionBy(*keys).orderBy("_v")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        numbered = vc.select(*keys, "_v", (F.sum("_c").over(upto) - F.col("_c")).alias("_lo"),
-                             F.sum("_c").over(upto).alias("_hi"))
-    else:
-        numbered = _number_by_pieces(vc, keys)
+    numbered = _number_values(vc, keys)
     counts = vc.groupBy(*keys).agg(F.sum("_c").alias("n"))
     wanted_rows = []
     for i, q in enumerate(probs):
@@ -273,4 +262,5 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
                          .alias("_val"))
     wide = per_q.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == i, F.col("_val"))).alias(name)
                                       for i, name in enumerate(names)])
-    return counts.join(wide, keys, "left").select(*keys, F.col("n").cast("long").alias("n"), *names)
+    wide = _prefixed(wide, keys, "_w_")
+    return counts.join(wide, _same(counts, wide, keys, "_w_"), "left").select(*keys, F.col("n").cast("long").alias("n"), *names)

@@ -18,9 +18,9 @@ Scale notes
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +30,9 @@ from tessera.functions.columns import (age_from_birth_year, date_key, day_name,
 from tessera.operators.ids import assign_row_ids, rank_small
 from tessera.operators.profiling import (approx_quantiles, describe_numeric, duplicate_count,
                                          exact_quantiles, null_profile)
-from tessera.operators.quality import (check_foreign_key, check_foreign_keys, check_primary_key,
+from tessera.operators.quality import (QualityGateError, check_foreign_key, check_foreign_keys, check_primary_key,
                                        enforce, union_checks)
-from tessera.session import folder_key, job_folder, new_run_id
+from tessera.session import delete_own_folder, folder_key, job_folder, new_run_id
 from tessera.sources.schemas import BIKE_TRIPS, WEATHER_DAILY
 from tessera.sources.tables import read_table
 
@@ -363,20 +363,30 @@ def station_daily_flows(clean: DataFrame) -> DataFrame:
     return out.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
 
 
-def station_rebalancing_need(flows: DataFrame) -> DataFrame:
-    """Per station: the running balance of daily net flow, its lowest and highest
+def station_rebalancing_need(clean: DataFrame) -> DataFrame:
+    """Per station: the running balance of bikes that came and left, its lowest and highest
     points, and the bikes a dock needs at the start so it never runs empty.
 
-    The window runs over one station's flow days (at most one row per day), so
-    even the busiest station is a small partition.
+    The balance is followed from move to move within each day, where moves at the same moment
+    count together, and days are then chained: one row per station and day, so even the
+    busiest station is a small partition.
     """
-    upto = (Window.partitionBy("station_id").orderBy("flow_date")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = flows.withColumn("_balance", F.sum("net_flow").over(upto))
-    out = running.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("days"), F.sum("departures").alias("departures"),
-        F.sum("arrivals").alias("arrivals"), F.sum("net_flow").alias("net_flow"),
-        F.min("_balance").alias("lowest_balance"), F.max("_balance").alias("highest_balance"))
+    moves = clean.select(F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("start_time").alias("at"), F.lit(-1).alias("change")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("stop_time").alias("at"), F.lit(1).alias("change")))))
+    moves = moves.withColumn("day", F.to_date("at")).groupBy("station_id", "day", "at").agg(
+        F.count_if(F.col("change") < 0).alias("departures"), F.count_if(F.col("change") > 0).alias("arrivals"))
+    in_day = Window.partitionBy("station_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = (moves.withColumn("_so_far", F.sum(F.col("arrivals") - F.col("departures")).over(in_day)).groupBy("station_id", "day")
+            .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
+                 F.min("_so_far").alias("_low"), F.max("_so_far").alias("_high")))
+    before = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.coalesce(F.sum(F.col("arrivals") - F.col("departures")).over(before), F.lit(0)))
+    out = days.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
+        F.sum(F.col("arrivals") - F.col("departures")).alias("net_flow"),
+        F.min(F.col("_before") + F.col("_low")).alias("lowest_balance"),
+        F.max(F.col("_before") + F.col("_high")).alias("highest_balance"))
     return out.withColumn("bikes_needed", F.greatest(-F.col("lowest_balance"), F.lit(0)).cast("long"))
 
 
@@ -559,7 +569,7 @@ def load_bike_warehouse(spark: SparkSession, tables_dir: str, target: str) -> Da
     (``read_bike_warehouse``), so a rerun, or a rerun after a stop part-way,
     never exposes doubled or partial tables.
     """
-    run = time.strftime("%Y%m%d%H%M%S") + "_" + new_run_id()[:8]
+    run = f"{_runs_committed(spark, target):010d}_{new_run_id()[:8]}"
     root = f"{target.rstrip('/')}/runs/{run}"
     trips_raw = read_table(spark, tables_dir, "bike_trips")
     weather_raw = read_table(spark, tables_dir, "weather_daily")
@@ -573,13 +583,25 @@ def load_bike_warehouse(spark: SparkSession, tables_dir: str, target: str) -> Da
     staged["rides"], counts["rides"] = _stage(build_rides(clean, staged["trip_demo"]),
                                               f"{root}/rides")
     star = BikeStar(**staged)
-    enforce(warehouse_key_checks(star))
+    try:
+        enforce(warehouse_key_checks(star))
+    except QualityGateError:
+        delete_own_folder(spark, root)
+        raise
     commit = spark.createDataFrame([(name, counts[name]) for name in LOAD_ORDER],
                                    "table_name string, row_count bigint")
     commit.coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/commits/run={run}")
     return read_load_report(spark, target)
 
 
+def _runs_committed(spark: SparkSession, target: str) -> int:
+    """How many loads came before: runs are named in this order, whatever the clock says."""
+    try:
+        return spark.read.parquet(f"{target.rstrip('/')}/commits").select("run").distinct().count()
+    except AnalysisException:
+        return 0
+
+
 def _latest_run(spark: SparkSession, target: str) -> str:
     commits = spark.read.parquet(f"{target.rstrip('/')}/commits")
     row = commits.agg(F.max(F.col("run").cast("string")).alias("run")).first()
@@ -675,7 +697,7 @@ def station_daily_flows_job(spark, tables_dir):
 
 
 def station_rebalancing_need_job(spark, tables_dir):
-    return station_rebalancing_need(station_daily_flows(clean_trip_rows(_trips(spark, tables_dir))))
+    return station_rebalancing_need(clean_trip_rows(_trips(spark, tables_dir)))
 
 
 def station_hourly_utilisation_job(spark, tables_dir):

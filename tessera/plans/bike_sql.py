@@ -318,22 +318,17 @@ WEATHER_NULL_PROFILE = _profile_rows("weather_daily", [
 
 STATION_REBALANCING_NEED = f"""WITH {CLEAN_TRIPS_CTE},
 moves AS (
-  SELECT start_station_id AS station_id, CAST(start_time AS DATE) AS flow_date, 1 AS dep, 0 AS arr FROM clean_trips
+  SELECT start_station_id AS station_id, start_time AS at, 1 AS dep, 0 AS arr FROM clean_trips
   UNION ALL
-  SELECT end_station_id, CAST(stop_time AS DATE), 0, 1 FROM clean_trips
-),
-flows AS (
-  SELECT station_id, flow_date, sum(dep) AS departures, sum(arr) AS arrivals,
-         sum(arr) - sum(dep) AS net_flow
-  FROM moves GROUP BY station_id, flow_date
+  SELECT end_station_id, stop_time, 0, 1 FROM clean_trips
 ),
 running AS (
-  SELECT *, sum(net_flow) OVER (PARTITION BY station_id ORDER BY flow_date
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
-  FROM flows
+  SELECT *, sum(arr - dep) OVER (PARTITION BY station_id ORDER BY at
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+  FROM moves
 )
-SELECT station_id, CAST(count(*) AS BIGINT) AS days, CAST(sum(departures) AS BIGINT) AS departures,
-       CAST(sum(arrivals) AS BIGINT) AS arrivals, CAST(sum(net_flow) AS BIGINT) AS net_flow,
+SELECT station_id, CAST(count(DISTINCT CAST(at AS DATE)) AS BIGINT) AS days, CAST(sum(dep) AS BIGINT) AS departures,
+       CAST(sum(arr) AS BIGINT) AS arrivals, CAST(sum(arr - dep) AS BIGINT) AS net_flow,
        CAST(min(balance) AS BIGINT) AS lowest_balance, CAST(max(balance) AS BIGINT) AS highest_balance,
        CAST(greatest(-min(balance), 0) AS BIGINT) AS bikes_needed
 FROM running GROUP BY station_id"""

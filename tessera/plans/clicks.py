@@ -53,7 +53,8 @@ def export_internal_links(spark: SparkSession, clicks: DataFrame, target: str) -
     target = target.rstrip("/")
     links = internal_links(clicks)
     links.write.mode("overwrite").option("header", False).option("quote", '"') \
-        .option("escape", '"').csv(f"{target}/csv")
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(f"{target}/csv")
     links.write.mode("overwrite").parquet(f"{target}/parquet")
     return spark.read.parquet(f"{target}/parquet")
 

@@ -24,10 +24,12 @@ def _free_on(day: str):
 
 
 def availability_masks(gamers: DataFrame) -> DataFrame:
-    """(mask, gamers): bit i of mask is set when the gamer is free on weekday i (Monday 0)."""
+    """(mask, gamers): bit i of mask is set when the gamer is free on weekday i (Monday 0).
+    A row without gamers stands for no day at all, so that an empty table has its weekdays too."""
     mask = sum((F.when(_free_on(d), F.lit(1 << i)).otherwise(F.lit(0))
                 for i, d in enumerate(WEEKDAYS)), F.lit(0))
-    return gamers.groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("gamers"))
+    nobody = gamers.sparkSession.range(1).select(F.lit(0).alias("mask"), F.lit(0).cast("long").alias("gamers"))
+    return gamers.groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("gamers")).union(nobody)
 
 
 def _days() -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import WHITESPACE, strip_whitespace
+from tessera.session import folder_key, job_folder
 from tessera.sources.tables import read_table
 
 FIELD_SEP = ";,;"
@@ -108,8 +109,16 @@ def _files(spark, tables_dir):
 
 
 def parse_ledger_job(spark, tables_dir):
-    """Typed sale records from the ledger files."""
-    return parse_ledger(_files(spark, tables_dir))[0]
+    """Typed sale records from the ledger files. Records without exactly four fields are set
+    aside in the job's folder, where a repeated run replaces them."""
+    sales, rejects = parse_ledger(_files(spark, tables_dir))
+    rejects.write.mode("overwrite").parquet(rejects_folder(spark, tables_dir))
+    return sales
+
+
+def rejects_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where ``parse_ledger_job`` keeps the rejected records of a tables folder."""
+    return job_folder(spark, "ledger_rejects", folder_key(tables_dir))
 
 
 def ledger_rejects_job(spark, tables_dir):
@@ -118,12 +127,12 @@ def ledger_rejects_job(spark, tables_dir):
 
 
 def ledger_report_job(spark, tables_dir):
-    return ledger_report(parse_ledger_job(spark, tables_dir))
+    return ledger_report(parse_ledger(_files(spark, tables_dir))[0])
 
 
 def ledger_daily_revenue_job(spark, tables_dir):
-    return ledger_daily_revenue(parse_ledger_job(spark, tables_dir))
+    return ledger_daily_revenue(parse_ledger(_files(spark, tables_dir))[0])
 
 
 def ledger_customer_history_job(spark, tables_dir):
-    return ledger_customer_history(parse_ledger_job(spark, tables_dir))
+    return ledger_customer_history(parse_ledger(_files(spark, tables_dir))[0])

@@ -15,11 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder so every executor sees the same files. It is never chosen here: the
     cluster (or a test) sets it.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            folder = current
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return folder.rstrip("/")
@@ -28,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 # Version of the on-disk layout of job folders (stream checkpoints, staged and
 # committed tables); a change of layout gets fresh folders instead of resuming
 # from incompatible ones. Raise it whenever a job changes what it keeps there.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
@@ -66,6 +62,12 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(hadoop_path)
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made under a name of its own."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def folder_key(path: str) -> str:
     """A short stable name for an input folder (targets of repeated runs)."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]

@@ -16,12 +16,16 @@ from tessera.sources.schemas import RAW_TABLES
 
 
 def table_path(base: str, name: str) -> str:
-    """Location of table ``name`` under ``base``: ``name.parquet`` or a ``name`` directory."""
+    """Location of table ``name`` under ``base``, on any storage that Spark reads:
+    ``name.parquet`` or a ``name`` directory."""
     base = base.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    if "://" not in base:
+        return candidate if os.path.exists(candidate) else f"{base}/{name}"
+    spark = SparkSession.active()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(candidate)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return candidate if found else f"{base}/{name}"
 
 
 def read_table(spark: SparkSession, base: str, name: str,
@@ -53,23 +57,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet dataset at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_csv(df: DataFrame, path: str, header: bool = False, single_file: bool = False) -> None:
-    """Replace the CSV output at ``path``; quotes fields holding commas or quotes.
+    """Replace the CSV output at ``path``; quotes fields holding commas or quotes, and keeps
+    spaces around text.
 
     ``single_file`` funnels the rows through one writer task. Use it only for
     exports that must be one file; the default writes one part per partition.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", header).option("escape", '"')
-     .option("quoteAll", False).csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,

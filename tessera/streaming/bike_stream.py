@@ -1,9 +1,7 @@
 """Trip streams: daily ride counts and hourly station departures, late rows included.
 
-Each micro-batch contributes partial counts for the distinct rows it brought;
-the result sums them (with periodic snapshots, see ``FoldedOutput``). A trip
-can arrive up to five weeks after trips that start later, so the dedupe
-watermark allows six.
+A trip can arrive weeks or months after trips that start later, and exact repeats can come in
+any batch. Totals are therefore kept per start date, from the distinct rows stored for it.
 """
 
 from __future__ import annotations
@@ -12,18 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import folder_key, job_folder
-from tessera.streaming.common import (FoldedOutput, drop_repeats, read_table_stream,
-                                      run_available)
+from tessera.sources.schemas import BIKE_TRIPS
+from tessera.streaming.common import DatedOutput, read_table_stream, run_available
 
-LATENESS = "6 weeks"
 LATE_SECONDS = 86400
 
-DAILY_SCHEMA = "ride_date date, rides bigint, late_rides bigint"
-HOURLY_SCHEMA = "start_station_id bigint, hour_start timestamp_ntz, departures bigint"
+DAILY_SCHEMA = "ride_date date, rides bigint, late_rides bigint, event_date date"
+HOURLY_SCHEMA = "start_station_id bigint, hour_start timestamp_ntz, departures bigint, event_date date"
 
 
-def daily_partials(batch: DataFrame, batch_id: int) -> DataFrame:
-    return batch.groupBy(F.to_date("start_time").alias("ride_date")).agg(
+def daily_totals(rows: DataFrame) -> DataFrame:
+    """Rides and late returns per start date."""
+    return rows.groupBy("event_date", F.to_date("start_time").alias("ride_date")).agg(
         F.count(F.lit(1)).alias("rides"),
         F.count_if(F.col("trip_duration") > LATE_SECONDS).alias("late_rides"))
 
@@ -34,38 +32,31 @@ def hour_start(c):
                                 F.lit(0), F.lit(0))
 
 
-def hourly_partials(batch: DataFrame, batch_id: int) -> DataFrame:
-    return batch.groupBy("start_station_id", hour_start(F.col("start_time")).alias("hour_start")) \
+def hourly_totals(rows: DataFrame) -> DataFrame:
+    """Departures per start station and hour."""
+    return rows.groupBy("event_date", "start_station_id", hour_start(F.col("start_time")).alias("hour_start")) \
         .agg(F.count(F.lit(1)).alias("departures"))
 
 
-def run_trip_stream(spark: SparkSession, tables_dir: str, target: str, output: FoldedOutput,
-                    partials, files_per_batch: int | None = None,
-                    lateness: str = LATENESS) -> DataFrame:
-    trips = drop_repeats(read_table_stream(spark, tables_dir, "bike_trips", files_per_batch),
-                         "start_time", lateness)
-    run_available(trips.writeStream.foreachBatch(output.writer(partials)), f"{target}/checkpoint")
-    return output.rows()
+def run_trip_stream(spark: SparkSession, tables_dir: str, target: str, totals, schema: str,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """Run the trip stream to the end of the available files; return the totals."""
+    output = DatedOutput(spark, f"{target}/output", BIKE_TRIPS, "start_time", totals, schema)
+    trips = read_table_stream(spark, tables_dir, "bike_trips", files_per_batch)
+    run_available(trips.writeStream.foreachBatch(output.write), f"{target}/checkpoint")
+    return output.read().drop("event_date")
 
 
 def stream_daily_ride_counts(spark: SparkSession, tables_dir: str, target: str,
-                             files_per_batch: int | None = None,
-                             snapshot_every: int = 50) -> DataFrame:
-    """Run the trip stream to the end of the available files; return daily totals."""
-    out = FoldedOutput(spark, f"{target}/output", DAILY_SCHEMA, ["ride_date"],
-                       {"rides": F.sum, "late_rides": F.sum}, snapshot_every)
-    rows = run_trip_stream(spark, tables_dir, target, out, daily_partials, files_per_batch)
-    return rows.select("ride_date", F.col("rides").cast("long"), F.col("late_rides").cast("long"))
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Daily ride and late-return counts over the trips that have arrived so far."""
+    return run_trip_stream(spark, tables_dir, target, daily_totals, DAILY_SCHEMA, files_per_batch)
 
 
 def stream_station_hourly_departures(spark: SparkSession, tables_dir: str, target: str,
-                                     files_per_batch: int | None = None,
-                                     snapshot_every: int = 50) -> DataFrame:
-    """Run the trip stream to the end of the available files; return hourly departures."""
-    out = FoldedOutput(spark, f"{target}/output", HOURLY_SCHEMA, ["start_station_id", "hour_start"],
-                       {"departures": F.sum}, snapshot_every)
-    rows = run_trip_stream(spark, tables_dir, target, out, hourly_partials, files_per_batch)
-    return rows.select("start_station_id", "hour_start", F.col("departures").cast("long"))
+                                     files_per_batch: int | None = None) -> DataFrame:
+    """Hourly departures per start station over the trips that have arrived so far."""
+    return run_trip_stream(spark, tables_dir, target, hourly_totals, HOURLY_SCHEMA, files_per_batch)
 
 
 def stream_daily_ride_counts_job(spark, tables_dir):

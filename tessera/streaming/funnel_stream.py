@@ -1,9 +1,7 @@
 """Funnel progress from the step stream: first visit, furthest step and purchases per user.
 
-Each micro-batch writes per-user partials (earliest visit, furthest step
-order, distinct purchase rows, whether a visit was seen) for the distinct rows
-it brought; the result folds the partials per user (with periodic snapshots,
-see ``FoldedOutput``).
+Totals are kept per user and step date, from the distinct rows stored for each date, and folded
+per user when they are read.
 """
 
 from __future__ import annotations
@@ -13,12 +11,11 @@ from pyspark.sql import functions as F
 
 from tessera.plans.funnel import STEPS
 from tessera.session import folder_key, job_folder
-from tessera.streaming.common import (FoldedOutput, drop_repeats, read_table_stream,
-                                      run_available)
+from tessera.sources.schemas import FUNNEL_STEPS
+from tessera.streaming.common import DatedOutput, read_table_stream, run_available
 
-LATENESS = "30 days"
-PARTIAL_SCHEMA = ("user_id string, first_visit timestamp_ntz, furthest bigint, "
-                  "purchases bigint, visited boolean")
+TOTALS_SCHEMA = ("user_id string, first_visit timestamp_ntz, furthest bigint, "
+                 "purchases bigint, visited boolean, event_date date")
 
 
 def _step_order():
@@ -28,8 +25,9 @@ def _step_order():
     return order
 
 
-def progress_partials(batch: DataFrame, batch_id: int) -> DataFrame:
-    return batch.groupBy("user_id").agg(
+def progress_totals(rows: DataFrame) -> DataFrame:
+    """What each user did on each date."""
+    return rows.groupBy("event_date", "user_id").agg(
         F.min(F.when(F.col("step") == "visit", F.col("step_time"))).alias("first_visit"),
         F.max(_step_order()).cast("long").alias("furthest"),
         F.count_if(F.col("step") == "purchase").alias("purchases"),
@@ -37,17 +35,14 @@ def progress_partials(batch: DataFrame, batch_id: int) -> DataFrame:
 
 
 def stream_funnel_progress(spark: SparkSession, tables_dir: str, target: str,
-                           files_per_batch: int | None = None, lateness: str = LATENESS,
-                           snapshot_every: int = 50) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Run the step stream over the available files; return each visitor's progress."""
+    output = DatedOutput(spark, f"{target}/output", FUNNEL_STEPS, "step_time", progress_totals, TOTALS_SCHEMA)
     steps = read_table_stream(spark, tables_dir, "funnel_steps", files_per_batch)
-    steps = drop_repeats(steps.select("user_id", "step", "step_time"), "step_time", lateness)
-    out = FoldedOutput(spark, f"{target}/output", PARTIAL_SCHEMA, ["user_id"],
-                       {"first_visit": F.min, "furthest": F.max, "purchases": F.sum,
-                        "visited": F.bool_or}, snapshot_every)
-    run_available(steps.writeStream.foreachBatch(out.writer(progress_partials)),
-                  f"{target}/checkpoint")
-    per_user = out.rows()
+    run_available(steps.writeStream.foreachBatch(output.write), f"{target}/checkpoint")
+    per_user = output.read().groupBy("user_id").agg(
+        F.min("first_visit").alias("first_visit"), F.max("furthest").alias("furthest"),
+        F.sum("purchases").alias("purchases"), F.bool_or("visited").alias("visited"))
     names = F.element_at(F.array(*[F.lit(s) for s in STEPS]), F.col("furthest").cast("int"))
     return (per_user.filter("visited")
             .select("user_id", "first_visit", names.alias("furthest_step"),

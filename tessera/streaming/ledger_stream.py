@@ -19,9 +19,11 @@ SALES_SCHEMA = ("file_name string, record_no int, customer string, price decimal
 
 def _sink(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         sales, rejects = parse_ledger(batch)
         sales.write.mode("overwrite").parquet(f"{target}/sales/batch_id={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{target}/rejects/batch_id={batch_id}")
+        batch.unpersist()
     return write
 
 

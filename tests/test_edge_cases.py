@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from tessera.plans import census, funnel, gamers, ledger
+from pyspark.sql import functions as F
+
+from tessera.plans import bike, census, funnel, gamers, ledger
 
 
 def test_ledger_parse_odd_text(spark):
@@ -72,3 +74,20 @@ def test_game_nights_with_empty_and_repeated_days(spark):
     assert plan == {1: ("Tuesday", 2), 2: ("Friday", 1)}
     msgs = sorted(r["message"] for r in gamers.game_night_invitations(g, gamers.plan_game_nights(g)).collect())
     assert msgs[0] == "Dear A, join us for board game night on Tuesday. See you there!"
+
+
+def test_bikes_needed_follow_the_moves_within_a_day(spark):
+    # Made-up moves: five bikes leave station 1 in the morning and five come in the evening.
+    rows = [(1, 2, f"2016-05-01 08:0{i}:00", f"2016-05-01 08:3{i}:00") for i in range(5)]
+    rows += [(2, 1, f"2016-05-01 18:0{i}:00", f"2016-05-01 18:3{i}:00") for i in range(5)]
+    clean = spark.createDataFrame(rows, "start_station_id long, end_station_id long, start string, stop string").select(
+        "start_station_id", "end_station_id", F.col("start").cast("timestamp_ntz").alias("start_time"),
+        F.col("stop").cast("timestamp_ntz").alias("stop_time"))
+    need = {r["station_id"]: r["bikes_needed"] for r in bike.station_rebalancing_need(clean).collect()}
+    assert need == {1: 5, 2: 0}
+
+
+def test_a_table_without_gamers_still_has_seven_weekdays(spark):
+    nobody = spark.createDataFrame([], "gamer_id long, name string, availability array<string>")
+    assert [r["gamers"] for r in gamers.day_availability(nobody).collect()] == [0] * 7
+    assert gamers.game_night_invitations(nobody, gamers.plan_game_nights(nobody)).count() == 0

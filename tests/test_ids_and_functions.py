@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import (parse_currency, parse_percent, round_half_even,
                                        split_suffixed_counts, strip_whitespace, text_to_int)
 from tessera.operators.ids import assign_row_ids
+from tessera.session import job_folder
 
 
 def test_ids_match_global_row_number_with_repeats_and_nulls(spark):
@@ -58,19 +62,22 @@ def test_half_even_rounding_of_durations(spark):
     assert got == [0.02, 0.01, 0.04, 0.0]
 
 
-@pytest.mark.parametrize("small_table", [0, 100_000])
-def test_exact_quantiles_match_numpy_with_a_hot_group(spark, small_table):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_exact_quantiles_match_numpy_with_a_hot_group_and_a_null_group(spark, reuse):
     import numpy as np
 
     from tessera.operators.profiling import exact_quantiles
     rng = np.random.default_rng(3)
     groups = np.where(rng.random(6000) < 0.6, 0, rng.integers(1, 5, 6000))  # group 0 is hot
     rows = [(int(g), float(v)) for g, v in zip(groups, rng.integers(0, 500, 6000))]
-    rows += [(9, 5.0), (8, 1.0), (8, 2.0), (7, None)]
+    rows += [(9, 5.0), (8, 1.0), (8, 2.0), (7, None), (None, 3.0), (None, 4.0)]
     df = spark.createDataFrame(rows, "g int, v double")
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], ["a", "b", "c"],
-                                              small_value_table=small_table).collect()}
-    assert 7 not in got
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], ["a", "b", "c"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert 7 not in got and None in got
     for g, r in got.items():
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         assert r["n"] == len(vals)
@@ -85,6 +92,7 @@ def test_hot_timestamp_is_spread_over_pieces(spark):
         F.when(F.col("id") % 3 == 0, hot).otherwise(other).alias("t"), F.col("id").alias("k"))
     ids = assign_row_ids(df, ["t", "k"])
     assert sorted(r["id"] for r in ids.select("id").collect()) == list(range(24000))
-    pieces = ids.groupBy(F.input_file_name().alias("p")).count().collect()
+    staged = max(glob.glob(job_folder(spark, "numbered_rows", "*").removeprefix("file:")), key=os.path.getmtime)
+    pieces = spark.read.parquet(staged).groupBy(F.shiftright("_m", 33).alias("p")).count().collect()
     largest = max(r["count"] for r in pieces)
     assert len(pieces) >= 4 and largest < 24000 / 3  # the hot third is split up

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.quality import QualityGateError, enforce
-from tessera.plans import bike, bike_sql, clicks, funnel_sql, students, students_sql
+from tessera.plans import bike, bike_sql, clicks, funnel_sql, ledger, students, students_sql
 from tessera.streaming import bike_stream, funnel_stream, students_stream
+from tessera.streaming.common import DatedOutput
 from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
@@ -87,23 +88,44 @@ def test_trip_stream_restarts_without_loss_or_repeats(spark, scratch_dir):
     files = sorted(glob.glob(os.path.join(stage, "bike_trips_*.parquet")))
     for f in files[:3]:
         os.rename(f, os.path.join(landing, "bike_trips", os.path.basename(f)))
-    bike_stream.stream_daily_ride_counts(spark, landing, target, files_per_batch=1,
-                                         snapshot_every=2)
+    bike_stream.stream_daily_ride_counts(spark, landing, target, files_per_batch=1)
     for f in files[3:]:
         os.rename(f, os.path.join(landing, "bike_trips", os.path.basename(f)))
-    result = bike_stream.stream_daily_ride_counts(spark, landing, target, files_per_batch=1,
-                                                  snapshot_every=2)
+    result = bike_stream.stream_daily_ride_counts(spark, landing, target, files_per_batch=1)
     compare(result, duck_connection(tables), bike_sql.STREAM_DAILY_RIDE_COUNTS)
-    assert os.path.isdir(os.path.join(target, "output", "snapshots", "upto=4"))
 
 
-def test_funnel_stream_with_snapshots(spark, scratch_dir):
-    # Landed in file order, where steps arrive at most a few days late.
+def _trips(spark, *starts):
+    """Made-up trips that differ only in their start time."""
+    from tessera.sources.schemas import BIKE_TRIPS
+    start = [F.lit(s).cast("timestamp_ntz") for s in starts]
+    row = [F.lit(600).alias("trip_duration") if f.name == "trip_duration" else F.col("start_time") if f.name == "start_time"
+           else F.lit(None).cast(f.dataType).alias(f.name) for f in BIKE_TRIPS.fields]
+    return spark.range(1).select(F.explode(F.array(*start)).alias("start_time")).select(*row)
+
+
+def test_late_rows_count_and_repeats_and_replays_do_not(spark, scratch_dir):
+    from tessera.sources.schemas import BIKE_TRIPS
+    out = DatedOutput(spark, scratch_dir, BIKE_TRIPS, "start_time", bike_stream.daily_totals, bike_stream.DAILY_SCHEMA)
+    out.write(_trips(spark, "2016-06-01 08:00:00", "2016-06-01 09:00:00"), 0)
+    # Three months late, next to a repeat of an earlier batch's row.
+    late = _trips(spark, "2016-03-01 08:00:00", "2016-06-01 09:00:00")
+    out.write(late, 1)
+    want = [("2016-03-01", 1), ("2016-06-01", 2)]
+    rides = lambda: sorted((str(r["ride_date"]), r["rides"]) for r in out.read().collect())
+    assert rides() == want
+    # A stop while the totals were being written: one date is missing, and the batch is replayed.
+    os.rename(f"{scratch_dir}/totals/event_date=2016-03-01", f"{scratch_dir}/lost")
+    out.write(late, 1)
+    assert rides() == want
+
+
+def test_funnel_stream_over_several_batches(spark, scratch_dir):
     tables = os.path.join(data_root(), "sf0.01")
     landing = os.path.join(scratch_dir, "landing")
     _land_in_files(spark, tables, "funnel_steps", os.path.join(landing, "funnel_steps"), 5)
     result = funnel_stream.stream_funnel_progress(spark, landing, os.path.join(scratch_dir, "fp"),
-                                                  files_per_batch=1, snapshot_every=2)
+                                                  files_per_batch=1)
     compare(result, duck_connection(tables), funnel_sql.STREAM_FUNNEL_PROGRESS)
 
 
@@ -176,3 +198,21 @@ def test_warehouse_load_commits_nothing_when_a_key_check_fails(spark, scratch_di
     with pytest.raises(QualityGateError):
         bike.load_bike_warehouse(spark, tables, target)
     assert not os.path.exists(os.path.join(target, "commits"))
+    assert not glob.glob(os.path.join(target, "runs", "*"))
+
+
+def test_learner_export_keeps_spaces_around_names(spark, scratch_dir):
+    tables = os.path.join(data_root(), "sf0.01")
+    target = os.path.join(scratch_dir, "students")
+    loaded = students.load_students_incremental(spark, tables, target)
+    back = spark.read.option("header", True).option("escape", '"').csv(os.path.join(target, "clean_csv"))
+    names = sorted(r[0] for r in loaded.select("name").collect())
+    assert sorted(r[0] for r in back.select("name").collect()) == names
+    assert any(n != n.strip() for n in names)
+
+
+def test_rejected_ledger_records_are_stored(spark):
+    tables = os.path.join(data_root(), "sf0.01")
+    ledger.parse_ledger_job(spark, tables).count()
+    stored = spark.read.parquet(ledger.rejects_folder(spark, tables))
+    assert sorted(stored.collect()) == sorted(ledger.ledger_rejects_job(spark, tables).collect())
