@@ -8,7 +8,6 @@ common prefix share the work for that prefix. Words seen before are looked up.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 from collections.abc import Iterator
@@ -28,8 +27,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A space between two other characters always begins a word, so a text may be cut before it.
 CUT = regex.compile(r"(?<=\S)(?= \S)")
 PIECE_CHARS = 1 << 20
-REMEMBERED_WORDS = 300_000
-REMEMBERED_PAIRS = 250_000
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PAIRS = 150_000
 BATCH_BYTES = 2 << 20
 NEVER = 1 << 60
 
@@ -60,7 +59,7 @@ class Decoder:
 
 
 class Encoder(Decoder):
-    """Encodes with the same file; what it learns about words is kept for later texts."""
+    """Encodes with the same file, and remembers what it learns about words."""
 
     def __init__(self, content: str):
         super().__init__(content)
@@ -190,15 +189,11 @@ class Encoder(Decoder):
         return [b"".join(x) for x in out]
 
 
-@functools.lru_cache(maxsize=2)
-def _coder(kind: type[Decoder], content: str) -> Decoder:
-    return kind(content)
-
-
 def _apply(coder: type[Decoder], content: str, source: str, target: str, method: str, kind: pa.DataType):
     """Add to each batch the column ``target``, made from ``source``, some megabytes at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        change = getattr(_coder(coder, content), method)
+        # Made for each partition, so that an idle worker holds no words.
+        change = getattr(coder(content), method)
         for batch in batches:
             sizes = np.cumsum(pc.binary_length(batch.column(source)).to_numpy(zero_copy_only=False))
             begin = 0

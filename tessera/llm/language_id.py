@@ -28,7 +28,7 @@ _SPAN = T.StructType().add("start", "long").add("end", "long").add("lang", "stri
 RESULT_SCHEMA = T.StructType().add("lang_pred", "string").add("score", "double").add("spans", T.ArrayType(_SPAN))
 RESULT_COLUMNS = RESULT_SCHEMA.fieldNames()
 # Words whose scores are held at once, times the number of languages.
-MAX_SCORES = 8_000_000
+MAX_SCORES = 4_000_000
 BLOCK_CHARS = 1 << 20
 
 # Unicode blocks by script: first and last code point.

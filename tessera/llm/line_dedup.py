@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from tessera.llm.columns import bind, gram_starts
 from tessera.llm.tables import broadcast_if_small, read_text_table, staged
 
+SPACES = r"[\x20\x09-\x0D]+"
 RARITY_BUCKETS = 1 << 16
 MAX_BROADCAST_LINES = 2_000_000
 # Room for the lines of one document when a line's place in the corpus is one number.
 LINES_PER_DOCUMENT = 1 << 32
 
 
+def _hashes(words: Column, size: int) -> Column:
+    return F.transform(gram_starts(words, size), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
+
+
 def shingles(words: Column, size: int) -> Column:
     """Distinct hashes of the shingles of ``size`` words; of the whole sequence if it is shorter."""
-    each = F.transform(gram_starts(words, size), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
-    return F.when(F.size(words) >= size, F.array_distinct(each)).otherwise(F.array(F.xxhash64(words)))
+    return F.when(F.size(words) >= size, F.array_distinct(_hashes(words, size))).otherwise(F.array(F.xxhash64(words)))
 
 
 def _line_parts(size: int):
@@ -33,7 +37,7 @@ def _line_parts(size: int):
     def parts(words: Column) -> Column:
         return F.struct((F.size(words) > 0).alias("has_words"), shingles(words, size).alias("tokens"),
                         F.xxhash64(words).alias("h1"), F.xxhash64(F.lit(1), words).alias("h2"))
-    return lambda line: bind(F.array_remove(F.split(F.lower(line), r"[\x20\x09-\x0D]+"), ""), parts)
+    return lambda line: bind(F.array_remove(F.split(F.lower(line), SPACES), ""), parts)
 
 
 def _lines(docs: DataFrame, size: int) -> DataFrame:
@@ -47,10 +51,11 @@ def _bucket(token: Column) -> Column:
     return F.pmod(token, F.lit(RARITY_BUCKETS)).cast("int")
 
 
-def _rarity(lines: DataFrame) -> Column:
+def _rarity(docs: DataFrame, size: int) -> Column:
     """A table of fixed size with one byte for each bucket of hashes: the logarithm of how
-    often they occur in all lines, so rare shingles come before frequent ones."""
-    counts = lines.select(F.explode("tokens").alias("t")).groupBy(_bucket(F.col("t")).alias("b")).count().collect()
+    often they occur in all texts, so rare shingles come before frequent ones."""
+    tokens = bind(F.split(F.lower("text"), SPACES), lambda words: _hashes(words, size))
+    counts = docs.select(F.explode(tokens).alias("t")).groupBy(_bucket(F.col("t")).alias("b")).count().collect()
     table = np.zeros(RARITY_BUCKETS, np.uint8)
     for row in counts:
         table[row["b"]] = min(127, int(3 * np.log2(1 + row["count"])))
@@ -60,7 +65,7 @@ def _rarity(lines: DataFrame) -> Column:
 def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Find the lines (id, pos) that are similar to an earlier line, in the order of ids and
     lines. ``docs`` has a whole number ``id`` and a ``text``."""
-    classes = _rarity(_lines(docs, words))
+    classes = _rarity(docs, words)
     # The rarity class takes the place of a hash's first byte, so that plain numbers sort by it.
     ordered = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(
         F.ascii(F.substring(classes, _bucket(t) + 1, 1).cast("string")).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(t, 8))))
