@@ -99,9 +99,7 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(1_000_000.0)
 
 
-# English month names, January first, and weekday names, Monday first.
-MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
-               "August", "September", "October", "November", "December"]
+# English weekday names, Monday first.
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 

@@ -88,13 +88,6 @@ def duplicate_count(df: DataFrame) -> DataFrame:
         "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
 
 
-def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:
-    """Frequencies of the non-null values of ``col``, largest first."""
-    return (df.filter(F.col(col).isNotNull()).groupBy(col)
-            .agg(F.count(F.lit(1)).alias(count_name))
-            .orderBy(F.col(count_name).desc(), F.col(col).asc()))
-
-
 def histogram(df: DataFrame, cols: list[str], bins: int = 10, label: str = "column") -> DataFrame:
     """Equal-width bin counts per column over its non-null values, empty bins included.
 

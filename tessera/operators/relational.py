@@ -36,21 +36,6 @@ def natural_left_join(*dfs: DataFrame) -> DataFrame:
     return reduce(step, dfs)
 
 
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """Stack tables by column name (missing columns null), then drop exact repeats."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-    return stacked.distinct()
-
-
-def missing_keys(child: DataFrame, parent: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct child keys absent from the parent (EXCEPT DISTINCT)."""
-    return child.select(*keys).subtract(parent.select(*keys))
-
-
-class UnknownCode(ValueError):
-    """A code has no entry in the lookup."""
-
-
 def lookup_labels(df: DataFrame, col: str, mapping: dict, out: str, strict: bool = False
                   ) -> DataFrame:
     """Replace codes by labels from a driver-side dict, shipped as a map literal.
@@ -74,17 +59,3 @@ def drop_sparse_columns(df: DataFrame, max_missing_pct: float = 60.0) -> DataFra
     sparse = [r["column_name"] for r in null_profile(df).collect()
               if r["missing_pct"] is not None and r["missing_pct"] > max_missing_pct]
     return df.drop(*sparse)
-
-
-def tail_rows(df: DataFrame, n: int, order_cols: list[str]) -> DataFrame:
-    """The last ``n`` rows ascending by ``order_cols`` (nulls first), in that order."""
-    last = df.orderBy(*[F.col(c).desc_nulls_last() for c in order_cols]).limit(n)
-    return last.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-
-
-def partition_totals(df: DataFrame, col: str, partitions: int) -> DataFrame:
-    """Per-partition sums after spreading ``df`` over ``partitions`` partitions; their
-    total does not depend on the partition count."""
-    return (df.repartition(partitions)
-            .groupBy(F.spark_partition_id().alias("partition"))
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum(col).alias("total")))

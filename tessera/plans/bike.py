@@ -32,6 +32,7 @@ from tessera.operators.profiling import (approx_quantiles, describe_numeric, dup
                                          exact_quantiles, null_profile)
 from tessera.operators.quality import (QualityGateError, check_foreign_key, check_foreign_keys, check_primary_key,
                                        enforce, union_checks)
+from tessera.operators.relational import lookup_labels
 from tessera.session import delete_own_folder, folder_key, job_folder, new_run_id
 from tessera.sources.schemas import BIKE_TRIPS, WEATHER_DAILY
 from tessera.sources.tables import read_table
@@ -390,6 +391,52 @@ def station_rebalancing_need(clean: DataFrame) -> DataFrame:
     return out.withColumn("bikes_needed", F.greatest(-F.col("lowest_balance"), F.lit(0)).cast("long"))
 
 
+def station_routes(clean: DataFrame, stations: DataFrame) -> DataFrame:
+    """Rides, mean minutes of valid rides and share of departures for every pair of stations.
+
+    Trips are counted per pair first, so the busiest station is a few rows when its departures
+    are added up and names are joined.
+    """
+    minutes = F.when(F.col("valid_duration"), F.col("trip_duration") / 60.0)
+    pairs = clean.groupBy("start_station_id", "end_station_id").agg(
+        F.count(F.lit(1)).alias("rides"), F.avg(minutes).alias("mean_minutes"))
+    departures = F.sum("rides").over(Window.partitionBy("start_station_id"))
+    names = stations.select("id", "station_name")
+    start = names.toDF("start_station_id", "start_station")
+    end = names.toDF("end_station_id", "end_station")
+    return (pairs.withColumn("share_of_departures", F.col("rides") / departures)
+            .join(start, "start_station_id", "left").join(end, "end_station_id", "left")
+            .select("start_station_id", "end_station_id", "start_station", "end_station", "rides", "mean_minutes",
+                    "share_of_departures"))
+
+
+def bike_relocations(clean: DataFrame) -> DataFrame:
+    """Bikes moved without a ride: trips that start elsewhere than the bike's last trip ended."""
+    trips = Window.partitionBy("bike_id").orderBy("id")
+    return (clean.select("id", "bike_id", F.lag("end_station_id").over(trips).alias("from_station_id"),
+                         F.lag("stop_time").over(trips).alias("left_at"), F.col("start_station_id").alias("to_station_id"),
+                         F.col("start_time").alias("found_at"))
+            .filter(F.col("from_station_id") != F.col("to_station_id")))
+
+
+# What the gender codes of trips stand for.
+GENDERS = {0: "unknown", 1: "male", 2: "female"}
+
+
+def ride_extract(star: BikeStar) -> DataFrame:
+    """One wide row per ride: calendar, station names, rider attributes and the day's weather."""
+    demo = star.trip_demo.select(F.col("id").alias("trip_demo"), "user_type", "age", "gender")
+    demo = lookup_labels(demo, "gender", GENDERS, "_label").drop("gender").withColumnRenamed("_label", "gender")
+    names = star.stations.select("id", "station_name")
+    weather = star.weather.select("date_key", "avg_temp", "precipitation", "rain", "snow")
+    day = F.to_date("start_time")
+    return (star.rides.join(F.broadcast(demo), "trip_demo", "left").join(names.toDF("start_station_id", "start_station"), "start_station_id", "left")
+            .join(names.toDF("end_station_id", "end_station"), "end_station_id", "left").join(weather, "date_key", "left")
+            .select("id", day.alias("ride_date"), month_name(day).alias("month_name"), day_name(day).alias("day_name"),
+                    is_weekend(day).alias("weekend"), "start_time", "trip_minutes", "valid_duration", "bike_id", "start_station",
+                    "end_station", "user_type", "gender", "age", "avg_temp", "precipitation", "rain", "snow"))
+
+
 def station_hourly_utilisation(clean: DataFrame) -> DataFrame:
     """Per start station and hour of day: departures, the days with a departure in that
     hour, and mean departures per such day, to size docks by time of day.
@@ -766,3 +813,15 @@ def load_bike_warehouse_job(spark, tables_dir):
     return load_bike_warehouse(spark, tables_dir, job_folder(spark, "bike_warehouse",
                                                              folder_key(tables_dir)))
 
+
+def station_routes_job(spark, tables_dir):
+    clean = clean_trip_rows(_trips(spark, tables_dir))
+    return station_routes(clean, build_stations(clean))
+
+
+def bike_relocations_job(spark, tables_dir):
+    return bike_relocations(clean_trips(_trips(spark, tables_dir)))
+
+
+def ride_extract_job(spark, tables_dir):
+    return ride_extract(star_from_tables(spark, tables_dir, with_ids=True))

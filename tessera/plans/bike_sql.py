@@ -318,16 +318,16 @@ WEATHER_NULL_PROFILE = _profile_rows("weather_daily", [
 
 STATION_REBALANCING_NEED = f"""WITH {CLEAN_TRIPS_CTE},
 moves AS (
-  SELECT start_station_id AS station_id, start_time AS at, 1 AS dep, 0 AS arr FROM clean_trips
+  SELECT start_station_id AS station_id, start_time AS moved_at, 1 AS dep, 0 AS arr FROM clean_trips
   UNION ALL
   SELECT end_station_id, stop_time, 0, 1 FROM clean_trips
 ),
 running AS (
-  SELECT *, sum(arr - dep) OVER (PARTITION BY station_id ORDER BY at
+  SELECT *, sum(arr - dep) OVER (PARTITION BY station_id ORDER BY moved_at
                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
   FROM moves
 )
-SELECT station_id, CAST(count(DISTINCT CAST(at AS DATE)) AS BIGINT) AS days, CAST(sum(dep) AS BIGINT) AS departures,
+SELECT station_id, CAST(count(DISTINCT CAST(moved_at AS DATE)) AS BIGINT) AS days, CAST(sum(dep) AS BIGINT) AS departures,
        CAST(sum(arr) AS BIGINT) AS arrivals, CAST(sum(arr - dep) AS BIGINT) AS net_flow,
        CAST(min(balance) AS BIGINT) AS lowest_balance, CAST(max(balance) AS BIGINT) AS highest_balance,
        CAST(greatest(-min(balance), 0) AS BIGINT) AS bikes_needed
@@ -349,3 +349,31 @@ per_day AS (
 SELECT station_id, hour, CAST(sum(n) AS BIGINT) AS departures, CAST(count(*) AS BIGINT) AS days,
        sum(n)::DOUBLE / count(*) AS mean_departures
 FROM per_day GROUP BY station_id, hour"""
+
+STATION_ROUTES = f"""WITH {CLEAN_TRIPS_CTE}, {STATIONS_CTE},
+pairs AS (
+  SELECT start_station_id, end_station_id, count(*) AS rides,
+         avg(CASE WHEN valid_duration THEN trip_duration / 60.0 END) AS mean_minutes
+  FROM clean_trips GROUP BY start_station_id, end_station_id
+)
+SELECT start_station_id, end_station_id, a.station_name AS start_station, b.station_name AS end_station,
+       CAST(rides AS BIGINT) AS rides, mean_minutes,
+       CAST(rides AS DOUBLE) / sum(rides) OVER (PARTITION BY start_station_id) AS share_of_departures
+FROM pairs LEFT JOIN stations a ON a.id = start_station_id LEFT JOIN stations b ON b.id = end_station_id"""
+
+BIKE_RELOCATIONS = f"""WITH {CLEAN_TRIPS_CTE},
+trips AS (
+  SELECT id, bike_id, lag(end_station_id) OVER w AS from_station_id, lag(stop_time) OVER w AS left_at,
+         start_station_id AS to_station_id, start_time AS found_at
+  FROM clean_trips WINDOW w AS (PARTITION BY bike_id ORDER BY id)
+)
+SELECT * FROM trips WHERE from_station_id <> to_station_id"""
+
+RIDE_EXTRACT = f"""WITH {STAR_CTES}
+SELECT r.id, CAST(r.start_time AS DATE) AS ride_date, monthname(r.start_time) AS month_name, dayname(r.start_time) AS day_name,
+       isodow(r.start_time) >= 6 AS weekend, r.start_time, r.trip_minutes, r.valid_duration, r.bike_id,
+       a.station_name AS start_station, b.station_name AS end_station, d.user_type,
+       CASE d.gender WHEN 0 THEN 'unknown' WHEN 1 THEN 'male' WHEN 2 THEN 'female' END AS gender, d.age,
+       w.avg_temp, w.precipitation, w.rain, w.snow
+FROM rides r LEFT JOIN stations a ON a.id = r.start_station_id LEFT JOIN stations b ON b.id = r.end_station_id
+LEFT JOIN trip_demo d ON d.id = r.trip_demo LEFT JOIN weather w ON w.date_key = r.date_key"""

@@ -97,3 +97,21 @@ def export_internal_links_job(spark, tables_dir):
 
 def top_search_landing_pages_job(spark, tables_dir):
     return top_search_landing_pages(_clicks(spark, tables_dir))
+
+
+def clicks_language_mix(clicks: DataFrame) -> DataFrame:
+    """For each page, most-clicked first, the share of its clicks from each language edition.
+
+    Clicks are summed per page and language first; the pages' totals come from those sums, so
+    a page with very many edges is a few rows by then.
+    """
+    per_language = clicks.groupBy("resource", "language_code").agg(F.sum("click_count").alias("clicks"))
+    page = Window.partitionBy("resource")
+    return (per_language.withColumn("page_clicks", F.sum("clicks").over(page))
+            .withColumn("share", F.try_divide(F.col("clicks").cast("double"), F.col("page_clicks")))
+            .orderBy(F.col("page_clicks").desc(), "resource", F.col("clicks").desc(), "language_code")
+            .select("resource", "language_code", "clicks", "page_clicks", "share"))
+
+
+def clicks_language_mix_job(spark, tables_dir):
+    return clicks_language_mix(read_table(spark, tables_dir, "clickstream"))

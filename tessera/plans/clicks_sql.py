@@ -19,3 +19,9 @@ TOP_SEARCH_LANDING_PAGES = """SELECT language_code, CAST(rank AS INTEGER) AS ran
          row_number() OVER (PARTITION BY language_code ORDER BY sum(click_count) DESC, resource) AS rank
   FROM clickstream WHERE referrer = 'other-search' GROUP BY language_code, resource)
 WHERE rank <= 10"""
+
+CLICKS_LANGUAGE_MIX = """WITH per AS (
+  SELECT resource, language_code, CAST(sum(click_count) AS BIGINT) AS clicks FROM clickstream GROUP BY resource, language_code
+), pages AS (SELECT resource, CAST(sum(click_count) AS BIGINT) AS page_clicks FROM clickstream GROUP BY resource)
+SELECT resource, language_code, clicks, page_clicks, CAST(clicks AS DOUBLE) / nullif(page_clicks, 0) AS share
+FROM per JOIN pages USING (resource) ORDER BY page_clicks DESC, resource, clicks DESC, language_code"""

@@ -108,3 +108,22 @@ def domains_per_tld_job(spark, tables_dir):
 
 def subdomains_per_tld_job(spark, tables_dir):
     return subdomains_per_tld(split_domain_lines(_lines(spark, tables_dir))[0])
+
+
+def store_domain_directory(spark: SparkSession, domains: DataFrame, target: str) -> DataFrame:
+    """Total sites and subdomains of every domain under its top-level domain, stored in order of
+    its key (replacing earlier output), so that looking up one domain reads little."""
+    directory = domains.groupBy("top_level_domain", "domain").agg(
+        F.count_distinct("site_id").alias("sites"), F.sum("num_subdomains").alias("subdomains"))
+    directory.sort("top_level_domain", "domain").write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def look_up_domain(directory: DataFrame, domain: str, top_level_domain: str) -> DataFrame:
+    """The directory's row for one domain, in any case; none if the crawl lacks it."""
+    return directory.filter((F.col("top_level_domain") == top_level_domain.lower()) & (F.col("domain") == domain.lower()))
+
+
+def domain_directory_job(spark, tables_dir):
+    domains, _ = split_domain_lines(_lines(spark, tables_dir))
+    return store_domain_directory(spark, domains, job_folder(spark, "domain_directory", folder_key(tables_dir)))

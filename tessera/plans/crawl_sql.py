@@ -34,3 +34,8 @@ SELECT line FROM fields
 WHERE NOT coalesce(len(f) = 4 AND regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[4], '[0-9]+')
     AND f[2] <> '' AND f[3] <> '' AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
     AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL, false)"""
+
+DOMAIN_DIRECTORY = f"""WITH {DOMAINS_CTE}
+SELECT top_level_domain, domain, CAST(count(DISTINCT site_id) AS BIGINT) AS sites,
+       CAST(sum(num_subdomains) AS BIGINT) AS subdomains
+FROM domains GROUP BY top_level_domain, domain"""

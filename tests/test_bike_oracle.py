@@ -11,6 +11,9 @@ from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 CASES = {
+    "station_routes": (bike.station_routes_job, bike_sql.STATION_ROUTES),
+    "bike_relocations": (bike.bike_relocations_job, bike_sql.BIKE_RELOCATIONS),
+    "ride_extract": (bike.ride_extract_job, bike_sql.RIDE_EXTRACT),
     "station_hourly_utilisation": (bike.station_hourly_utilisation_job,
                                    bike_sql.STATION_HOURLY_UTILISATION),
     "trip_duration_by_weather": (bike.trip_duration_by_weather_job, bike_sql.TRIP_DURATION_BY_WEATHER),

@@ -12,6 +12,8 @@ from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 CASES = {
+    "clicks_language_mix": (clicks.clicks_language_mix_job, clicks_sql.CLICKS_LANGUAGE_MIX),
+    "domain_directory": (crawl.domain_directory_job, crawl_sql.DOMAIN_DIRECTORY),
     "survey_pay_by_role_and_country": (survey.survey_pay_by_role_and_country_job,
                                        survey_sql.SURVEY_PAY_BY_ROLE_AND_COUNTRY),
     "domain_line_rejects": (crawl.domain_line_rejects_job, crawl_sql.DOMAIN_LINE_REJECTS),
@@ -35,7 +37,7 @@ CASES = {
     "table_schema_report": (catalog.table_schema_report_job, catalog_sql.TABLE_SCHEMA_REPORT),
 }
 
-ORDERED = {"domains_per_tld", "subdomains_per_tld", "top_referrers"}
+ORDERED = {"clicks_language_mix", "domains_per_tld", "subdomains_per_tld", "top_referrers"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -44,3 +46,10 @@ def test_matches_reference_sql(spark, name, folder):
     tables = os.path.join(data_root(), folder)
     job, sql = CASES[name]
     compare(job(spark, tables), duck_connection(tables), sql, ordered=name in ORDERED)
+
+
+def test_one_domain_is_looked_up_in_any_case(spark):
+    directory = crawl.domain_directory_job(spark, os.path.join(data_root(), "sf0.01"))
+    row = directory.orderBy("domain").first()
+    assert crawl.look_up_domain(directory, row["domain"].upper(), row["top_level_domain"].title()).collect() == [row]
+    assert crawl.look_up_domain(directory, "no-such-domain", "gov").count() == 0

@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import (ColumnNameCollision, drop_sparse_columns, lookup_labels,
-                                          missing_keys, natural_left_join, normalize_column_names,
-                                          partition_totals, tail_rows, union_distinct)
+                                          natural_left_join, normalize_column_names)
 from tessera.plans import census, crawl
 from tests.conftest import data_root
 
@@ -31,15 +30,6 @@ def test_natural_left_join_multiplies_repeats(spark):
     assert len(out) == 3
 
 
-def test_union_distinct_and_missing_keys(spark):
-    a = spark.createDataFrame([(1, "x"), (1, "x")], "k int, v string")
-    b = spark.createDataFrame([(2,)], "k int")
-    assert sorted(union_distinct(a, b).collect()) == sorted([(1, "x"), (2, None)])
-    child = spark.createDataFrame([(1,), (3,), (3,), (None,)], "k int")
-    assert sorted(missing_keys(child, b.union(spark.createDataFrame([(1,)], "k int")), ["k"])
-                  .collect(), key=repr) == sorted([(3,), (None,)], key=repr)
-
-
 def test_lookup_labels_strict(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "g int")
     out = lookup_labels(df, "g", {1: "male", 2: "female"}, "label", strict=True).collect()
@@ -54,17 +44,6 @@ def test_drop_sparse_columns(spark):
     assert drop_sparse_columns(df, 60.0).columns == ["a", "c"]
 
 
-def test_tail_rows(spark):
-    df = spark.range(10).withColumn("k", F.col("id") % 4)
-    assert [r["id"] for r in tail_rows(df, 3, ["id"]).collect()] == [7, 8, 9]
-
-
-def test_totals_do_not_depend_on_partition_count(spark):
-    df = spark.range(1000).withColumn("x", F.col("id") * 3)
-    totals = {n: sum(r["total"] for r in partition_totals(df, "x", n).collect()) for n in (1, 2, 3, 4)}
-    assert len(set(totals.values())) == 1
-
-
 def test_census_shards_read_as_one_table(spark, scratch_dir):
     tables = os.path.join(data_root(), "odd")
     rows = spark.read.parquet(os.path.join(tables, "census_rows.parquet")).toPandas()
