@@ -15,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder so every executor sees the same files. It is never chosen here: the
     cluster (or a test) sets it.
     """
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return folder.rstrip("/")
