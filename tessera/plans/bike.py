@@ -164,8 +164,12 @@ def station_observations(trips: DataFrame) -> DataFrame:
 
 def build_stations(clean: DataFrame) -> DataFrame:
     """Station dimension, one row per id: the latest observation wins; among
-    observations at that time the greatest name (then position) wins."""
-    obs = station_observations(clean).filter(F.col("id").isNotNull())
+    observations at that time the greatest name (then position) wins.
+
+    A station's few names and positions are reduced to their latest times first, which needs
+    no sort of the observations."""
+    obs = (station_observations(clean).filter(F.col("id").isNotNull())
+           .groupBy("id", "station_name", "latitude", "longitude").agg(F.max("seen_at").alias("seen_at")))
     latest = obs.groupBy("id").agg(F.max_by(
         F.struct("station_name", "latitude", "longitude"),
         F.struct("seen_at", "station_name", "latitude", "longitude")).alias("s"))
