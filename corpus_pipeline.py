@@ -56,7 +56,9 @@ def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokens of each document, their number, and the text that they decode to. The vocabulary
     is byte_bpe_50k.json in the folder TOKENIZER_DIR."""
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return (bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    # Written in between, so that encoders and decoders don't share an executor's memory.
+    encoded = staged(bpe.encode(docs, vocabulary), "encoded")
+    return (bpe.decode(encoded, vocabulary)
             .withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long")))
 
 

@@ -28,8 +28,10 @@ _SPAN = T.StructType().add("start", "long").add("end", "long").add("lang", "stri
 RESULT_SCHEMA = T.StructType().add("lang_pred", "string").add("score", "double").add("spans", T.ArrayType(_SPAN))
 RESULT_COLUMNS = RESULT_SCHEMA.fieldNames()
 # Words whose scores are held at once, times the number of languages.
-MAX_SCORES = 4_000_000
-BLOCK_CHARS = 1 << 20
+MAX_SCORES = 2_000_000
+BLOCK_CHARS = 1 << 18
+# Rows of a batch that are Python strings at the same time.
+TEXTS_AT_ONCE = 500
 
 # Unicode blocks by script: first and last code point.
 SCRIPT_RANGES = {
@@ -218,7 +220,7 @@ def _label(model: dict, penalty: float):
                         pa.ListArray.from_arrays(pa.array(offsets), spans))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
             texts, rest = batch.column("_text").to_pylist(), batch.drop_columns(["_text"])
             if not languages:
                 n = len(texts)
