@@ -101,14 +101,16 @@ def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         return (pairs.join(own, "at").join(other, "earlier")
                 .filter(both >= (F.size("_a") + F.size("_b") - both) * F.lit(similarity) - 1e-9).select("at").distinct())
 
-    # The first line of each posting list settles most of a large group of similar lines.
-    heads = posts.groupBy("t").agg(F.min("at").alias("earlier"))
-    found = staged(similar(posts.join(heads, "t").filter("at > earlier").select("at", "earlier")), "similar_to_first")
-    left = posts.join(found, "at", "left_anti")
-    before = posts.select("t", F.col("at").alias("earlier"), F.col("n").alias("m"), F.col("k").alias("j"))
+    # At the first token that two similar lines share, enough others must follow in both.
     enough = F.least(F.col("n") - F.col("k"), F.col("m") - F.col("j")) >= (
         (F.col("n") + F.col("m")) * F.lit(similarity / (1 + similarity)) - 1e-9)
-    more = similar(left.join(before, "t").filter((F.col("at") > F.col("earlier")) & enough).select("at", "earlier"))
+    other = (F.col("at").alias("earlier"), F.col("n").alias("m"), F.col("k").alias("j"))
+    # The first line of each posting list settles most of a large group of similar lines.
+    heads = posts.groupBy("t").agg(F.min(F.struct(*other)).alias("head")).select("t", "head.*")
+    found = staged(similar(posts.join(heads, "t").filter((F.col("at") > F.col("earlier")) & enough).select("at", "earlier")),
+                   "similar_to_first")
+    left = posts.join(found, "at", "left_anti")
+    more = similar(left.join(posts.select("t", *other), "t").filter((F.col("at") > F.col("earlier")) & enough).select("at", "earlier"))
     near = found.union(more).select(
         F.floor(F.col("at") / F.lit(LINES_PER_DOCUMENT)).alias("id"), F.pmod("at", F.lit(LINES_PER_DOCUMENT)).alias("pos"))
     return equal.union(near.select(F.col("id").cast("long"), F.col("pos").cast("int")))
