@@ -32,14 +32,15 @@ def grams(words: Column, size: int) -> Column:
 
 
 def _item_grams(items: DataFrame, window: int, shingle: int) -> DataFrame:
-    """One row per shingle of an item: item, q (its position), gram, and the item's number of
-    words ``m``. An item with fewer words than a shingle is a shingle of its own."""
-    words = items.select("item", words_of(F.col("text")).alias("words"))
+    """One row per shingle of an item: item, t (which of the texts under that id), q (its
+    position), gram, and the text's number of words ``m``. A text with fewer words than a
+    shingle is a shingle of its own."""
+    words = items.select("item", F.xxhash64("text").alias("t"), words_of(F.col("text")).alias("words"))
     words = staged(words.withColumn("m", F.size("words")).filter("m > 0"), "items")
     parts = []
     for size in range(1, shingle + 1):
         own = F.col("m") == size if size < shingle else F.col("m") >= size
-        parts.append(words.filter(own).select("item", "m", F.posexplode(grams(F.col("words"), size)).alias("q", "gram")))
+        parts.append(words.filter(own).select("item", "t", "m", F.posexplode(grams(F.col("words"), size)).alias("q", "gram")))
     return staged(reduce(DataFrame.union, parts).withColumn("window", F.least("m", F.lit(window)))
                   .withColumn("size", F.least("m", F.lit(shingle))).distinct(), "item_shingles")
 
@@ -74,25 +75,26 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     # The necessary prefix of a window of shingles that must all occur: the rarest of them.
     rarity = hits.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
     windows = known.join(rarity, "gram").select(
-        "item", "m", "window", "size", "q", "gram", "n",
+        "item", "t", "m", "window", "size", "q", "gram", "n",
         F.explode(F.sequence(F.greatest(F.lit(0), F.col("q") + F.col("size") - F.col("window")),
                              F.least(F.col("q"), F.col("m") - F.col("window")))).alias("start"))
     needed = F.col("window") - F.col("size") + 1
-    rarest = (windows.groupBy("item", "m", "start", "window", "size")
+    rarest = (windows.groupBy("item", "t", "start", "window", "size")
               .agg(F.min(F.struct("n", "gram", "q")).alias("r"), F.count_distinct("q").alias("present"))
-              .filter(F.col("present") == needed).select("item", "r.gram", "r.q", (F.col("r.q") - F.col("start")).alias("before"))
-              .groupBy("item", "gram", "q").agg(F.min("before").alias("before")))
+              .filter(F.col("present") == needed).select("item", "t", "r.gram", "r.q", (F.col("r.q") - F.col("start")).alias("before"))
+              .groupBy("item", "t", "gram", "q").agg(F.min("before").alias("before")))
     rarest = broadcast_if_small(staged(rarest, "rarest_shingles"), MAX_BROADCAST_SHINGLES)
     diagonal = (F.col("p") - F.col("q")).alias("d")
-    candidates = hits.join(rarest, "gram").filter("p >= before").select("id", "h", "item", diagonal).distinct()
+    candidates = hits.join(rarest, "gram").filter("p >= before").select("id", "h", "item", "t", diagonal).distinct()
 
-    # A window occurs where its shingles follow each other in the document as in the item.
+    # A window occurs where its shingles follow each other in the document as in the item. Each
+    # position counts once, also if the document stands in several rows.
     followed = (hits.join(broadcast_if_small(known, MAX_BROADCAST_SHINGLES), "gram")
-                .select("id", "h", "item", diagonal, "p", "size", needed.alias("needed")))
-    same = [followed[c].eqNullSafe(candidates[c]) for c in ("id", "h", "item", "d")]
-    followed = followed.join(candidates, same, "left_semi")
-    run = F.col("p") - F.row_number().over(Window.partitionBy("id", "h", "item", "d").orderBy("p"))
-    spans = (followed.withColumn("run", run).groupBy("id", "h", "item", "d", "run", "size", "needed")
+                .select("id", "h", "item", "t", diagonal, "p", "size", needed.alias("needed")))
+    same = [followed[c].eqNullSafe(candidates[c]) for c in ("id", "h", "item", "t", "d")]
+    followed = followed.join(candidates, same, "left_semi").distinct()
+    run = F.col("p") - F.row_number().over(Window.partitionBy("id", "h", "item", "t", "d").orderBy("p"))
+    spans = (followed.withColumn("run", run).groupBy("id", "h", "item", "t", "d", "run", "size", "needed")
              .agg(F.min("p").alias("first"), (F.max("p") + F.col("size")).alias("last"), F.count(F.lit(1)).alias("n"))
              .filter("n >= needed"))
     earlier = Window.partitionBy("id", "h").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)

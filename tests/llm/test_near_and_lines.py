@@ -88,6 +88,12 @@ def test_benchmark_words_match_brute_force(spark):
     items += [(3, "w7 w8"), (98, None), (99, "...")]
     docs = [(i, " ".join(rng.choices(few, k=60))) for i in range(8)]
     docs += [(20, "W1, " + items[6][1].upper() + "! end"), (21, items[7][1][: len(items[7][1]) // 2]), (22, None), (23, ""), (23, "w7-w8"), (24, "é W7 w8É")]
+    # A contaminated row that stands twice, and ids with several texts: one goes on after the other's
+    # end, one is as long and shares five words, so that a document can mix both without a window.
+    docs += [(30, items[6][1])] * 2 + [(31, items[4][1] + " w1")] * 3
+    words, others = items[6][1].split(), rng.choices(VOCABULARY, k=30)
+    items += [(4, items[4][1] + " w1 w2"), (6, " ".join(others[:10] + words[10:15] + others[15:]))]
+    docs += [(32, " ".join(words[5:15] + others[15:20])), (33, " ".join(others[15:]))]
     windows = {}
     for k, text in items:
         words = (text or "").strip(".").split()
