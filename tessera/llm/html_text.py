@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -107,27 +106,33 @@ def _key(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def _count_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (host, place, content, n): how often each place of a host holds each text."""
+def _page_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (host, page, place, content): a digest of each page's blocks, and those of the place
+    and text of every block. Equal pages of a batch give one row."""
     for batch in batches:
-        counts: Counter = Counter()
+        distinct = {}
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            counts.update((host, _key(place), _key(text)) for place, text in blocks(page or ""))
-        host, place, content = zip(*counts) if counts else ((), (), ())
-        yield pa.record_batch([pa.array(host, pa.string()), pa.array(place, pa.int64()), pa.array(content, pa.int64()),
-                               pa.array(counts.values(), pa.int64())], names=["host", "place", "content", "n"])
+            keys = [(_key(place), _key(text)) for place, text in blocks(page or "")]
+            distinct[host, _key(str(keys))] = keys
+        yield pa.record_batch([pa.array([host for host, _ in distinct], pa.string()), pa.array([page for _, page in distinct], pa.int64()),
+                               *[pa.array([[k[i] for k in keys] for keys in distinct.values()], pa.list_(pa.int64())) for i in (0, 1)]],
+                              names=["host", "page", "place", "content"])
 
 
 def unimportant_places(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Per host, the places of its style tree whose content hardly varies: host and places.
 
     The importance of a place is the entropy of its contents over the host's pages, 1 if all
-    differ and 0 if all are equal. Hosts with fewer than ``least_pages`` pages are left alone.
+    differ and 0 if all are equal. Pages with the same blocks count as one, as copies of an
+    article don't make it a template. Hosts with fewer than ``least_pages`` different pages are
+    left alone.
     """
-    contents = pages.select("host", "html").mapInArrow(_count_contents, "host string, place long, content long, n long")
-    contents = contents.groupBy("host", "place", "content").agg(F.sum("n").alias("n"))
+    distinct = pages.select("host", "html").mapInArrow(_page_contents, "host string, page long, place array<long>, content array<long>")
+    distinct = staged(distinct.dropDuplicates(["host", "page"]), "distinct_pages")
+    contents = (distinct.select("host", F.inline(F.arrays_zip("place", "content")))
+                .groupBy("host", "place", "content").agg(F.count(F.lit(1)).alias("n")))
     places = contents.groupBy("host", "place").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= least_pages)
+    sizes = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= least_pages)
     importance = (F.log("n") - F.col("nlogn") / F.col("n")) / F.log("pages")
     return (places.join(sizes, "host").filter((F.col("n") >= least_pages) & (importance < least_importance))
             .groupBy("host").agg(F.collect_set("place").alias("places")))
@@ -153,10 +158,10 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Returns one row per input row: the id and url columns and ``text``, the blocks of the
     article in page order, joined by single spaces. A null or empty page gives an empty text.
-    Pages whose url is null or has no host share one tree. Repeated rows are pages like any
-    other, and other columns are ignored.
+    Pages whose url is null or has no host share one tree. Repeated rows get equal texts and
+    count once in the tree. Other columns are ignored.
 
-    A host's tree is counted in each task before it is merged, so a host with very many pages
+    A host's tree is counted in many tasks before it is merged, so a host with very many pages
     is no burden. Its few unimportant places are then joined to the pages, which stay where
     they are while the table of hosts is small.
     """

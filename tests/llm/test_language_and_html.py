@@ -48,6 +48,17 @@ def test_main_text_of_made_up_pages(spark):
     assert (got[50], got[51], got[52], got[53]) == ("", "", "plain a < b text", "open end")
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    # Made-up pages: a host with one page only, and one that is mostly copies of a page.
+    page = "<nav>Menu</nav><p>Our slogan</p><article><h1>Title {0}</h1><p>Text {0}</p></article>"
+    rows = [("http://one.example.org", page.replace("{0}", "x"))] * 300
+    rows += [("http://most.example.org", page.replace("{0}", str(max(0, i - 899)))) for i in range(1000)]
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string").repartition(8)
+    got = {r["page_id"]: r["text"] for r in main_text(df).collect()}
+    assert {got[i] for i in range(300)} == {"Our slogan Title x Text x"}
+    assert [got[300 + i] for i in range(1000)] == [f"Title {max(0, i - 899)} Text {max(0, i - 899)}" for i in range(1000)]
+
+
 @pytest.mark.parametrize("tables", ["odd"])
 def test_pipeline_keeps_clean_documents(spark, tables):
     import corpus_pipeline
