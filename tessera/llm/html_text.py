@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,16 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track"}
 NOISE_TAGS = {"nav", "menu", "aside", "footer", "form", "dialog", "head", "button"}
+# Whole names: "has-sidebar" and "no-banner" say something about the rest of the page.
 NOISE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disclaimer footer menu modal nav navbar navigation newsletter notice popup promo related share sharing "
-                  "sidebar social sponsor sponsored subscribe widget".split())
+                  "sidebar social sponsor sponsored subscribe widget "
+                  "ad-banner ad-container ad-slot ad-unit ad-wrapper banner-ad google-ad comment-form comment-list comment-section "
+                  "comments-area comments-section cookie-banner cookie-bar cookie-consent cookie-notice footer-menu footer-nav "
+                  "footer-widgets page-footer site-footer site-header main-menu main-nav main-navigation nav-bar nav-links nav-menu "
+                  "post-navigation site-nav site-navigation top-nav newsletter-signup related-articles related-links related-posts "
+                  "share-buttons share-links social-icons social-links social-share left-sidebar right-sidebar sidebar-left "
+                  "sidebar-right widget-area".split())
 CONTENT_TAGS = {"html", "body", "main", "article"}
 
 LEAST_IMPORTANCE = 0.2
@@ -45,33 +53,59 @@ MAX_BROADCAST_HOSTS = 100_000
 OUT_CHARS = 4 << 20
 
 
-def _is_noise(tag: str, attributes: str, path: list[tuple[str, str, bool]]) -> bool:
-    """Whether an element's tag or names say that it is no part of an article."""
+@dataclass(slots=True)
+class _Element:
+    """An open element: its tag, its tag and names as part of a place, and whether it is no part of an article."""
+    tag: str
+    place: str
+    noise: bool
+
+
+def _is_noise(tag: str, attributes: str, path: list[_Element]) -> bool:
+    """Whether an element's tag or names say that it is no part of an article. Numbers at the
+    end of a name don't matter."""
     if tag in CONTENT_TAGS:
         return False
-    names = {w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())} if attributes else set()
-    in_article = any(x[0] == "article" for x in path)
-    return tag in NOISE_TAGS or bool(names & NOISE_NAMES) or ((tag == "header" or "header" in names) and not in_article)
+    names = {w.replace("_", "-").rstrip("-0123456789") for found in NAMES.findall(attributes)
+             for w in "".join(found).lower().split()} if attributes else set()
+    if tag in NOISE_TAGS or names & NOISE_NAMES:
+        return True
+    return (tag == "header" or "header" in names) and not any(x.tag == "article" for x in path)
+
+
+def _keep_around(articles: list[tuple[str, tuple[_Element, ...]]]) -> None:
+    """Elements around the page's main element or article are no noise, whatever their names.
+    ``articles`` holds the tag of each such element and what stands around it. Where some
+    articles lie in fewer noise elements than others, the others are teasers or comments."""
+    for tag, around in articles:
+        if tag == "main":
+            for x in around:
+                x.noise = False
+    depths = [sum(x.noise for x in around) for _, around in articles]
+    for depth, (_, around) in zip(depths, articles):
+        if depth == min(depths):
+            for x in around:
+                x.noise = False
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:
     """The text blocks of a page outside of noise elements, in order, each with its place: the
     names of the elements around it. Character references are decoded and white space is
     turned into single spaces."""
-    path: list[tuple[str, str, bool]] = []
+    path: list[_Element] = []
     words: list[str] = []
+    parts: list[tuple[tuple[_Element, ...], str]] = []
+    articles: list[tuple[str, tuple[_Element, ...]]] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, str]]:
-        text = " ".join(html.unescape("".join(words)).split())
+    def end_block() -> None:
+        text = "".join(words)
         words.clear()
-        if text:
-            yield "/".join(x[1] for x in path), text
+        if text and not text.isspace():
+            parts.append((tuple(path), text))
 
     for found in MARKUP.finditer(page):
-        noisy = bool(path) and path[-1][2]
-        if not noisy:
-            words.append(page[at:found.start()])
+        words.append(page[at:found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
@@ -79,27 +113,33 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         if tag == "br":
             words.append("\n")
         if found["end"]:
-            if any(x[0] == tag for x in path):
-                yield from block()
-                while path.pop()[0] != tag:
+            if any(x.tag == tag for x in path):
+                end_block()
+                while path.pop().tag != tag:
                     pass
             continue
         if tag in EMPTY and tag != "hr":
             continue
-        noise = noisy or _is_noise(tag, found["attributes"], path)
+        noise = _is_noise(tag, found["attributes"], path)
         if tag in BLOCKS or noise:
-            yield from block()
-            if tag in BLOCKS and path and path[-1][0] == "p":
+            end_block()
+            if tag in BLOCKS and path and path[-1].tag == "p":
                 path.pop()
-            while path and path[-1][0] in CLOSES.get(tag, ()):
+            while path and path[-1].tag in CLOSES.get(tag, ()):
                 path.pop()
-            noise = bool(path) and path[-1][2] or _is_noise(tag, found["attributes"], path)
+            if tag in ("main", "article") and not any(x.tag in ("main", "article") for x in path):
+                articles.append((tag, tuple(path)))
             if tag != "hr":
                 names = " ".join("".join(x) for x in NAMES.findall(found["attributes"])) if found["attributes"] else ""
-                path.append((tag, f"{tag}.{names}" if names else tag, noise))
-    if not (path and path[-1][2]):
-        words.append(page[at:])
-    yield from block()
+                path.append(_Element(tag, f"{tag}.{names}" if names else tag, noise))
+    words.append(page[at:])
+    end_block()
+    _keep_around(articles)
+    for around, part in parts:
+        if not any(x.noise for x in around):
+            text = " ".join(html.unescape(part).split())
+            if text:
+                yield "/".join(x.place for x in around), text
 
 
 def _key(text: str) -> int:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import language_id
-from tessera.llm.html_text import main_text
+from tessera.llm.html_text import blocks, main_text
 from tessera.llm.tables import read_text_table
 from tests.conftest import data_root
 
@@ -59,6 +59,18 @@ def test_copies_of_a_page_are_no_template(spark):
     assert [got[300 + i] for i in range(1000)] == [f"Title {max(0, i - 899)} Text {max(0, i - 899)}" for i in range(1000)]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><article><p>Text</p></article></div>", "Text"),
+    ("<div id=page class=no-banner><p>Te<b>x</b>t</p></div>", "Text"),
+    ("<form><div class='widget'><main><p>Te<b>x</b>t</p></main></div><div class=widget>Buy</div></form>", "Text"),
+    ("<div class=banner><article>Text<ol class=comments><li><article>Nice!</article></ol></article>"
+     "<div class=related><article>More</article></div></div>", "Text"),
+    ("<article>Text</article><aside><article>More</article></aside><div class='site-footer'>End</div><i id=ad-1>Buy</i>", "Text"),
+])
+def test_names_of_elements_around_an_article(page, text):
+    assert " ".join(x for _, x in blocks(page)) == text
+
+
 @pytest.mark.parametrize("tables", ["odd"])
 def test_pipeline_keeps_clean_documents(spark, tables):
     import corpus_pipeline
