@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from tessera.llm.tables import broadcast_if_small, read_text_table, staged
 
-# A comment, an element whose content is no text, a declaration, or a tag with its attributes.
+# A comment, an empty drawing, an element whose content is no text, a declaration, or a tag with its attributes.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|iframe|svg|math|object|title|textarea|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(?P<raw>script|style|noscript|template|iframe|svg|object|title|textarea|select)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -110,7 +111,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
-        if tag == "br":
+        if tag in ("br", "mtd"):  # a line break, or a cell of a matrix
             words.append("\n")
         if found["end"]:
             if any(x.tag == tag for x in path):
@@ -118,7 +119,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
                 while path.pop().tag != tag:
                     pass
             continue
-        if tag in EMPTY and tag != "hr":
+        if tag in EMPTY and tag != "hr" or tag == "math" and found["attributes"].endswith("/"):
             continue
         noise = _is_noise(tag, found["attributes"], path)
         if tag in BLOCKS or noise:

@@ -71,6 +71,17 @@ def test_names_of_elements_around_an_article(page, text):
     assert " ".join(x for _, x in blocks(page)) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>One <svg class='x' aria-label='a > b'/>two</p><p>three</p></article>", "One two three"),
+    ("<p>One <svg viewBox='0 0 1 1'><path d='M0'/><text>no</text></svg>two<svg/> three", "One two three"),
+    ("<p>One <math class='ad'/>two</p><p>three <svg-icon name=x></svg-icon>four</p>", "One two three four"),
+    ("<article><p>So <math display='block'><mi>x</mi><mo>&lt;</mo><mn>2</mn></math> holds</p></article>", "So x<2 holds"),
+    ("<p><math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>0</mn></mtd></mtr></mtable></math></p>", "1 0"),
+])
+def test_drawings_and_formulas(page, text):
+    assert " ".join(x for _, x in blocks(page)) == text
+
+
 @pytest.mark.parametrize("tables", ["odd"])
 def test_pipeline_keeps_clean_documents(spark, tables):
     import corpus_pipeline
