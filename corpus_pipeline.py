@@ -20,11 +20,12 @@ MAX_BROADCAST_IDS = 4_000_000
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any letters or text, and set ``lang`` to the language found. The
-    languages are learned from the labelled documents outside the held-out fifth."""
+    languages are learned from the labelled documents outside the held-out fifth. Without any
+    such label, documents keep the ``lang`` that they have."""
     model = language_id.fit(docs.filter(~language_id.held_out("doc_id")))
-    found = language_id.identify(docs, model, keep=docs.columns)
-    return (found.filter(F.col("lang_pred") != language_id.UNKNOWN)
-            .select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns]))
+    found = language_id.identify(docs.filter(F.col("text").rlike(r"\p{L}")), model, keep=docs.columns)
+    lang = F.when(F.col("score") > 0, F.col("lang_pred")).otherwise(F.col("lang")).alias("lang")
+    return found.select(*[lang if c == "lang" else F.col(c) for c in docs.columns])
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -82,6 +82,16 @@ def test_drawings_and_formulas(page, text):
     assert " ".join(x for _, x in blocks(page)) == text
 
 
+def test_unlabelled_documents_stay(spark):
+    import corpus_pipeline
+    rows = [(i, f"Text {i}", None) for i in range(20)] + [(20, None, None), (21, "12 ...", None), (22, "漢字", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    held = docs.filter(language_id.held_out("doc_id")).first()["doc_id"]
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") == held, "en"))
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert got == {i: "en" if i == held else None for i in [*range(20), 22]}
+
+
 @pytest.mark.parametrize("tables", ["odd"])
 def test_pipeline_keeps_clean_documents(spark, tables):
     import corpus_pipeline
