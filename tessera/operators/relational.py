@@ -15,10 +15,15 @@ class ColumnNameCollision(ValueError):
     """Two columns would get the same name."""
 
 
+def normalized_name(name: str) -> str:
+    """'Start Time' -> 'start_time'."""
+    return re.sub(r"\s+", "_", name.strip()).lower()
+
+
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Lower-case names and turn runs of spaces into '_' ('Start Time' -> 'start_time');
     fails instead of silently merging two columns into one name."""
-    names = [re.sub(r"\s+", "_", c.strip()).lower() for c in df.columns]
+    names = [normalized_name(c) for c in df.columns]
     seen: dict[str, str] = {}
     for old, new in zip(df.columns, names):
         if new in seen:

@@ -32,8 +32,10 @@ from tessera.operators.profiling import (approx_quantiles, describe_numeric, dup
                                          exact_quantiles, null_profile)
 from tessera.operators.quality import (QualityGateError, check_foreign_key, check_foreign_keys, check_primary_key,
                                        enforce, union_checks)
+from tessera.operators.regression import fit_least_squares, fitted
 from tessera.operators.relational import lookup_labels
-from tessera.session import delete_own_folder, folder_key, job_folder, new_run_id
+from tessera.session import delete_own_folder, folder_key, job_folder, new_run_id, stage_table
+from tessera.sources.delivered import read_delivered
 from tessera.sources.schemas import BIKE_TRIPS, WEATHER_DAILY
 from tessera.sources.tables import read_table
 
@@ -162,18 +164,21 @@ def station_observations(trips: DataFrame) -> DataFrame:
                  F.col("stop_time").alias("seen_at")))))
 
 
-def build_stations(clean: DataFrame) -> DataFrame:
-    """Station dimension, one row per id: the latest observation wins; among
-    observations at that time the greatest name (then position) wins.
+def latest_station_observations(observations: DataFrame) -> DataFrame:
+    """One row per station id: the latest observation wins; among observations at that time
+    the greatest name (then position) wins.
 
     A station's few names and positions are reduced to their latest times first, which needs
     no sort of the observations."""
-    obs = (station_observations(clean).filter(F.col("id").isNotNull())
+    obs = (observations.filter(F.col("id").isNotNull())
            .groupBy("id", "station_name", "latitude", "longitude").agg(F.max("seen_at").alias("seen_at")))
-    latest = obs.groupBy("id").agg(F.max_by(
-        F.struct("station_name", "latitude", "longitude"),
-        F.struct("seen_at", "station_name", "latitude", "longitude")).alias("s"))
-    return latest.select("id", "s.station_name", "s.latitude", "s.longitude")
+    latest = obs.groupBy("id").agg(F.max(F.struct("seen_at", "station_name", "latitude", "longitude")).alias("s"))
+    return latest.select("id", "s.station_name", "s.latitude", "s.longitude", "s.seen_at")
+
+
+def build_stations(clean: DataFrame) -> DataFrame:
+    """Station dimension of clean trips, as last observed."""
+    return latest_station_observations(station_observations(clean)).drop("seen_at")
 
 
 def build_rides(clean: DataFrame, trip_demo: DataFrame) -> DataFrame:
@@ -497,6 +502,19 @@ def warehouse_key_checks(star: BikeStar) -> DataFrame:
     ])
 
 
+# What daily rides are expected from.
+DAY_INPUTS = ["avg_temp", "precipitation", "snow_amt", "weekend"]
+
+
+def expected_daily_rides(days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rides to expect on each row of ``daily_data`` from its weather and weekday, and the weights
+    (input, weight) behind them. ``days`` is read twice, so it should be a stored table."""
+    days = days.withColumn("weekend", F.col("weekend").cast("int"))
+    weights = fit_least_squares(days, "ride_totals", DAY_INPUTS)
+    table = days.sparkSession.createDataFrame(list((weights or {}).items()), "input string, weight double")
+    return days.select("date_key", "full_date", "ride_totals", fitted(weights, "ride_totals").alias("expected_rides")), table
+
+
 # ---------------------------------------------------------------- raw-trip profiles
 
 def trip_null_profile(raw: DataFrame) -> DataFrame:
@@ -596,17 +614,25 @@ def approx_trip_duration_quantiles(clean: DataFrame, accuracy: int = 10000) -> D
                             ["p50", "p90"], accuracy).withColumnRenamed("n", "rides")
 
 
-# ---------------------------------------------------------------- load job
+# ---------------------------------------------------------------- import and load jobs
+
+def import_trip_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Raw trips from a folder of monthly CSV files, whatever the order of their columns. Files with
+    other columns, such as the weather, are left out. The table is stored below ``target``,
+    replacing earlier output."""
+    read_delivered(spark, folder, BIKE_TRIPS, pattern="*.csv").write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
 
 LOAD_ORDER = ["date_dim", "weather", "stations", "trip_demo", "rides"]
 
 
-def _stage(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+def store_table(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write ``df`` to ``path``; return the stored table and the rows written (observed
     during the write, so no second pass counts them)."""
     written = Observation()
     df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path), written.get["rows"]
+    return df.sparkSession.read.schema(df.schema).parquet(path), written.get["rows"]
 
 
 def load_bike_warehouse(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
@@ -627,11 +653,11 @@ def load_bike_warehouse(spark: SparkSession, tables_dir: str, target: str) -> Da
     clean = clean_trips(trips_raw)
     staged: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
-    staged["date_dim"], counts["date_dim"] = _stage(build_date_dim(spark), f"{root}/date_dim")
-    staged["weather"], counts["weather"] = _stage(build_weather(weather_raw), f"{root}/weather")
-    staged["stations"], counts["stations"] = _stage(build_stations(clean), f"{root}/stations")
-    staged["trip_demo"], counts["trip_demo"] = _stage(build_trip_demo(clean), f"{root}/trip_demo")
-    staged["rides"], counts["rides"] = _stage(build_rides(clean, staged["trip_demo"]),
+    staged["date_dim"], counts["date_dim"] = store_table(build_date_dim(spark), f"{root}/date_dim")
+    staged["weather"], counts["weather"] = store_table(build_weather(weather_raw), f"{root}/weather")
+    staged["stations"], counts["stations"] = store_table(build_stations(clean), f"{root}/stations")
+    staged["trip_demo"], counts["trip_demo"] = store_table(build_trip_demo(clean), f"{root}/trip_demo")
+    staged["rides"], counts["rides"] = store_table(build_rides(clean, staged["trip_demo"]),
                                               f"{root}/rides")
     star = BikeStar(**staged)
     try:
@@ -642,6 +668,7 @@ def load_bike_warehouse(spark: SparkSession, tables_dir: str, target: str) -> Da
     commit = spark.createDataFrame([(name, counts[name]) for name in LOAD_ORDER],
                                    "table_name string, row_count bigint")
     commit.coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/commits/run={run}")
+    follow_newest_load(spark, target)
     return read_load_report(spark, target)
 
 
@@ -668,10 +695,31 @@ def read_load_report(spark: SparkSession, target: str) -> DataFrame:
             .select("table_name", "row_count"))
 
 
+def newest_load_folder(spark: SparkSession, target: str) -> str:
+    """Where the newest committed load keeps its five tables."""
+    return f"{target.rstrip('/')}/runs/{_latest_run(spark, target)}"
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a catalog table that was created over existing files; empty for others."""
+    rows = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return rows.get("Location", "") if rows.get("Type") == "EXTERNAL" else ""
+
+
+def follow_newest_load(spark: SparkSession, target: str, adopt: bool = False) -> None:
+    """Point catalog tables that show a load below ``target`` to its newest one. With ``adopt``,
+    tables that show the loads of another folder move here too."""
+    folder = newest_load_folder(spark, target)
+    for name in LOAD_ORDER:
+        shown = table_location(spark, name) if spark.catalog.tableExists(name) else ""
+        if shown and (adopt or f"{target.rstrip('/')}/runs/" in shown):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}/{name}'")
+            spark.catalog.refreshTable(name)
+
+
 def read_bike_warehouse(spark: SparkSession, target: str) -> BikeStar:
     """The five tables of the newest committed load."""
-    run = _latest_run(spark, target)
-    root = f"{target.rstrip('/')}/runs/{run}"
+    root = newest_load_folder(spark, target)
     return BikeStar(**{name: spark.read.parquet(f"{root}/{name}") for name in LOAD_ORDER})
 
 
@@ -829,3 +877,10 @@ def bike_relocations_job(spark, tables_dir):
 
 def ride_extract_job(spark, tables_dir):
     return ride_extract(star_from_tables(spark, tables_dir, with_ids=True))
+
+
+def expected_daily_rides_job(spark, tables_dir):
+    """The weights are stored beside the job's other tables, replacing earlier ones."""
+    expected, weights = expected_daily_rides(stage_table(daily_data_job(spark, tables_dir), "daily_data"))
+    weights.coalesce(1).write.mode("overwrite").parquet(job_folder(spark, "expected_daily_rides", folder_key(tables_dir)))
+    return expected

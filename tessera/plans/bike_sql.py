@@ -377,3 +377,34 @@ SELECT r.id, CAST(r.start_time AS DATE) AS ride_date, monthname(r.start_time) AS
        w.avg_temp, w.precipitation, w.rain, w.snow
 FROM rides r LEFT JOIN stations a ON a.id = r.start_station_id LEFT JOIN stations b ON b.id = r.end_station_id
 LEFT JOIN trip_demo d ON d.id = r.trip_demo LEFT JOIN weather w ON w.date_key = r.date_key"""
+
+# What each month adds: stations and riders count in the first month that has them.
+APPEND_BIKE_MONTHS = f"""WITH {CLEAN_TRIPS_CTE}, {WEATHER_CTE},
+months AS (
+  SELECT CAST(date_trunc('month', start_time) AS DATE) AS month_start, start_station_id, end_station_id,
+         user_type, birth_year, gender FROM clean_trips
+),
+added AS (
+  SELECT month_start, count(*) AS new_rides, 0 AS new_weather_days, 0 AS new_stations, 0 AS new_demographics
+  FROM months GROUP BY month_start
+  UNION ALL
+  SELECT CAST(date_trunc('month', rec_date) AS DATE), 0, count(*), 0, 0 FROM weather GROUP BY 1
+  UNION ALL
+  SELECT first_month, 0, 0, count(*), 0 FROM (
+    SELECT min(month_start) AS first_month FROM (
+      SELECT month_start, start_station_id AS id FROM months UNION ALL SELECT month_start, end_station_id FROM months)
+    WHERE id IS NOT NULL GROUP BY id) GROUP BY first_month
+  UNION ALL
+  SELECT first_month, 0, 0, 0, count(*) FROM (
+    SELECT min(month_start) AS first_month FROM months GROUP BY user_type, birth_year, gender) GROUP BY first_month
+)
+SELECT month_start, CAST(sum(new_rides) AS BIGINT) AS new_rides, CAST(sum(new_weather_days) AS BIGINT) AS new_weather_days,
+       CAST(sum(new_stations) AS BIGINT) AS new_stations, CAST(sum(new_demographics) AS BIGINT) AS new_demographics
+FROM added GROUP BY month_start"""
+
+# Rows behind each name of the published warehouse.
+PUBLISHED_NAMES = " UNION ALL ".join(
+    [f"SELECT table_name AS relation_name, 'table' AS kind, row_count FROM ({LOAD_BIKE_WAREHOUSE})"]
+    + [f"SELECT '{name}', 'view', count(*) FROM ({query})" for name, query in [
+        ("daily_counts", DAILY_COUNTS), ("daily_data", DAILY_DATA), ("monthly_data", MONTHLY_DATA), ("late_returns", LATE_RETURNS),
+        ("week_summary", WEEK_SUMMARY), ("hourly_summary", HOURLY_SUMMARY), ("trip_demographics", TRIP_DEMOGRAPHICS)]])

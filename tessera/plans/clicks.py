@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.link_rank import link_scores
 from tessera.session import folder_key, job_folder
+from tessera.sources.delivered import read_delivered
+from tessera.sources.schemas import CLICKSTREAM
 from tessera.sources.tables import read_table
 
 LINK_SCHEMA = "source_page string, target_page string, click_count bigint"
@@ -115,3 +118,27 @@ def clicks_language_mix(clicks: DataFrame) -> DataFrame:
 
 def clicks_language_mix_job(spark, tables_dir):
     return clicks_language_mix(read_table(spark, tables_dir, "clickstream"))
+
+
+def page_link_rank(clicks: DataFrame) -> DataFrame:
+    """Each page's long-run share of visits by readers who follow internal links by their clicks,
+    or jump to any page in 15% of their steps and wherever there is nothing to follow."""
+    links = clicks.filter(F.col("link_category") == "link").select(
+        F.col("referrer").alias("source"), F.col("resource").alias("target"), F.col("click_count").alias("weight"))
+    return link_scores(links).withColumnRenamed("weight_in", "clicks_in")
+
+
+def page_link_rank_job(spark, tables_dir):
+    return page_link_rank(_clicks(spark, tables_dir))
+
+
+def import_click_dump(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """The edges of a monthly click dump: tab-separated files with a header line each.
+
+    Titles may hold any letter but tabs and line feeds; quotes and backslashes mean nothing. The
+    table is stored below ``target``, replacing earlier output.
+    """
+    edges = read_delivered(spark, folder, CLICKSTREAM, sep="\t", quoted=False).select(
+        F.col("referrer").alias("source_page"), F.col("resource").alias("target_page"), "link_category", "click_count")
+    edges.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

@@ -25,3 +25,10 @@ CLICKS_LANGUAGE_MIX = """WITH per AS (
 ), pages AS (SELECT resource, CAST(sum(click_count) AS BIGINT) AS page_clicks FROM clickstream GROUP BY resource)
 SELECT resource, language_code, clicks, page_clicks, CAST(clicks AS DOUBLE) / nullif(page_clicks, 0) AS share
 FROM per JOIN pages USING (resource) ORDER BY page_clicks DESC, resource, clicks DESC, language_code"""
+
+# Every page with internal links and the clicks that lead to it.
+CLICKS_INTO_PAGES = """
+SELECT page, CAST(sum(clicks) AS BIGINT) AS clicks_in FROM (
+  SELECT resource AS page, click_count AS clicks FROM clickstream WHERE link_category = 'link'
+  UNION ALL SELECT referrer, 0 FROM clickstream WHERE link_category = 'link')
+GROUP BY page"""

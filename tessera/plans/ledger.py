@@ -8,11 +8,12 @@ based reader cannot split them. Each file's text is handled inside one task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import WHITESPACE, strip_whitespace
-from tessera.session import folder_key, job_folder
+from tessera.operators.ids import assign_row_ids
+from tessera.session import folder_key, job_folder, stage_table
 from tessera.sources.tables import read_table
 
 FIELD_SEP = ";,;"
@@ -24,17 +25,25 @@ COLOURS = ["white", "black", "red", "blue", "green", "yellow", "purple"]
 SALE_COLUMNS = ["file_name", "record_no", "customer", "price", "colours", "sale_date"]
 
 
+def _record_texts(content: Column) -> Column:
+    """The non-empty records of a text, with marks between their fields."""
+    text = F.replace(content, F.lit(FIELD_SEP), F.lit(_FIELD_MARK))
+    return F.filter(F.split(text, ","), lambda r: F.btrim(r, F.lit(WHITESPACE)) != F.lit(""))
+
+
+def _fields(record_text: Column) -> Column:
+    return F.transform(F.split(record_text, _FIELD_MARK), lambda f: F.btrim(f, F.lit(WHITESPACE)))
+
+
+def _as_written(record_text: Column) -> Column:
+    return F.replace(record_text, F.lit(_FIELD_MARK), F.lit(FIELD_SEP))
+
+
 def split_records(files: DataFrame) -> DataFrame:
     """(file_name, record_no, record_text, fields): one row per non-empty record."""
-    text = F.replace(F.col("content"), F.lit(FIELD_SEP), F.lit(_FIELD_MARK))
-    records = F.filter(F.split(text, ","), lambda r: F.btrim(r, F.lit(WHITESPACE)) != F.lit(""))
-    rows = files.select("file_name", F.posexplode(records).alias("record_no", "record_text"))
-    fields = F.transform(F.split(F.col("record_text"), _FIELD_MARK),
-                         lambda f: F.btrim(f, F.lit(WHITESPACE)))
+    rows = files.select("file_name", F.posexplode(_record_texts(F.col("content"))).alias("record_no", "record_text"))
     return rows.select("file_name", F.col("record_no").cast("int").alias("record_no"),
-                       F.replace(F.col("record_text"), F.lit(_FIELD_MARK), F.lit(FIELD_SEP))
-                       .alias("record_text"),
-                       fields.alias("fields"))
+                       _as_written(F.col("record_text")).alias("record_text"), _fields(F.col("record_text")).alias("fields"))
 
 
 def type_sales(records: DataFrame) -> DataFrame:
@@ -59,6 +68,49 @@ def parse_ledger(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return type_sales(good), rejects
 
 
+def split_archive(spark: SparkSession, path: str) -> DataFrame:
+    """(record_no, record_text, fields) from one ledger file of any size, in text order.
+
+    Spark cuts the file into blocks, and tasks read it in pieces from comma to comma. A comma
+    with semicolons on both sides may stand inside a field separator, so it only ends a record after
+    a closer look; any other comma surely does. Pieces are joined again between sure ends, also
+    across blocks, and split like a small ledger. Each task holds the pieces of one block at most.
+    """
+    pieces = (spark.read.option("lineSep", ",").text(path)
+              .select("value", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")))
+    in_block = Window.partitionBy("block").orderBy("place")
+    pieces = stage_table(pieces.withColumn("before", F.lag("value").over(in_block)), "ledger_pieces")
+
+    # One row per block: how the block before it ends.
+    blocks = pieces.groupBy("block").agg(F.max_by("value", "place").alias("_last"))
+    blocks = blocks.select("block", F.lag("_last").over(Window.orderBy("block")).alias("_before"))
+    before = F.coalesce("before", "_before")
+    sure = ~(F.coalesce(before.endswith(";"), F.lit(False)) & F.col("value").startswith(";"))
+    marked = pieces.join(F.broadcast(blocks), "block").select("block", "place", "value", sure.cast("long").alias("_starts"))
+    starts = marked.groupBy("block").agg(F.sum("_starts").alias("_n"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = starts.select("block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+
+    stretch = F.col("_offset") + F.sum("_starts").over(in_block)
+    texts = (marked.join(F.broadcast(offsets), "block").select(stretch.alias("stretch"), F.struct("block", "place", "value").alias("piece"))
+             .groupBy("stretch").agg(F.array_sort(F.collect_list("piece")).alias("pieces")))
+    content = F.array_join(F.transform("pieces", lambda p: p["value"]), ",")
+    records = texts.select("stretch", F.posexplode(_record_texts(content)).alias("at", "record_text"))
+    numbered = assign_row_ids(records, ["stretch", "at"], "record_no")
+    return numbered.select("record_no", _as_written(F.col("record_text")).alias("record_text"), _fields(F.col("record_text")).alias("fields"))
+
+
+def import_ledger_archive(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Typed sales of one ledger file of any size. Sales and the records without exactly four
+    fields are stored below ``target``, replacing earlier output."""
+    target = target.rstrip("/")
+    records = split_archive(spark, path).withColumn("file_name", F.lit(path))
+    (records.filter(F.size("fields") != 4).select("record_no", "record_text", F.size("fields").alias("field_count"))
+     .write.mode("overwrite").parquet(f"{target}/rejects"))
+    type_sales(records.filter(F.size("fields") == 4)).drop("file_name").write.mode("overwrite").parquet(f"{target}/sales")
+    return spark.read.parquet(f"{target}/sales")
+
+
 def ledger_report(sales: DataFrame, colours: list[str] = COLOURS) -> DataFrame:
     """Units and revenue per listed colour; a sale adds its price once to each of its colours."""
     spark = sales.sparkSession

@@ -38,25 +38,6 @@ def read_table(spark: SparkSession, base: str, name: str,
     return reader.parquet(table_path(base, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = True, sep: str = ",", timestamp_format: str | None = None
-             ) -> DataFrame:
-    """Read headed (or headless) delimited text; an empty field is null.
-
-    Without ``schema`` the types are inferred, which costs an extra pass and is
-    meant for exploration only. A glob or directory reads all shards as one table.
-    """
-    reader = (spark.read.option("header", header).option("sep", sep)
-              .option("escape", '"').option("multiLine", False))
-    if timestamp_format:
-        reader = reader.option("timestampNTZFormat", timestamp_format)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
 def write_csv(df: DataFrame, path: str, header: bool = False, single_file: bool = False) -> None:
     """Replace the CSV output at ``path``; quotes fields holding commas or quotes, and keeps
     spaces around text.
