@@ -29,9 +29,10 @@ def parse_currency(c: str | Column, scale: int = 2) -> Column:
 
 
 def parse_percent(c: str | Column) -> Column:
-    """'3.75%' -> 3.75 (a percent on 0-100); other text becomes null."""
-    cleaned = F.btrim(F.regexp_replace(col(c), "%", ""), F.lit(WHITESPACE))
-    return cleaned.try_cast("double")
+    """'3.75%' -> 3.75 (a percent on 0-100); text that isn't a plain number, with or without the
+    sign, becomes null."""
+    number = F.regexp_extract(strip_whitespace(c), r"^([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*%?$", 1)
+    return number.try_cast("double")
 
 
 def split_suffixed_counts(c: str | Column) -> tuple[Column, Column]:

@@ -191,11 +191,12 @@ def _prefixed(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     return df.withColumnsRenamed({k: f"{prefix}{k}" for k in keys})
 
 
-def _number_values(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Give each counted value its range of sorted positions [_lo, _hi) in its group.
+def _number_values(counts: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each counted value its range of sorted positions [_lo, _hi) in its group; also
+    returns the size n of each group.
 
     The values are range partitioned, so a large group spans many pieces, and written once
-    with their piece number: piece sizes and values are then read from the same copy.
+    with their piece number: piece sizes, group sizes and values are then read from the same copy.
     """
     pieces = shuffle_pieces(counts.sparkSession)
     staged = stage_table(counts.repartitionByRange(pieces, *[F.col(k) for k in keys], F.col("_v"))
@@ -208,9 +209,10 @@ def _number_values(counts: DataFrame, keys: list[str]) -> DataFrame:
     offsets = offsets.select("_piece", *keys, (F.sum("_t").over(before) - F.col("_t")).alias("_off"))
     local = staged.withColumn("_cum", F.sum("_c").over(in_piece))
     offsets = _prefixed(offsets, ["_piece", *keys], "_o_")
-    return (local.join(offsets, _same(local, offsets, ["_piece", *keys], "_o_"))
-            .select(*keys, "_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo"),
-                    (F.col("_off") + F.col("_cum")).alias("_hi")))
+    numbered = (local.join(offsets, _same(local, offsets, ["_piece", *keys], "_o_"))
+                .select(*keys, "_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo"),
+                        (F.col("_off") + F.col("_cum")).alias("_hi")))
+    return numbered, staged.groupBy(*keys).agg(F.sum("_c").alias("n"))
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
@@ -229,8 +231,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     v = F.col(value).cast("double")
     vc = (df.select(*k_cols, v.alias("_v")).filter(F.col("_v").isNotNull())
           .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    numbered = _number_values(vc, keys)
-    counts = vc.groupBy(*keys).agg(F.sum("_c").alias("n"))
+    numbered, counts = _number_values(vc, keys)
     wanted_rows = []
     for i, q in enumerate(probs):
         pos = (F.col("n") - 1) * F.lit(q)

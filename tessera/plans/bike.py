@@ -184,9 +184,6 @@ def build_stations(clean: DataFrame) -> DataFrame:
 def build_rides(clean: DataFrame, trip_demo: DataFrame) -> DataFrame:
     """Rides fact: each clean trip with its date key and demographic key.
 
-    Clean rows without ids (``clean_trip_rows``) give the fact without its id
-    column, for reports that never read it.
-
     The demographic key is found by a null-safe join on (user_type,
     birth_year, gender), so riders with no birth year keep their key.
     """
@@ -196,8 +193,7 @@ def build_rides(clean: DataFrame, trip_demo: DataFrame) -> DataFrame:
             & clean["gender"].eqNullSafe(demo["_g"]))
     # One row per rider type, birth year and gender, however many trips there are: trips stay put.
     joined = clean.join(F.broadcast(demo), cond, "inner")
-    cols = ["id"] if "id" in clean.columns else []
-    return joined.select(*cols, date_key("start_time").alias("date_key"), "trip_duration",
+    return joined.select("id", date_key("start_time").alias("date_key"), "trip_duration",
                          "trip_minutes", "trip_hours", "trip_days", "start_time", "stop_time",
                          "start_station_id", "end_station_id", "bike_id", "valid_duration",
                          "trip_demo")
@@ -221,24 +217,32 @@ def build_star(spark: SparkSession, trips_raw: DataFrame, weather_raw: DataFrame
                with_ids: bool = True) -> BikeStar:
     """All five tables as plans over the raw inputs.
 
-    ``with_ids=False`` builds rides without the id column (and without the
-    ordered numbering pass) for reports that aggregate rides only.
+    ``with_ids=False`` is for reports that aggregate rides only: rides have no ids and keep the
+    rider's attributes in place of a key, so neither the ordered numbering pass nor the rider
+    dimension is needed.
     """
     clean = clean_trips(trips_raw) if with_ids else clean_trip_rows(trips_raw)
     demo = build_trip_demo(clean)
-    return BikeStar(build_date_dim(spark), build_weather(weather_raw), build_stations(clean),
-                    demo, build_rides(clean, demo))
+    rides = build_rides(clean, demo) if with_ids else clean.withColumn("date_key", date_key("start_time"))
+    return BikeStar(build_date_dim(spark), build_weather(weather_raw), build_stations(clean), demo, rides)
 
 
 # ---------------------------------------------------------------- views
 
+def _counts_by_rider(star: BikeStar, keys: list[str], attributes: list[str]) -> DataFrame:
+    """Rides (``_n``) and late returns (``_late``) with the rider's attributes. Where rides hold a key
+    instead, they are counted by it first, and its attributes joined to the counts."""
+    has_key = "trip_demo" in star.rides.columns
+    counts = (star.rides.groupBy(*keys, *(["trip_demo"] if has_key else attributes))
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("valid_duration")).alias("_late")))
+    if not has_key:
+        return counts
+    return counts.join(star.trip_demo.select(F.col("id").alias("trip_demo"), *attributes), "trip_demo", "left")
+
+
 def daily_counts(star: BikeStar) -> DataFrame:
     """Per calendar day: total, subscriber, customer, unknown and late rides; 0 on empty days."""
-    per_demo = (star.rides.groupBy("date_key", "trip_demo")
-                .agg(F.count(F.lit(1)).alias("_n"),
-                     F.count_if(~F.col("valid_duration")).alias("_late")))
-    demo = star.trip_demo.select(F.col("id").alias("trip_demo"), "user_type")
-    typed = per_demo.join(demo, "trip_demo", "left")
+    typed = _counts_by_rider(star, ["date_key"], ["user_type"])
 
     def by_type(name: str):
         return F.sum(F.when(F.col("user_type") == F.lit(name), F.col("_n")).otherwise(0))
@@ -326,9 +330,7 @@ def hourly_summary(star: BikeStar) -> DataFrame:
 
 def trip_demographics(star: BikeStar) -> DataFrame:
     """Rides per (age, gender, user type); an unknown age is its own group."""
-    per_demo = star.rides.groupBy("trip_demo").agg(F.count(F.lit(1)).alias("_n"))
-    demo = star.trip_demo.select(F.col("id").alias("trip_demo"), "age", "gender", "user_type")
-    out = (per_demo.join(demo, "trip_demo").groupBy("age", "gender", "user_type")
+    out = (_counts_by_rider(star, [], ["age", "gender", "user_type"]).groupBy("age", "gender", "user_type")
            .agg(F.sum("_n").cast("long").alias("total_rides")))
     return (out.select("total_rides", "age", "gender", "user_type")
             .orderBy(F.col("user_type").asc_nulls_last(), F.col("gender").asc_nulls_last(),

@@ -14,14 +14,15 @@ class RowCountMismatch(RuntimeError):
 
 
 def split_domain_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(domains, rejects) from raw lines; exact repeated lines count once.
+    """(domains, rejects) from raw lines. Repeated lines count once, also those that differ only
+    in case or in what they end with.
 
     A line loses trailing carriage returns and spaces and splits on tabs. It is
     valid with exactly four fields, the first and fourth non-negative integers
     in digits, the second and third non-empty. Domain and top-level domain are
     lower-cased. Rejects keep the raw line.
     """
-    raw = lines.select("line").distinct()
+    raw = lines.select("line")
     fields = F.split(F.regexp_replace(F.col("line"), r"[\r ]+$", ""), "\t", -1)
     site = F.get(fields, 0)
     subs = F.get(fields, 3)
@@ -33,8 +34,8 @@ def split_domain_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     labelled = raw.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     domains = labelled.filter("_ok").select(
         site_id.alias("site_id"), F.lower(F.get(fields, 1)).alias("domain"),
-        F.lower(F.get(fields, 2)).alias("top_level_domain"), num.alias("num_subdomains"))
-    rejects = labelled.filter(~F.col("_ok")).select("line")
+        F.lower(F.get(fields, 2)).alias("top_level_domain"), num.alias("num_subdomains")).distinct()
+    rejects = labelled.filter(~F.col("_ok")).select("line").distinct()
     return domains, rejects
 
 

@@ -4,7 +4,7 @@ DOMAINS_CTE = """
 lines AS (SELECT DISTINCT line FROM domain_lines),
 fields AS (SELECT string_split(regexp_replace(line, '[\r ]+$', ''), chr(9)) AS f FROM lines),
 domains AS (
-  SELECT CAST(f[1] AS BIGINT) AS site_id, lower(f[2]) AS domain, lower(f[3]) AS top_level_domain,
+  SELECT DISTINCT CAST(f[1] AS BIGINT) AS site_id, lower(f[2]) AS domain, lower(f[3]) AS top_level_domain,
          CAST(f[4] AS BIGINT) AS num_subdomains
   FROM fields
   WHERE len(f) = 4 AND regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[4], '[0-9]+')

@@ -6,12 +6,13 @@ most reports start from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.impute import impute_alternating
 from tessera.operators.profiling import (approx_quantiles, box_stats, exact_quantiles,
                                          null_profile)
+from tessera.session import folder_key, job_folder
 from tessera.sources.tables import read_table
 
 # Developer roles and the case-sensitive text that marks them in dev_type.
@@ -21,6 +22,8 @@ ROLES = [("BackEnd", "back-end"), ("FrontEnd", "front-end"), ("FullStack", "full
 MAJORS = [("SocSci", "social science"), ("NatSci", "natural science"),
           ("CompSci", "computer science"), ("Dev", "development"),
           ("OtherEng", "another engineering"), ("NoMajor", "never declared")]
+# Questions of a single year, so nearly always without an answer.
+ONE_YEAR_COLUMNS = ["new_job_hunt", "new_job_hunt_research", "new_learn"]
 PAY_CAP = 250000.0
 SPARSE_PCT = 60.0
 
@@ -110,6 +113,24 @@ def impute_survey_pay(survey: DataFrame) -> DataFrame:
     return impute_alternating(rows, "years_code_pro", "converted_comp")
 
 
+def prepare_survey(survey: DataFrame) -> DataFrame:
+    """The survey ready for analysis: answered rows without the questions of a single year, later
+    majors carried back, and missing experience and pay imputed, with a flag for each."""
+    rows = backfill_majors(answered(survey).drop(*ONE_YEAR_COLUMNS))
+    rows = rows.withColumns({"experience_imputed": F.col("years_code_pro").isNull(), "pay_imputed": F.col("converted_comp").isNull()})
+    return impute_alternating(rows, "years_code_pro", "converted_comp").select(
+        "respondent_id", "year", "country", "employment", "dev_type", "undergrad_major", "years_code_pro", "converted_comp",
+        "experience_imputed", "pay_imputed")
+
+
+def store_prepared_survey(spark: SparkSession, survey: DataFrame, target: str) -> DataFrame:
+    """Store the prepared survey and how much of each dropped column was missing, replacing earlier output."""
+    target = target.rstrip("/")
+    null_profile(survey, ONE_YEAR_COLUMNS).drop("position").coalesce(1).write.mode("overwrite").parquet(f"{target}/dropped_columns")
+    prepare_survey(survey).write.mode("overwrite").parquet(f"{target}/survey")
+    return spark.read.parquet(f"{target}/survey")
+
+
 class RepeatedEdgeError(ValueError):
     """Quantile bin edges coincide, so the bins are not well defined."""
 
@@ -215,3 +236,7 @@ def approx_pay_quantiles_job(spark, tables_dir):
 
 def survey_pay_by_role_and_country_job(spark, tables_dir):
     return survey_pay_by_role_and_country(_survey(spark, tables_dir))
+
+
+def prepare_survey_job(spark, tables_dir):
+    return store_prepared_survey(spark, _survey(spark, tables_dir), job_folder(spark, "prepared_survey", folder_key(tables_dir)))

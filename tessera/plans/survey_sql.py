@@ -88,3 +88,11 @@ roles AS (
 SELECT country, role, CAST(count(converted_comp) AS BIGINT) AS respondents,
        quantile_cont(converted_comp::DOUBLE, 0.5) AS median_pay
 FROM roles WHERE country IS NOT NULL AND converted_comp IS NOT NULL GROUP BY country, role"""
+
+# The prepared survey without the imputed numbers.
+PREPARED_SURVEY_TEXTS = """
+SELECT respondent_id, year, country, employment, dev_type,
+       first_value(undergrad_major IGNORE NULLS) OVER (PARTITION BY respondent_id ORDER BY year
+         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS undergrad_major,
+       years_code_pro IS NULL AS experience_imputed, converted_comp IS NULL AS pay_imputed
+FROM dev_survey WHERE employment IS NOT NULL AND dev_type IS NOT NULL"""

@@ -7,7 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tessera.plans import bike, census, funnel, gamers, ledger
+from tessera.functions.columns import parse_percent
+from tessera.plans import bike, census, crawl, funnel, gamers, ledger
 
 
 def test_ledger_parse_odd_text(spark):
@@ -91,3 +92,18 @@ def test_a_table_without_gamers_still_has_seven_weekdays(spark):
     nobody = spark.createDataFrame([], "gamer_id long, name string, availability array<string>")
     assert [r["gamers"] for r in gamers.day_availability(nobody).collect()] == [0] * 7
     assert gamers.game_night_invitations(nobody, gamers.plan_game_nights(nobody)).count() == 0
+
+
+def test_only_plain_numbers_are_percentages(spark):
+    texts = {"3.75%": 3.75, " 12 %\n": 12.0, "7": 7.0, ".5%": 0.5, "nan%": None, "3d": None, "1e3%": None, "inf": None, "%": None,
+             "1%2": None, "": None, None: None, "N/A": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_percent("t").alias("p")).collect()
+    assert {r["t"]: r["p"] for r in rows} == texts
+
+
+def test_spellings_of_one_domain_line_count_once(spark):
+    lines = ["5\tExample\tORG\t3", "5\texample\torg\t3\r", "5\texample\torg\t3", "6\tother\torg\t1", "x\ty", "x\ty"]
+    domains, rejects = crawl.split_domain_lines(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert sorted(map(tuple, domains.collect())) == [(5, "example", "org", 3), (6, "other", "org", 1)]
+    assert [tuple(r) for r in rejects.collect()] == [("x\ty",)]
+    assert [tuple(r) for r in crawl.subdomains_per_tld(domains).collect()] == [(1, "org", 4)]

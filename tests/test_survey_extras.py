@@ -9,7 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import survey
+from tessera.plans import survey, survey_sql
+from tessera.sources.tables import read_table
+from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 
@@ -99,3 +101,16 @@ def test_approx_trip_duration_quantiles_within_tolerance(spark, folder):
         vals = pdf[pdf.start_station_id == r.start_station_id].trip_duration.values
         assert r.rides == len(vals)
         assert _within(r.p50, vals, 0.5) and _within(r.p90, vals, 0.9)
+
+
+def test_prepared_survey(spark, scratch_dir):
+    tables = os.path.join(data_root(), "odd")
+    raw = read_table(spark, tables, "dev_survey")
+    prepared = survey.store_prepared_survey(spark, raw, scratch_dir)
+    # Everything but the imputed numbers, which have tests of their own.
+    con = duck_connection(tables)
+    compare(prepared.drop("years_code_pro", "converted_comp"), con, survey_sql.PREPARED_SURVEY_TEXTS)
+    keys = ["respondent_id", "year", "years_code_pro", "converted_comp"]
+    assert sorted(prepared.select(*keys).collect()) == sorted(survey.impute_survey_pay(raw).select(*keys).collect())
+    dropped = {r["column_name"]: r for r in spark.read.parquet(os.path.join(scratch_dir, "dropped_columns")).collect()}
+    assert sorted(dropped) == sorted(survey.ONE_YEAR_COLUMNS) and all(r["missing_pct"] > 60 for r in dropped.values())
