@@ -29,7 +29,7 @@ CUT = regex.compile(r"(?<=\S)(?= \S)")
 PIECE_CHARS = 1 << 20
 REMEMBERED_WORDS = 200_000
 REMEMBERED_PAIRS = 150_000
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
 NEVER = 1 << 60
 
 
@@ -66,31 +66,33 @@ class Encoder(Decoder):
         data = json.loads(content)
         vocabulary = data["model"]["vocab"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"]]
-        self.rank = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
+        # Pairs of tokens are kept as one number each.
+        self.rank = {vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(merges)}
         made = {}
         for a, b in merges:
             made.setdefault(vocabulary[a + b], (vocabulary[a], vocabulary[b]))
-        self.right_edge = {i: self._edge(i, made, 1) for i in self.token_bytes}
-        self.left_edge = {i: self._edge(i, made, 0) for i in self.token_bytes}
+        self.made = made
         # A token that its own bytes do not encode to can never come out.
         self.tokens = {self.token_bytes[i]: i for i in vocabulary.values()
-                       if i not in made or self._first_merge(*made[i]) == self.rank[made[i]]}
+                       if i not in made or self._first_merge(*made[i]) == self.rank[made[i][0] << 32 | made[i][1]]}
         self.longest = max(map(len, self.tokens))
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
                                              or r"(?!)")
 
-    def _edge(self, token: int, made: dict, side: int) -> list[tuple[int, int]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The parts that lie at one edge of a token while it is built, smallest first, each
-        with the rank of the merge that uses it up."""
-        parts, until = [], NEVER
+        with the rank of the merge that uses it up. Made anew when asked for, as those of all
+        tokens would fill more memory than the vocabulary."""
+        made, parts, until = self.made, [], NEVER
         while True:
             parts.append((token, until))
             if token not in made:
                 return parts[::-1]
-            until = self.rank[made[token]]
-            token = made[token][side]
+            left, right = made[token]
+            until = self.rank[left << 32 | right]
+            token = right if side else left
 
     def _first_merge(self, left: int, right: int) -> int | None:
         """Rank of the first merge across the border of two neighbouring tokens, or None.
@@ -98,11 +100,11 @@ class Encoder(Decoder):
         At each moment one part of either token touches the border. The two merge if their
         merge ranks before those that use them up; of equal merges the left one goes first.
         """
-        a, b = self.right_edge[left], self.left_edge[right]
+        a, b = self._edge(left, 1), self._edge(right, 0)
         i = j = 0
         while True:
             (x, x_until), (y, y_until) = a[i], b[j]
-            rank = self.rank.get((x, y), NEVER)
+            rank = self.rank.get(x << 32 | y, NEVER)
             if rank < x_until and rank <= y_until and rank < NEVER:
                 return rank
             if x_until == y_until == NEVER:
@@ -136,10 +138,10 @@ class Encoder(Decoder):
                     if token is None:
                         continue
                     if start:
-                        pair = last[start - 1], token
+                        pair = last[start - 1] << 32 | token
                         fits = apart.get(pair)
                         if fits is None:
-                            fits = apart[pair] = self._first_merge(*pair) is None
+                            fits = apart[pair] = self._first_merge(last[start - 1], token) is None
                         if not fits:
                             continue
                     last.append(token)

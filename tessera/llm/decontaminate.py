@@ -103,7 +103,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
               .groupBy("id", "h").agg(F.sum("new").alias("n_hit"), F.sort_array(F.collect_set("item")).alias("items")))
 
     sized = rows.select(F.col("id").alias("_id"), F.col("h").alias("_h"),
-                        F.coalesce(F.size(words_of(F.col("text"))), F.lit(0)).cast("long").alias("n_words"))
+                        F.when(F.col("text").isNull(), 0).otherwise(F.size(words_of(F.col("text")))).cast("long").alias("n_words"))
     return (sized.join(result, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_h") == F.col("h")), "left")
             .select(F.col("_id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))

@@ -121,7 +121,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Remove from every text the lines that are similar to an earlier line of any document.
 
     Returns the input's rows and columns with the shortened text, ``n_lines`` (lines before)
-    and ``n_removed``. Lines are compared in lower case, on what the input holds, not on what
+    and ``n_removed``, which replace input columns of those names. Lines are compared in lower case, on what the input holds, not on what
     is left of it. Lines without words stay. A null text stays null, with no lines. Ids are
     whole numbers; a row without one keeps its text, and rows with the same id count as one
     document, so their lines don't remove each other at the same position.
@@ -134,8 +134,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = docs.join(gone.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left")
     return joined.select(
         *[F.when(F.col("_gone").isNull(), F.col(c)).otherwise(shorter).alias(c) if c == text_col else F.col(c)
-          for c in docs.columns],
-        F.coalesce(F.size(every), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
+          for c in docs.columns if c not in ("n_lines", "n_removed")],
+        F.when(F.col(text_col).isNull(), 0).otherwise(F.size(every)).alias("n_lines"),
+        F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_removed"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

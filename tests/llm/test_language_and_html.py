@@ -100,3 +100,15 @@ def test_pipeline_keeps_clean_documents(spark, tables):
     docs = read_text_table(spark, folder, "documents")
     assert tokens.filter("n_tokens = 0").count() == 0
     assert 0.8 * docs.count() < tokens.count() <= docs.count()
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    import corpus_pipeline
+    rows = [(i, f"Some text with number {i}\nand a line that stands in every text", "en", 7) for i in range(8)] + [(8, None, "en", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars int")
+    docs = docs.withColumns({c: F.lit(c) for c in ("score", "spans", "lang_pred", "n_removed", "n_lines", "_rest", "id")})
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.without_repeated_lines, corpus_pipeline.one_of_each_group):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {(r["score"], r["n_removed"], r["_rest"]) for r in kept.collect()} == {("score", "n_removed", "_rest")}
+        assert stage(spark, docs.limit(0), "").count() == 0
