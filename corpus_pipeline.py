@@ -2,14 +2,14 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps with the columns
 of the ``documents`` table, except the last, which returns tokens. Every stage's result is
-written before the next one starts, so a failed run can go on from there.
+written before the next one starts, so a lost executor costs no more than its part of a stage.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, decontaminate, language_id, line_dedup, near_dedup
@@ -18,22 +18,31 @@ from tessera.llm.tables import broadcast_if_small, read_text_table, staged
 MAX_BROADCAST_IDS = 4_000_000
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns in one, so that no name clashes with a stage's own columns."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("_rest"))
+
+
+def _unpacked(found: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The packed ``columns`` again, some of them ``changed``."""
+    return found.select(*[changed.get(c, F.col(c if c in ("doc_id", "text") else f"_rest.`{c}`")).alias(c) for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any letters or text, and set ``lang`` to the language found. The
     languages are learned from the labelled documents outside the held-out fifth. Without any
     such label, documents keep the ``lang`` that they have."""
     model = language_id.fit(docs.filter(~language_id.held_out("doc_id")))
-    found = language_id.identify(docs.filter(F.col("text").rlike(r"\p{L}")), model, keep=docs.columns)
-    lang = F.when(F.col("score") > 0, F.col("lang_pred")).otherwise(F.col("lang")).alias("lang")
-    return found.select(*[lang if c == "lang" else F.col(c) for c in docs.columns])
+    texts = _packed(docs.filter(F.col("text").rlike(r"\p{L}")))
+    found = language_id.identify(texts, model, keep=texts.columns)
+    return _unpacked(found, docs.columns, lang=F.when(F.col("score") > 0, F.col("lang_pred")).otherwise(F.col("_rest.lang")))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that stand in an earlier document or earlier in the same one. A document
     that loses every line with it goes."""
-    shorter = line_dedup.drop_repeated_lines(docs).filter(~((F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")))
-    return shorter.select(*[F.length("text").cast(docs.schema["n_chars"].dataType).alias(c) if c == "n_chars" else F.col(c)
-                            for c in docs.columns])
+    shorter = line_dedup.drop_repeated_lines(_packed(docs)).filter(~((F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")))
+    return _unpacked(shorter, docs.columns, n_chars=F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
