@@ -2,8 +2,9 @@
 
 The pages of one host share templates. Merging their element trees shows, for each place in the
 tree, how much its content varies from page to page: articles do, slogans and notices don't.
-Places with little variety, and elements whose name says that they serve navigation, adverts or
-comments, are cut from every page of the host.
+Places with little variety in sections with little variety, and elements whose name says that
+they serve navigation, adverts or comments, are cut from every page of the host. What stands in an
+article or main element always stays.
 """
 
 from __future__ import annotations
@@ -20,14 +21,16 @@ from pyspark.sql import functions as F
 
 from tessera.llm.tables import broadcast_if_small, read_text_table, staged
 
+# What follows a tag's name. Quotes hold a value together only right after an equals sign; any others are letters.
+_ATTRIBUTES = r"(?>(?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)?)*+)"
 # A comment, an empty drawing, an element whose content is no text, a declaration, or a tag with its attributes.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
-    r"|<(?P<raw>script|style|noscript|template|iframe|svg|object|title|textarea|select)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>"
+    rf"|<(?P<raw>script|style|noscript|template|iframe|svg|object|title|textarea|select)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>", re.I | re.S)
+NAMES = re.compile(r"(?<![^\s\"'/])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements that begin and end a block of text.
 BLOCKS = set("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption "
              "figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search "
@@ -35,7 +38,9 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
 # Elements that end an open element of the same group when they begin.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track"}
-NOISE_TAGS = {"nav", "menu", "aside", "footer", "form", "dialog", "head", "button"}
+NOISE_TAGS = {"nav", "menu", "aside", "footer", "form", "dialog", "head", "button", "search"}
+# Roles of parts that are no article.
+NOISE_ROLES = set("banner complementary contentinfo dialog menu menubar navigation search".split())
 # Whole names: "has-sidebar" and "no-banner" say something about the rest of the page.
 NOISE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disclaimer footer menu modal nav navbar navigation newsletter notice popup promo related share sharing "
@@ -47,9 +52,12 @@ NOISE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "share-buttons share-links social-icons social-links social-share left-sidebar right-sidebar sidebar-left "
                   "sidebar-right widget-area".split())
 CONTENT_TAGS = {"html", "body", "main", "article"}
+# Elements that hold a line or a paragraph, not a part of the page.
+TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote hgroup figcaption address caption tr td th tbody thead tfoot".split())
 
 LEAST_IMPORTANCE = 0.2
-LEAST_PAGES = 10
+# A place counts as if this many more pages had it, with the importance that elements of its kind have on all hosts.
+BORROWED_PAGES = 3
 MAX_BROADCAST_HOSTS = 100_000
 OUT_CHARS = 4 << 20
 
@@ -67,9 +75,11 @@ def _is_noise(tag: str, attributes: str, path: list[_Element]) -> bool:
     end of a name don't matter."""
     if tag in CONTENT_TAGS:
         return False
-    names = {w.replace("_", "-").rstrip("-0123456789") for found in NAMES.findall(attributes)
-             for w in "".join(found).lower().split()} if attributes else set()
-    if tag in NOISE_TAGS or names & NOISE_NAMES:
+    named = NAMES.findall(attributes) if attributes else ()
+    names = {w.replace("_", "-").rstrip("-0123456789") for key, *value in named if key.lower() != "role"
+             for w in "".join(value).lower().split()}
+    roles = {w for key, *value in named if key.lower() == "role" for w in "".join(value).lower().split()}
+    if tag in NOISE_TAGS or names & NOISE_NAMES or roles & NOISE_ROLES:
         return True
     return (tag == "header" or "header" in names) and not any(x.tag == "article" for x in path)
 
@@ -91,8 +101,8 @@ def _keep_around(articles: list[tuple[str, tuple[_Element, ...]]]) -> None:
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:
     """The text blocks of a page outside of noise elements, in order, each with its place: the
-    names of the elements around it. Character references are decoded and white space is
-    turned into single spaces."""
+    names of the elements around it, or nothing within an article or main element. Character
+    references are decoded and white space is turned into single spaces."""
     path: list[_Element] = []
     words: list[str] = []
     parts: list[tuple[tuple[_Element, ...], str]] = []
@@ -131,7 +141,8 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             if tag in ("main", "article") and not any(x.tag in ("main", "article") for x in path):
                 articles.append((tag, tuple(path)))
             if tag != "hr":
-                names = " ".join("".join(x) for x in NAMES.findall(found["attributes"])) if found["attributes"] else ""
+                names = " ".join(" ".join(x[1:]) for x in NAMES.findall(found["attributes"])) if found["attributes"] else ""
+                names = " ".join(names.split())
                 path.append(_Element(tag, f"{tag}.{names}" if names else tag, noise))
     words.append(page[at:])
     end_block()
@@ -140,7 +151,15 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         if not any(x.noise for x in around):
             text = " ".join(html.unescape(part).split())
             if text:
-                yield "/".join(x.place for x in around), text
+                yield "" if any(x.tag in ("article", "main") for x in around) else "\n".join(x.place for x in around), text
+
+
+def _section(place: str) -> str:
+    """The part of the page that a place belongs to; a place directly in the page's body is its own."""
+    parts = place.split("\n")
+    while parts and parts[-1].partition(".")[0] in TEXT_TAGS:
+        parts.pop()
+    return "\n".join(parts) if parts and parts[-1].partition(".")[0] not in CONTENT_TAGS else place
 
 
 def _key(text: str) -> int:
@@ -148,34 +167,44 @@ def _key(text: str) -> int:
 
 
 def _page_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (host, page, place, content): a digest of each page's blocks, and those of the place
-    and text of every block. Equal pages of a batch give one row."""
+    """Rows (host, page, blocks): a digest of each page's blocks, and for every block outside of
+    articles digests of its place, its section, its kind of element and its text. Equal pages of a
+    batch give one row."""
+    names = ("place", "section", "kind", "content")
     for batch in batches:
         distinct = {}
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            keys = [(_key(place), _key(text)) for place, text in blocks(page or "")]
-            distinct[host, _key(str(keys))] = keys
+            found = list(blocks(page or ""))
+            distinct[host, _key(str(found))] = [dict(zip(names, map(_key, (place, _section(place), place.rpartition("\n")[2], text))))
+                                                for place, text in found if place]
         yield pa.record_batch([pa.array([host for host, _ in distinct], pa.string()), pa.array([page for _, page in distinct], pa.int64()),
-                               *[pa.array([[k[i] for k in keys] for keys in distinct.values()], pa.list_(pa.int64())) for i in (0, 1)]],
-                              names=["host", "page", "place", "content"])
+                               pa.array(list(distinct.values()), pa.list_(pa.struct([(name, pa.int64()) for name in names])))],
+                              names=["host", "page", "blocks"])
 
 
-def unimportant_places(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """Per host, the places of its style tree whose content hardly varies: host and places.
+def unimportant_places(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE) -> DataFrame:
+    """Per host, the places of its style tree that hold no content: host and places.
 
-    The importance of a place is the entropy of its contents over the host's pages, 1 if all
-    differ and 0 if all are equal. Pages with the same blocks count as one, as copies of an
-    article don't make it a template. Hosts with fewer than ``least_pages`` different pages are
-    left alone.
+    The importance of a place is the entropy of its texts over the pages that have it, 1 if all differ
+    and 0 if all are equal; that of a section is the mean over its places. A place goes if both
+    are low, so a heading that many pages share stays beside texts that differ. Pages with the
+    same blocks count as one, as copies of an article don't make it a template. On hosts with few
+    pages, what elements of the same kind hold on all hosts counts too.
     """
-    distinct = pages.select("host", "html").mapInArrow(_page_contents, "host string, page long, place array<long>, content array<long>")
+    kind = "place: long, section: long, kind: long, content: long"
+    distinct = pages.select("host", "html").mapInArrow(_page_contents, f"host string, page long, blocks array<struct<{kind}>>")
     distinct = staged(distinct.dropDuplicates(["host", "page"]), "distinct_pages")
-    contents = (distinct.select("host", F.inline(F.arrays_zip("place", "content")))
-                .groupBy("host", "place", "content").agg(F.count(F.lit(1)).alias("n")))
-    places = contents.groupBy("host", "place").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
-    sizes = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= least_pages)
-    importance = (F.log("n") - F.col("nlogn") / F.col("n")) / F.log("pages")
-    return (places.join(sizes, "host").filter((F.col("n") >= least_pages) & (importance < least_importance))
+    contents = (distinct.select("host", F.inline("blocks"))
+                .groupBy("host", "place", "section", "kind", "content").agg(F.count(F.lit(1)).alias("n")))
+    places = contents.groupBy("host", "place", "section", "kind").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
+    entropy = F.when(F.col("n") > 1, (F.log("n") - F.col("nlogn") / F.col("n")) / F.log("n")).otherwise(1.0)
+    places = staged(places.select("host", "place", "section", "kind", "n", entropy.alias("own")), "places")
+    kinds = places.groupBy("kind").agg((F.sum(F.col("n") * F.col("own")) / F.sum("n")).alias("usual"))
+    importance = (F.col("n") * F.col("own") + F.lit(BORROWED_PAGES) * F.col("usual")) / (F.col("n") + F.lit(BORROWED_PAGES))
+    places = places.join(kinds, "kind").select("host", "place", "section", "n", importance.alias("importance"))
+    sections = places.groupBy("host", "section").agg((F.sum(F.col("n") * F.col("importance")) / F.sum("n")).alias("_section"))
+    return (places.join(sections, ["host", "section"])
+            .filter((F.col("importance") < least_importance) & (F.col("_section") < least_importance))
             .groupBy("host").agg(F.collect_set("place").alias("places")))
 
 
@@ -186,7 +215,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, begin, size = [], 0, 0
         for row, (page, places) in enumerate(zip(batch.column("html"), batch.column("places")), 1):
             cut = set(places.as_py() or ())
-            out.append(" ".join(text for place, text in blocks(page.as_py() or "") if not cut or _key(place) not in cut))
+            out.append(" ".join(text for place, text in blocks(page.as_py() or "") if not (cut and place) or _key(place) not in cut))
             size += len(out[-1])
             if size >= OUT_CHARS or row == len(batch):
                 part = rest.slice(begin, row - begin)

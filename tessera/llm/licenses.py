@@ -23,8 +23,13 @@ EQUIVALENT_WORDS = {
     "practise": "practice", "programme": "program", "recognise": "recognize",
     "sublicence": "sublicense", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
 }
-# A line that says since when and by whom the copyright is held.
-COPYRIGHT_LINE = r"(?im)^[ \t#*/;]*(?:copyright[ \t]*(?:\(c\)|©|[0-9<\[{])|\(c\)[ \t]|©)[^\n]*$"
+# A line that says since when or by whom the copyright is held. A sentence on copyright may begin a line too, so
+# a name must begin with a capital letter and be none of the words that such sentences go on with.
+COPYRIGHT_LINE = (r"(?im)^[ \t#*/;]*(?:copyright[ \t]*(?:\(c\)|©|[0-9<\[{])|\(c\)[ \t]|©"
+                  r"|(?-i:Copyright[ \t]+(?!(?:Disclaimer|Doctrine|Holder|Interest|Law|License|Notice|Owner|Permission|Statement|Treaty))\p{Lu}))"
+                  r"[^\n]*$")
+# Often follows the copyright line, and says nothing about the licence around it.
+RESERVED_LINE = " \n all  rights  reserved \n "
 # One-line notices by the licence that they name.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"],
@@ -38,14 +43,26 @@ NOTICES = {
 }
 
 
-def canonical(text: Column) -> Column:
-    """The words of a text, lower-case and in one spelling, without copyright lines."""
+def canonical_lines(text: Column) -> Column:
+    """The words of a text, lower-case and in one spelling, without copyright lines. Line ends stay
+    between words; two spaces stand between others, so that equal neighbours are both replaced."""
     plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
-    # Two spaces between words, so that equal neighbours are both replaced.
-    spelled = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
+    words = F.concat(F.lit("\n"), F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", "  "), F.lit("\n"))
+    spelled = F.regexp_replace(words, r" *\n[ \n]*", " \n ")
     for own, common in EQUIVALENT_WORDS.items():
         spelled = F.replace(spelled, F.lit(f" {own} "), F.lit(f" {common} "))
-    return F.trim(spelled)
+    return spelled
+
+
+def whole_text(lines: Column) -> Column:
+    """The canonical form of a text, whatever its line breaks."""
+    return F.trim(F.replace(F.replace(lines, F.lit(RESERVED_LINE), F.lit(" \n ")), F.lit("\n"), F.lit("")))
+
+
+def _or_line(lines: Column) -> Column:
+    """The whole text, or the reserved line if there is nothing else."""
+    whole = whole_text(lines)
+    return F.when(whole != "", whole).otherwise(F.trim(F.replace(lines, F.lit("\n"), F.lit(""))))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -67,13 +84,15 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id",
     single lines, other than the whole text). A null text, or one without words, matches
     nothing. Equal rows get equal results; other columns are ignored.
     """
-    digest = F.sha2(canonical(F.col("part")).cast("binary"), 256).alias("digest")
-    known = (licenses.select("license", F.col("text").alias("part")).filter(canonical(F.col("part")) != "")
+    digest = F.sha2(F.col("part").cast("binary"), 256).alias("digest")
+    known = (licenses.select("license", _or_line(canonical_lines(F.col("text"))).alias("part")).filter("part <> ''")
              .groupBy(digest).agg(F.min("license").alias("license")))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("h", F.xxhash64("text"))
-    lines = F.split("text", "\n")
-    parts = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array("text"))
-    found = (rows.select("id", "h", F.posexplode(parts).alias("k", "part")).select("id", "h", "k", digest)
+    # Each text is brought into its form once; its lines are then parts of that.
+    single = F.transform(F.split("lines", "\n"), lambda line: F.trim(line))
+    parts = F.concat(F.array(_or_line(F.col("lines"))), F.when(F.col("more"), single).otherwise(F.array().cast("array<string>")))
+    rows_with_lines = rows.select("id", "h", F.contains("text", F.lit("\n")).alias("more"), canonical_lines(F.col("text")).alias("lines"))
+    found = (rows_with_lines.select("id", "h", F.posexplode(parts).alias("k", "part")).filter("part <> ''").select("id", "h", "k", digest)
              .join(F.broadcast(known), "digest").groupBy("id", "h")
              .agg(F.max(F.when(F.col("k") == 0, F.col("license"))).alias("license"),
                   F.sort_array(F.collect_set(F.when(F.col("k") > 0, F.col("license")))).alias("notices")))

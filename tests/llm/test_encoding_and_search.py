@@ -104,3 +104,21 @@ def test_licence_copies_in_other_spelling_are_found(spark):
     got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
     assert sorted((r["doc_id"] or 0, r["license"] or "", *r["notices"]) for r in got) == [
         (0, "MIT"), (1, "MIT"), (2, "MIT"), (3, ""), (4, ""), (6, ""), (6, "", "all-rights-reserved")]
+
+
+def test_licence_copies_with_other_copyright_lines(spark):
+    known = known_licenses(spark)
+    texts = {name: known.filter(F.col("license") == name).orderBy(F.length("text").desc()).first()["text"] for name in ("MIT", "BSD-3-Clause")}
+    lines = ["Copyright The Example Authors.", "Copyright Example, Inc. and other contributors", "Copyright (c) 2020 A\nAll rights reserved.",
+             "/* Copyright Ann Lee */", "© 1999 A", ""]  # made-up holders
+    rows = []
+    for name, text in texts.items():
+        own = next(line for line in text.split("\n") if line.lower().startswith("copyright"))
+        rest = text.replace("All rights reserved.", "")
+        rows += [(len(rows) + k, name, rest.replace(own, line)) for k, line in enumerate(lines)]
+        # Sentences on copyright may begin a line; without one of its words it is another text.
+        rows += [(len(rows), name, text.replace("copyright notice", "\ncopyright notice")), (len(rows) + 1, None, text.replace("conditions", ""))]
+    got = {r["doc_id"]: r["license"] for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, want string, text string"), known).collect()}
+    assert got == {i: want for i, want, _ in rows}
+    empty = spark.createDataFrame([], "doc_id long, text string, license int")
+    assert scan_licenses(empty, known).count() == 0

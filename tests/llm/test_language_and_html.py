@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import language_id
-from tessera.llm.html_text import blocks, main_text
+from tessera.llm.html_text import _key, blocks, main_text, unimportant_places
 from tessera.llm.tables import read_text_table
 from tests.conftest import data_root
 
@@ -82,6 +84,43 @@ def test_drawings_and_formulas(page, text):
     assert " ".join(x for _, x in blocks(page)) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p class=\"a\"\">One \"two\" <b title='it's'>three</b> 'four'</p><p id='x'>five</p>", "One \"two\" three 'four' five"),
+    ("<p title=\"a > b\" hidden>One</p><a href=/x?a=b&c='>two</a>", "One two"),
+    ("<div data-id=\"menu\" aria-role=search>One</div><div id=menu>Home</div>", "One"),
+    ("a<!-->b<!--->c<!-- no --!>d<!-- > -->e", "abcde"),
+    ("<div role=contentinfo>End</div><div role='complementary'>Side</div><div role=search>Find</div><search>Find</search><p class=search>One</p>", "One"),
+    ("<p " + "a=" * 5000 + "'>One", "One"),
+])
+def test_markup_is_read_as_browsers_do(page, text):
+    assert " ".join(x for _, x in blocks(page)) == text
+
+
+def test_headings_that_pages_share_stay(spark):
+    # Made-up recipes: with and without an article element, and on a host with few pages.
+    recipe = "<{0}><h1>Dish {1}</h1><p>By Ann</p><h2>Ingredients</h2><p>Rice {1}</p><h2>Method</h2><p>Boil for {1} minutes</p></{0}>"
+    extra = "<div class=x1><p>We bake with care</p></div>"
+    rows = [(f"http://{host}.example.org", "<body>" + extra + recipe.format(tag, i) + "</body>")
+            for host, tag, pages in (("a", "article", 40), ("b", "div", 40), ("c", "article", 9)) for i in range(pages)]
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_text(df).collect()}
+    for i, (host, _) in enumerate(rows):
+        n = i % 40
+        assert got[i] == f"Dish {n} By Ann Ingredients Rice {n} Method Boil for {n} minutes", host
+
+
+def test_importance_matches_a_direct_count(spark):
+    rng = random.Random(3)
+    texts = {"h": ["x"], "v": list("abcdefgh"), "w": ["x", "x", "x", "y"]}
+    pages = ["".join(f"<div class={c}><p>{rng.choice(t)}</p></div>" for c, t in texts.items()) + f"<p>{i}</p>" for i in range(30)]
+    df = spark.createDataFrame([("one", p) for p in pages], "host string, html string")
+    found = set(unimportant_places(df, 0.3).first()["places"])
+    values = {c: [list(blocks(p))[k][1] for p in pages] for k, c in enumerate(texts)}
+    low = {c for c, v in values.items()
+           if -sum(v.count(x) / 30 * math.log(v.count(x) / 30) for x in set(v)) / math.log(30) < 0.3}
+    assert {"h", "w"} == low and found == {_key(f"div.{c}\np") for c in low}
+
+
 def test_unlabelled_documents_stay(spark):
     import corpus_pipeline
     rows = [(i, f"Text {i}", None) for i in range(20)] + [(20, None, None), (21, "12 ...", None), (22, "漢字", None)]
