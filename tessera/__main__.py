@@ -13,11 +13,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tessera.plans import (bike, catalog, census, clicks, crawl, funnel, gamers, ledger, students,
-                           survey)
+from tessera.plans import (bike, bike_months, catalog, census, clicks, crawl, funnel, gamers, ledger,
+                           students, survey, trip_profiles, warehouse_views)
 from tessera.streaming import bike_stream, funnel_stream, ledger_stream, students_stream
 
-MODULES = [bike, students, funnel, census, ledger, gamers, survey, crawl, clicks, catalog,
+MODULES = [bike, bike_months, warehouse_views, trip_profiles, students, funnel, census, ledger, gamers, survey, crawl, clicks, catalog,
            bike_stream, funnel_stream, ledger_stream, students_stream]
 SUFFIX = "_job"
 

@@ -430,6 +430,33 @@ def bike_relocations(clean: DataFrame) -> DataFrame:
             .filter(F.col("from_station_id") != F.col("to_station_id")))
 
 
+def fleet_in_use(raw: DataFrame, days: DataFrame) -> DataFrame:
+    """Bikes out at the same time on each day: the most, the first moment with that many, and the mean.
+
+    A trip counts from where the bike's earlier trips have ended, so a bike with repeated or
+    overlapping trips is out once. What is left is cut at midnight, and each day counts its own
+    departures and returns: even the busiest day is one row per moment.
+    """
+    before = F.max("stop_time").over(Window.partitionBy("bike_id").orderBy("start_time").rowsBetween(Window.unboundedPreceding, -1))
+    out = (raw.select("bike_id", "stop_time", F.greatest("start_time", before).alias("since")).filter("since < stop_time")
+           .select("since", "stop_time", F.explode(F.sequence(F.to_date("since"), F.to_date("stop_time"))).alias("full_date")))
+    midnight, next_midnight = F.col("full_date").cast("timestamp_ntz"), F.date_add("full_date", 1).cast("timestamp_ntz")
+    out = (out.select("full_date", F.greatest("since", midnight).alias("since"), F.least("stop_time", next_midnight).alias("until"))
+           .filter("since < until"))
+    microseconds = F.timestamp_diff("MICROSECOND", F.col("since"), F.col("until"))
+    moments = (out.select("full_date", F.inline(F.array(
+        F.struct(F.col("since").alias("at"), F.lit(1).alias("change"), microseconds.alias("length")),
+        F.struct(F.col("until").alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("length")))))
+        .groupBy("full_date", "at").agg(F.sum("change").alias("change"), F.sum("length").alias("length")))
+    so_far = F.sum("change").over(Window.partitionBy("full_date").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_day = (moments.withColumn("out", so_far).groupBy("full_date")
+               .agg(F.min(F.struct((-F.col("out")).alias("less"), "at")).alias("_most"), F.sum("length").alias("_length")))
+    return days.select("full_date").join(per_day, "full_date", "left").select(
+        "full_date", F.coalesce(-F.col("_most.less"), F.lit(0)).cast("long").alias("most_out"),
+        F.coalesce("_most.at", midnight).alias("most_out_at"),
+        (F.coalesce("_length", F.lit(0)) / F.lit(86400e6)).alias("mean_out"))
+
+
 # What the gender codes of trips stand for.
 GENDERS = {0: "unknown", 1: "male", 2: "female"}
 
@@ -886,3 +913,7 @@ def expected_daily_rides_job(spark, tables_dir):
     expected, weights = expected_daily_rides(stage_table(daily_data_job(spark, tables_dir), "daily_data"))
     weights.coalesce(1).write.mode("overwrite").parquet(job_folder(spark, "expected_daily_rides", folder_key(tables_dir)))
     return expected
+
+
+def fleet_in_use_job(spark, tables_dir):
+    return fleet_in_use(_trips(spark, tables_dir), build_date_dim(spark))

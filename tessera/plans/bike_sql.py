@@ -408,3 +408,34 @@ PUBLISHED_NAMES = " UNION ALL ".join(
     + [f"SELECT '{name}', 'view', count(*) FROM ({query})" for name, query in [
         ("daily_counts", DAILY_COUNTS), ("daily_data", DAILY_DATA), ("monthly_data", MONTHLY_DATA), ("late_returns", LATE_RETURNS),
         ("week_summary", WEEK_SUMMARY), ("hourly_summary", HOURLY_SUMMARY), ("trip_demographics", TRIP_DEMOGRAPHICS)]])
+
+# Bikes out at every moment at which one leaves or a day begins. A bike counts once, however many of its trips hold the moment.
+FLEET_IN_USE = f"""WITH {DATE_DIM_CTE},
+trips AS (
+  SELECT DISTINCT bike_id, start_time, stop_time FROM bike_trips WHERE start_time < stop_time
+),
+moments AS (
+  SELECT full_date, CAST(full_date AS TIMESTAMP) AS moment FROM date_dim
+  UNION SELECT CAST(start_time AS DATE), start_time FROM trips WHERE year(start_time) = 2016
+),
+counted AS (
+  SELECT full_date, moment, count(DISTINCT bike_id) AS n
+  FROM moments LEFT JOIN trips ON start_time <= moment AND moment < stop_time GROUP BY full_date, moment
+),
+most AS (
+  SELECT full_date, n AS most_out, moment AS most_out_at FROM counted
+  QUALIFY row_number() OVER (PARTITION BY full_date ORDER BY n DESC, moment) = 1
+),
+pieces AS (
+  SELECT bike_id, island, min(start_time) AS since, max(stop_time) AS until FROM (
+    SELECT *, sum(fresh) OVER (PARTITION BY bike_id ORDER BY start_time, stop_time) AS island FROM (
+      SELECT *, CASE WHEN start_time <= max(stop_time) OVER (PARTITION BY bike_id ORDER BY start_time, stop_time
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS fresh FROM trips))
+  GROUP BY bike_id, island
+),
+lengths AS (
+  SELECT full_date, sum(date_diff('microsecond', greatest(since, CAST(full_date AS TIMESTAMP)),
+                                  least(until, CAST(full_date + 1 AS TIMESTAMP)))) AS length
+  FROM date_dim JOIN pieces ON since < CAST(full_date + 1 AS TIMESTAMP) AND until > CAST(full_date AS TIMESTAMP) GROUP BY full_date
+)
+SELECT full_date, most_out, most_out_at, coalesce(length, 0) / 86400e6::DOUBLE AS mean_out FROM most LEFT JOIN lengths USING (full_date)"""

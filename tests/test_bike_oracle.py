@@ -11,6 +11,7 @@ from tests.compare import compare, duck_connection
 from tests.conftest import data_root
 
 CASES = {
+    "fleet_in_use": (bike.fleet_in_use_job, bike_sql.FLEET_IN_USE),
     "station_routes": (bike.station_routes_job, bike_sql.STATION_ROUTES),
     "bike_relocations": (bike.bike_relocations_job, bike_sql.BIKE_RELOCATIONS),
     "ride_extract": (bike.ride_extract_job, bike_sql.RIDE_EXTRACT),
