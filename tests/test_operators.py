@@ -6,7 +6,6 @@ import csv
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators.relational import (ColumnNameCollision, drop_sparse_columns, lookup_labels,
                                           natural_left_join, normalize_column_names)
