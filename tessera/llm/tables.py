@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import shared_folder, stage_table
+from tessera.session import delete_own_folder, job_folder, new_run_id, shared_folder, stage_table
 
 
 def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,6 +23,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return stage_table(df, f"llm/{name}")
 
 
+@contextmanager
+def staged_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``staged``, but the copy is deleted when the block ends. What the block derives from
+    it has to be written by then."""
+    spark = df.sparkSession
+    folder = job_folder(spark, "llm", name, new_run_id())
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        delete_own_folder(spark, folder)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows of fixed width.
 

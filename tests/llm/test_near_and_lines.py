@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import random
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.llm.decontaminate import benchmark_overlap
 from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.near_dedup import near_duplicates
+from tessera.session import shared_folder
 
 VOCABULARY = [f"w{i}" for i in range(400)]
 
@@ -81,6 +83,25 @@ def test_lines_match_brute_force(spark):
     assert drop_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_lines_around_a_common_passage(spark):
+    """Made-up lines that share a passage and little else, some of them with other white space."""
+    rng = random.Random(3)
+    passage = " ".join(rng.choices(VOCABULARY, k=25))
+    lines = [passage + " " + " ".join(rng.choices(VOCABULARY, k=25)) for _ in range(40)]
+    lines += [lines[7].replace(" ", "\t"), "\r" + lines[8].upper() + " \x0b\x0c", lines[9] + " w1 w2", " \t", " \t"]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in drop_repeated_lines(df).collect()} == {i: int(40 <= i < 43) for i in range(45)}
+
+
+def test_tokens_of_lines_leave_the_disk(spark):
+    """The largest intermediate tables are gone before the texts are joined."""
+    shared = shared_folder(spark).removeprefix("file:")
+    tables = [f"{shared}/tessera/*/llm/{name}/*" for name in ("lines", "line_sets")]
+    before = [set(glob.glob(table)) for table in tables]
+    drop_repeated_lines(spark.createDataFrame([(1, "a b c d e f\na b"), (2, "A b c d e f")], "doc_id long, text string"))
+    assert [set(glob.glob(table)) for table in tables] == before
+
+
 def test_benchmark_words_match_brute_force(spark):
     rng = random.Random(4)
     few = VOCABULARY[:6]  # so few words that windows overlap and repeat by chance
