@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,6 +36,20 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
         assert row["text"] == text
 
 
+def test_words_in_use_stay_known(monkeypatch):
+    """Made-up texts with more words than an encoder remembers: a common one is learned only once."""
+    monkeypatch.setattr(bpe, "REMEMBERED_STRETCHES", 50)
+    encoder = bpe.Encoder(json.loads(bpe.read_vocabulary(VOCABULARY_FILE)))
+    library = Tokenizer.from_file(VOCABULARY_FILE)
+    learned, learn = [], encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda words: (learned.extend(words), learn(words)))
+    for k in range(20):
+        text = "".join(f" common\u00a0word{chr(97 + k)}{chr(97 + i)}x, \x1c{'ab' * i}" for i in range(26)) + " common"
+        ids = np.frombuffer(encoder.encode(pa.array([text]))[0].as_py(), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids
+    assert learned.count(" common") == 1
+
+
 def test_nearest_codes_match_brute_force(spark):
     rng = np.random.default_rng(1)
     codes = rng.integers(-2**63, 2**63, 400).tolist() + [7] * 40 + [7 ^ (1 << k) for k in range(60)]
